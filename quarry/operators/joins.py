@@ -11,36 +11,53 @@ a handful of dimension rows are repeated.
 
 from __future__ import annotations
 
+import functools
 import math
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 SALT = "__salt"
 
 
-def hot_keys(df: DataFrame, key: str, min_share: float = 0.01) -> list:
+def _keys(key: str | list[str]) -> list[str]:
+    return [key] if isinstance(key, str) else list(key)
+
+
+def hot_keys(df: DataFrame, key: str | list[str], min_share: float = 0.01) -> list[tuple]:
     """Values of ``key`` that hold at least ``min_share`` of the rows of ``df``.
 
     At most ``1 / min_share`` values can qualify, so the list brought to the driver is
     bounded whatever the size of ``df``. NULL keys never match in an equi-join and are
     left out.
     """
+    keys = _keys(key)
     limit = math.ceil(1 / min_share)
-    counts = df.where(F.col(key).isNotNull()).groupBy(key).count()
+    not_null = functools.reduce(lambda a, b: a & b, [F.col(k).isNotNull() for k in keys])
+    counts = df.where(not_null).groupBy(*keys).count()
     top = counts.orderBy(F.desc("count")).limit(limit).collect()
     if not top:
         return []
     total = df.count()
-    return [r[key] for r in top if r["count"] >= min_share * total]
+    return [tuple(r[k] for k in keys) for r in top if r["count"] >= min_share * total]
+
+
+def _is_one_of(keys: list[str], values: list[tuple]) -> Column:
+    if len(keys) == 1:
+        return F.col(keys[0]).isin([v[0] for v in values])
+    matches = [
+        functools.reduce(lambda a, b: a & b, [F.col(k) == F.lit(x) for k, x in zip(keys, v)])
+        for v in values
+    ]
+    return functools.reduce(lambda a, b: a | b, matches)
 
 
 def skew_left_join(
     fact: DataFrame,
     dim: DataFrame,
-    key: str,
+    key: str | list[str],
     salts: int = 32,
-    hot: list | None = None,
+    hot: list[tuple] | None = None,
 ) -> DataFrame:
     """``fact LEFT JOIN dim USING (key)``, with the hot keys of ``fact`` salted.
 
@@ -48,11 +65,12 @@ def skew_left_join(
     salt, derived from a hash of the row so that a recomputed task assigns the same salt,
     and each dimension row of a hot key is repeated once per salt.
     """
+    keys = _keys(key)
     if hot is None:
-        hot = hot_keys(fact, key)
+        hot = hot_keys(fact, keys)
     if not hot:
-        return fact.join(dim, key, "left")
-    is_hot = F.col(key).isin(hot)
+        return fact.join(dim, keys, "left")
+    is_hot = _is_one_of(keys, hot)
     salted_fact = fact.withColumn(
         SALT,
         F.when(is_hot, F.pmod(F.xxhash64(*[F.col(c) for c in fact.columns]), F.lit(salts)))
@@ -65,7 +83,7 @@ def skew_left_join(
             F.when(is_hot, F.sequence(F.lit(0), F.lit(salts - 1))).otherwise(F.array(F.lit(0)))
         ),
     )
-    return salted_fact.join(salted_dim, [key, SALT], "left").drop(SALT)
+    return salted_fact.join(salted_dim, [*keys, SALT], "left").drop(SALT)
 
 
 def keyed_left_join(
