@@ -70,7 +70,7 @@ def year_number(c: ColumnLike) -> Column:
     removed, and must not be zero (zero marks an unknown year); anything else is NULL.
     """
     trimmed = F.trim(_col(c))
-    number = F.when(trimmed.rlike("^[0-9]{1,4}$"), trimmed.cast("int"))
+    number = F.when(trimmed.rlike(r"\A[0-9]{1,4}\z"), trimmed.cast("int"))
     return F.when(number != 0, number)
 
 

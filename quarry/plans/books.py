@@ -11,8 +11,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quarry.functions.columns import floor_bin
+from quarry.functions.columns import floor_bin, in_range, year_number
 from quarry.operators.joins import keyed_left_join, reference_flags, skew_left_join
+from quarry.operators.quality import drop_exact_repeats, split_valid
 from quarry.operators.ranking import rank_by_mean, rating_stats_by_title, top_k
 from quarry.sources import output_dir, read_table, write_table
 
@@ -273,3 +274,50 @@ def orphan_ratings(spark: SparkSession, base_dir: str) -> DataFrame:
         },
     )
     return flagged.where(F.col("missing_book") | F.col("missing_user"))
+
+
+INGEST_BOOKS_SQL = """
+SELECT *,
+       CASE WHEN regexp_full_match(trim(year_of_publication), '[0-9]{1,4}')
+                 AND CAST(trim(year_of_publication) AS INTEGER) <> 0
+            THEN CAST(trim(year_of_publication) AS INTEGER) END AS publication_year
+FROM (SELECT DISTINCT * FROM books) b
+"""
+
+
+def ingest_books(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Store the book dimension without exact repeats, with the year read as a number."""
+    clean = drop_exact_repeats(read_table(spark, base_dir, "books"))
+    typed = clean.withColumn("publication_year", year_number("year_of_publication"))
+    return write_table(typed, out_dir or output_dir(spark, "ingest_books"))
+
+
+INGEST_BOOK_RATINGS_SQL = """
+SELECT DISTINCT * FROM book_ratings WHERE book_rating IS NULL OR book_rating BETWEEN 0 AND 10
+"""
+
+QUARANTINED_BOOK_RATINGS_SQL = """
+SELECT * FROM book_ratings WHERE book_rating NOT BETWEEN 0 AND 10
+"""
+
+RATING_RANGE = (0, 10)
+
+
+def clean_ratings(ratings: DataFrame, out_dir: str) -> tuple[DataFrame, DataFrame]:
+    """Split ratings into stored clean and quarantined tables under ``out_dir``.
+
+    A rating outside 0 to 10 is impossible and goes, with all its repeats, to
+    ``quarantine``; a NULL rating is valid. The valid rows are stored once each in
+    ``clean``; re-ratings of the same reader and book are all kept.
+    """
+    lo, hi = RATING_RANGE
+    valid, invalid = split_valid(ratings, F.col("book_rating").isNull() | in_range("book_rating", lo, hi))
+    quarantine = write_table(invalid, f"{out_dir}/quarantine")
+    clean = write_table(drop_exact_repeats(valid), f"{out_dir}/clean")
+    return clean, quarantine
+
+
+def ingest_book_ratings(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Store the clean rating fact (impossible ratings set aside) and return it."""
+    clean, _ = clean_ratings(_ratings(spark, base_dir), out_dir or output_dir(spark, "ingest_book_ratings"))
+    return clean

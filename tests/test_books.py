@@ -32,3 +32,17 @@ def test_matches_sql(spark, sf_dir, job, sql):
 @pytest.mark.parametrize("job,sql", ORDERED, ids=[j.__name__ for j, _ in ORDERED])
 def test_matches_sql_in_order(spark, sf_dir, job, sql):
     assert_matches(job(spark, sf_dir), sql, sf_dir, ordered=True)
+
+
+def test_ingest_books_matches_sql(spark, sf_dir):
+    assert_matches(books.ingest_books(spark, sf_dir), books.INGEST_BOOKS_SQL, sf_dir)
+
+
+def test_ingest_ratings_splits_clean_and_quarantine(spark, sf_dir, tmp_path):
+    raw = books.read_table(spark, sf_dir, "book_ratings")
+    clean, quarantine = books.clean_ratings(raw, str(tmp_path / "run"))
+    assert_matches(clean, books.INGEST_BOOK_RATINGS_SQL, sf_dir)
+    assert_matches(quarantine, books.QUARANTINED_BOOK_RATINGS_SQL, sf_dir)
+    again, _ = books.clean_ratings(raw, str(tmp_path / "rerun"))
+    assert sorted(map(repr, again.collect())) == sorted(map(repr, clean.collect()))
+    assert_matches(books.ingest_book_ratings(spark, sf_dir), books.INGEST_BOOK_RATINGS_SQL, sf_dir)
