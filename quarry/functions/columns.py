@@ -58,6 +58,11 @@ def utc_day(ts: ColumnLike) -> Column:
     return F.timestamp_micros(seconds - F.pmod(seconds, day_micros))
 
 
+def epoch_day(ts: ColumnLike) -> Column:
+    """Number of whole UTC days since 1970-01-01 of an instant, as bigint."""
+    return F.floor(F.unix_micros(_col(ts)) / F.lit(86_400_000_000)).cast("bigint")
+
+
 def in_range(c: ColumnLike, lo: int, hi: int) -> Column:
     """True when ``lo <= c <= hi``, False otherwise, NULL when ``c`` is NULL."""
     return _col(c).between(lo, hi)
