@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from quarry.functions.columns import floor_bin, in_range, year_number
 from quarry.operators.joins import keyed_left_join, reference_flags, skew_left_join
 from quarry.operators.quality import drop_exact_repeats, split_valid
+from quarry.operators.stats import summary
 from quarry.operators.ranking import rank_by_mean, rating_stats_by_title, top_k
 from quarry.sources import output_dir, read_table, write_table
 
@@ -321,3 +322,9 @@ def ingest_book_ratings(spark: SparkSession, base_dir: str, out_dir: str | None
     """Store the clean rating fact (impossible ratings set aside) and return it."""
     clean, _ = clean_ratings(_ratings(spark, base_dir), out_dir or output_dir(spark, "ingest_book_ratings"))
     return clean
+
+
+def rating_summary_stats(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Counts, mean, stddev, extremes and approximate quartiles of the rating fact's
+    reader, book and rating columns."""
+    return summary(_ratings(spark, base_dir), ["user_id", "isbn", "book_rating"])

@@ -9,7 +9,7 @@ written from ``foreachBatch`` in ways that make a replayed micro-batch harmless:
 * the latest-rating table appends each batch's per-key maxima, and a reader keeps the
   maximum per key, which a replay cannot change;
 * the de-duplicated copy inserts only rows not yet stored, found by an anti-join on the
-  rating-day partitions the batch touches.
+  rating-time partitions the batch touches.
 
 No step uses a watermark to drop rows: arrival order is not promised, so a row may come
 long after newer ones, and every row must be counted.

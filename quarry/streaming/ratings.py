@@ -29,7 +29,11 @@ from quarry.sources.tables import BOOK_RATINGS
 from quarry.streaming.ledger import append_batch, latest_batch, latest_per_key, read_or_empty
 
 RATING_COLUMNS = BOOK_RATINGS.fieldNames()
-DAY_PARTITION = "rating_epoch_day"
+# Days per storage partition of the de-duplicated copy: coarse enough that a table
+# spanning years has few partition folders, fine enough that a micro-batch, whose
+# rows share recent rating days, compares against a small part of what is stored.
+BLOCK_DAYS = 30
+DAY_PARTITION = "rating_day_block"
 
 
 def rating_stream(
@@ -275,18 +279,20 @@ def _same_row(left: DataFrame, right: DataFrame) -> list:
 def insert_new_ratings(batch: DataFrame, sink: str) -> None:
     """Append the batch's rows that are not stored yet, each once.
 
-    The sink is partitioned by the UTC day number of rating time. Exact repeats share that day,
-    so only the day partitions present in the batch are compared, via a null-safe
-    anti-join. A replayed batch finds its rows already stored and appends nothing.
+    The sink is partitioned by blocks of ``BLOCK_DAYS`` UTC days of rating time. Exact
+    repeats share their block, so only the blocks present in the batch are compared,
+    via a null-safe anti-join. A replayed batch finds its rows already stored and appends nothing.
     """
     spark = batch.sparkSession
-    fresh = batch.distinct().withColumn(DAY_PARTITION, epoch_day("rating_time"))
+    fresh = batch.distinct().withColumn(
+        DAY_PARTITION, F.floor(epoch_day("rating_time") / F.lit(BLOCK_DAYS)).cast("bigint")
+    )
     stored_schema = StructType([*BOOK_RATINGS.fields, StructField(DAY_PARTITION, LongType())])
     stored = read_or_empty(spark, sink, stored_schema)
     days = fresh.select(DAY_PARTITION).distinct()
     candidates = stored.join(days, DAY_PARTITION, "left_semi")
     new_rows = fresh.join(candidates, _same_row(fresh, candidates), "left_anti")
-    new_rows.write.mode("append").partitionBy(DAY_PARTITION).parquet(sink)
+    new_rows.repartition(DAY_PARTITION).write.mode("append").partitionBy(DAY_PARTITION).parquet(sink)
 
 
 def run_ratings_ingest(

@@ -46,3 +46,28 @@ def test_ingest_ratings_splits_clean_and_quarantine(spark, sf_dir, tmp_path):
     again, _ = books.clean_ratings(raw, str(tmp_path / "rerun"))
     assert sorted(map(repr, again.collect())) == sorted(map(repr, clean.collect()))
     assert_matches(books.ingest_book_ratings(spark, sf_dir), books.INGEST_BOOK_RATINGS_SQL, sf_dir)
+
+
+def test_rating_summary_quartiles_within_rank_tolerance(spark, sf_dir):
+    import math
+
+    from tests.oracle import duck_rows
+
+    rows = {r["column_name"]: r for r in books.rating_summary_stats(spark, sf_dir).collect()}
+    assert set(rows) == {"user_id", "isbn", "book_rating"}
+    isbn = rows["isbn"]
+    _, (text,) = duck_rows("SELECT count(isbn), min(isbn), max(isbn) FROM book_ratings", sf_dir)
+    assert (isbn["n"], isbn["min_text"], isbn["max_text"]) == text
+    assert isbn["mean"] is None and isbn["q50"] is None
+    for name in ("user_id", "book_rating"):
+        r = rows[name]
+        _, got = duck_rows(f"SELECT {name} FROM book_ratings WHERE {name} IS NOT NULL", sf_dir)
+        values = sorted(v for (v,) in got)
+        n = len(values)
+        assert r["n"] == n and r["min"] == values[0] and r["max"] == values[-1]
+        assert math.isclose(r["mean"], sum(values) / n, rel_tol=1e-9)
+        for q, f in ((0.25, "q25"), (0.5, "q50"), (0.75, "q75")):
+            target = math.ceil(q * n)
+            lo = sum(1 for v in values if v < r[f]) + 1
+            hi = sum(1 for v in values if v <= r[f])
+            assert lo - 0.01 * n <= target <= hi + 0.01 * n, (name, f)
