@@ -125,7 +125,7 @@ def reference_flags(
             .withColumn(marker, F.lit(True))
         )
         out = (
-            skew_left_join(out, missing, key)
+            skew_left_join(out, missing, key, hot=hot_keys(fact, key))
             .withColumn(flag, F.coalesce(F.col(marker), F.col(key).isNull()))
             .drop(marker)
         )
