@@ -227,7 +227,7 @@ LARGEST_LIFE_EXP_INCREASE_SQL = _DIFFS_SQL + "ORDER BY lifeExp_diff DESC NULLS L
 
 
 def _diffs(spark: SparkSession, base_dir: str) -> DataFrame:
-    changed = previous_row_change(_panel(spark, base_dir), "country", "year", "lifeExp")
+    changed = previous_row_change(_panel(spark, base_dir), "country", "year", "lifeExp", "lifeExp_diff")
     return changed.select("country", "year", "lifeExp_diff")
 
 

@@ -3,6 +3,7 @@
 import math
 
 import pytest
+from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from quarry.functions import columns as C
@@ -46,16 +47,46 @@ def _approx(a, b):
 
 
 def test_windows_on_series_with_gaps_and_nulls(spark, series):
-    df = panel.moving_average_rows(series, "entity", "year", "value", 4, "r4")
-    df = panel.moving_average_rows(df, "entity", "year", "value", 5, "r5")
-    df = panel.moving_average_span(df, "entity", "year", "value", 20, "y20")
-    df = panel.moving_average_span(df, "entity", "year", "value", 25, "y25")
-    df = panel.previous_row_change(df, "entity", "year", "value", "delta")
-    rows = df.orderBy(F.asc_nulls_first("year"), F.asc_nulls_first("value")).collect()
-    for r, e in zip(rows, EXPECTED):
-        got = (r["year"], r["value"], r["r4"], r["r5"], r["y20"], r["y25"], r["delta"])
-        assert got[:2] == e[:2]
-        assert all(_approx(g, w) for g, w in zip(got[2:], e[2:])), (got, e)
+    results = {
+        "r4": panel.moving_average_rows(series, "entity", "year", "value", 4, "r4"),
+        "r5": panel.moving_average_rows(series, "entity", "year", "value", 5, "r5"),
+        "y20": panel.moving_average_span(series, "entity", "year", "value", 20, "y20"),
+        "y25": panel.moving_average_span(series, "entity", "year", "value", 25, "y25"),
+        "delta": panel.previous_row_change(series, "entity", "year", "value", "delta"),
+    }
+    by_key = {name: {(r["year"], r["value"]): r[name] for r in df.collect()} for name, df in results.items()}
+    for e in EXPECTED:
+        assert all(len(v) == len(SERIES) for v in by_key.values())
+        got = tuple(by_key[name][e[:2]] for name in ["r4", "r5", "y20", "y25", "delta"])
+        assert all(_approx(g, w) for g, w in zip(got, e[2:])), (e[:2], got, e[2:])
+
+
+def test_windows_over_many_copies_match_plain_windows(spark):
+    # Hand-made series where one row is repeated far beyond any frame, plus NULLs.
+    base = [("a", 1950, 1), ("a", 1955, 2), ("a", 1955, 3), ("a", None, 4), ("a", 1960, None), ("b", 1950, 9)]
+    rows = base + [("a", 1955, 2)] * 9000 + [("a", None, None)] * 7 + [("b", 1950, 9)] * 3
+    df = spark.createDataFrame(rows, "entity string, year int, value int").repartition(4)
+    w = Window.partitionBy("entity").orderBy(F.asc_nulls_first("year"), F.asc_nulls_first("value"))
+
+    def key(r):
+        return tuple((v is None, "" if v is None else v if isinstance(v, str) else round(v, 6)) for v in r)
+
+    def plain(expr):
+        return sorted((tuple(r) for r in df.select("entity", "year", "value", expr.alias("x")).collect()), key=key)
+
+    def ours(out):
+        return sorted((tuple(r) for r in out.collect()), key=key)
+
+    span = Window.partitionBy("entity").orderBy(F.asc_nulls_first("year")).rangeBetween(-5, 0)
+    assert ours(panel.moving_average_rows(df, "entity", "year", "value", 4, "x")) == plain(
+        F.avg("value").over(w.rowsBetween(-4, 0))
+    )
+    assert ours(panel.previous_row_change(df, "entity", "year", "value", "x")) == plain(
+        F.col("value") - F.lag("value").over(w)
+    )
+    assert ours(panel.moving_average_span(df, "entity", "year", "value", 5, "x")) == plain(
+        F.avg("value").over(span)
+    )
 
 
 def test_exact_step_change_gives_null_across_gaps_and_repeats_pairs(spark):
