@@ -86,6 +86,28 @@ def skew_left_join(
     return salted_fact.join(salted_dim, [*keys, SALT], "left").drop(SALT)
 
 
+def join_bounded(
+    fact: DataFrame,
+    small: DataFrame,
+    key: str | list[str],
+    max_rows: int = 100_000,
+    salts: int = 32,
+) -> DataFrame:
+    """``fact LEFT JOIN small USING (key)``, broadcasting ``small`` only when it is small.
+
+    ``small`` is meant to be a grouped result, such as one mean per continent: one row
+    per key, narrow, and usually a handful of rows however large ``fact`` grows. Its
+    row count is checked first with a bounded action (it stops after ``max_rows + 1``
+    rows); within the bound it is broadcast, so the fact is never shuffled on a key
+    with few values. Beyond the bound it is joined like a dimension by
+    ``skew_left_join``, which salts the fact's hot keys.
+    """
+    keys = _keys(key)
+    if small.limit(max_rows + 1).count() <= max_rows:
+        return fact.join(F.broadcast(small), keys, "left")
+    return skew_left_join(fact, small, keys, salts=salts)
+
+
 def keyed_left_join(
     fact: DataFrame,
     dim: DataFrame,

@@ -112,6 +112,18 @@ def means(df: DataFrame, columns: list[str], prefix: str = "avg_") -> DataFrame:
     return df.agg(*[F.avg(c).alias(f"{prefix}{c}") for c in columns])
 
 
+def weighted_mean(value: str, weight: str) -> Column:
+    """Mean of ``value`` weighted by ``weight``, over rows where both are known.
+
+    NULL when no such row exists or the weights sum to zero. An aggregate expression,
+    so it is computed partially per task like ``avg``.
+    """
+    both = F.col(value).isNotNull() & F.col(weight).isNotNull()
+    w = F.col(weight).cast("double")
+    total = F.sum(F.when(both, F.col(value).cast("double") * w))
+    return F.try_divide(total, F.sum(F.when(both, w)))
+
+
 def rounded_mean(df: DataFrame, column: str, places: int, name: str) -> DataFrame:
     """One-row mean of ``column`` rounded half-to-even to ``places`` decimals."""
     return df.agg(F.bround(F.avg(column), places).alias(name))

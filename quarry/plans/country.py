@@ -28,7 +28,8 @@ from quarry.operators.panel import (
     previous_row_change,
 )
 from quarry.operators.quality import drop_exact_repeats
-from quarry.operators.stats import correlation, extremes, means, rounded_mean, summary
+from quarry.operators.joins import join_bounded
+from quarry.operators.stats import correlation, extremes, means, rounded_mean, summary, weighted_mean
 from quarry.sources import output_dir, read_table, write_table
 
 FOCUS_COUNTRY = "Dorbababaia"
@@ -102,6 +103,59 @@ def continent_pop_extremes(spark: SparkSession, base_dir: str) -> DataFrame:
     return extremes(_panel(spark, base_dir), "pop", by=["continent"])
 
 
+CONTINENT_LIFE_EXP_TREND_SQL = """
+SELECT continent, year, count(lifeExp) AS n_life_exp, avg(lifeExp) AS mean_life_exp,
+       sum(CASE WHEN pop IS NOT NULL THEN lifeExp * pop END)
+         / nullif(sum(CASE WHEN lifeExp IS NOT NULL THEN CAST(pop AS DOUBLE) END), 0)
+         AS pop_weighted_life_exp
+FROM country_stats GROUP BY continent, year
+"""
+
+
+def continent_life_exp_trend(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per continent and period: rows with a known life expectancy, its plain mean, and
+    its mean weighted by population (the life expectancy of an average inhabitant).
+
+    Continent strings are exact, NULL continents and NULL years form their own groups.
+    One aggregation with partial results per task, so a continent holding a third of
+    the rows costs one partial row per task.
+    """
+    return _panel(spark, base_dir).groupBy("continent", "year").agg(
+        F.count("lifeExp").alias("n_life_exp"),
+        F.avg("lifeExp").alias("mean_life_exp"),
+        weighted_mean("lifeExp", "pop").alias("pop_weighted_life_exp"),
+    )
+
+
+POP_GAP_TO_CONTINENT_MEAN_SQL = """
+WITH y AS (SELECT country, continent, pop FROM country_stats WHERE year = 2007),
+     m AS (SELECT continent, avg(pop) AS continent_mean_pop FROM y GROUP BY continent)
+SELECT y.country, y.continent, y.pop, m.continent_mean_pop, y.pop - m.continent_mean_pop AS pop_gap
+FROM y LEFT JOIN m ON y.continent = m.continent
+"""
+
+
+def pop_gap_to_continent_mean(spark: SparkSession, base_dir: str, year: int = 2007) -> DataFrame:
+    """Each country's population in ``year`` against the mean of its continent.
+
+    The comparison between countries of a continent without listing every pair: one
+    row per panel row of the year, so the output grows with the input, not with its
+    square. The continent means are one grouped aggregation; that result has one row
+    per continent string and is broadcast after its size is checked. Rows with no
+    continent get no mean; repeated rows count as often as they occur.
+    """
+    rows = _panel(spark, base_dir).where(F.col("year") == year).select("country", "continent", "pop")
+    mean_by_continent = rows.groupBy("continent").agg(F.avg("pop").alias("continent_mean_pop"))
+    joined = join_bounded(rows, mean_by_continent.where(F.col("continent").isNotNull()), "continent")
+    return joined.select(
+        "country",
+        "continent",
+        "pop",
+        "continent_mean_pop",
+        (F.col("pop") - F.col("continent_mean_pop")).alias("pop_gap"),
+    )
+
+
 YEAR_NATURAL_LOG_SQL = """
 SELECT country, year, CASE WHEN year > 0 THEN ln(year) END AS log_year FROM country_stats
 """

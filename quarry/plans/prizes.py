@@ -124,6 +124,40 @@ def laureates_flat(spark: SparkSession, base_dir: str) -> DataFrame:
     return flatten_elements(_prizes(spark, base_dir), ["category", "year"], "laureates", fields)
 
 
+REPEAT_LAUREATES_SQL = """
+WITH flat AS (
+  SELECT p.category, p.year, p.laureates[t.i].id AS laureate_id
+  FROM prizes p, range(1, coalesce(len(p.laureates), 0) + 1) t(i))
+SELECT laureate_id, count(*) AS entries, count(DISTINCT {'c': category, 'y': year}) AS category_years,
+       min(year) AS first_year, max(year) AS last_year
+FROM flat WHERE laureate_id IS NOT NULL
+GROUP BY laureate_id HAVING count(DISTINCT {'c': category, 'y': year}) >= 2
+"""
+
+
+def repeat_laureates(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Laureates honoured in more than one (category, year), with the span of their awards.
+
+    ``entries`` counts every appearance of the id, ``category_years`` the distinct
+    (category, year) pairs among them, so an entry repeated in a copied prize row or in
+    two prizes of the same category and year is not a second award. Two aggregations,
+    each partial per task: first to distinct (id, category, year), then per id.
+    """
+    flat = flatten_elements(_prizes(spark, base_dir), ["category", "year"], "laureates", {"laureate_id": "id"})
+    awards = (
+        flat.where(F.col("laureate_id").isNotNull())
+        .groupBy("laureate_id", "category", "year")
+        .agg(F.count(F.lit(1)).alias("entries"))
+    )
+    per_laureate = awards.groupBy("laureate_id").agg(
+        F.sum("entries").alias("entries"),
+        F.count(F.lit(1)).alias("category_years"),
+        F.min("year").alias("first_year"),
+        F.max("year").alias("last_year"),
+    )
+    return per_laureate.where(F.col("category_years") >= 2)
+
+
 PRIZE_KEY_COLLISIONS_SQL = """
 SELECT category, year, CAST(sum(c) AS BIGINT) AS prizes, count(*) AS distinct_prizes
 FROM (SELECT category, overAllMotivation, year, laureates, count(*) AS c FROM prizes GROUP BY ALL) d

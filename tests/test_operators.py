@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from quarry.functions import columns as C
 from quarry.functions.udfs import keep_struct_fields_udf, replace_literal_udf
 from quarry.operators import nested, panel, quality, ranking, stats
-from quarry.operators.joins import hot_keys, reference_flags, skew_left_join
+from quarry.operators.joins import hot_keys, join_bounded, reference_flags, skew_left_join
 from quarry.operators.quantiles import exact_quantiles
 
 SERIES = [
@@ -286,6 +286,28 @@ def test_skew_join_equals_plain_join_and_keeps_duplicate_dimension_rows(spark):
     assert sorted(map(repr, salted.collect())) == sorted(map(repr, plain.collect()))
 
 
+def test_bounded_join_broadcasts_or_salts_with_the_same_rows(spark):
+    fact = spark.createDataFrame(
+        [("a", 1)] * 300 + [("b", 2), (None, 3), ("c", 4)], "k string, v int"
+    )
+    means = fact.groupBy("k").agg(F.avg("v").alias("m")).where(F.col("k").isNotNull())
+    plain = sorted(map(tuple, fact.join(means, "k", "left").collect()), key=str)
+    small = join_bounded(fact, means, "k")
+    assert "BroadcastHashJoin" in small._jdf.queryExecution().executedPlan().toString()
+    assert sorted(map(tuple, small.collect()), key=str) == plain
+    salted = join_bounded(fact, means, "k", max_rows=1)
+    assert sorted(map(tuple, salted.collect()), key=str) == plain
+
+
+def test_weighted_mean_skips_unknowns_and_zero_weights(spark):
+    df = spark.createDataFrame(
+        [("x", 10.0, 1), ("x", 20.0, 3), ("x", None, 100), ("x", 99.0, None), ("y", 5.0, 0), ("z", None, None)],
+        "g string, v double, w bigint",
+    )
+    got = {r["g"]: r["m"] for r in df.groupBy("g").agg(stats.weighted_mean("v", "w").alias("m")).collect()}
+    assert got == {"x": 17.5, "y": None, "z": None}
+
+
 def test_reference_flags(spark):
     fact = spark.createDataFrame([(1, "a"), (2, "z"), (9, "a"), (9, "z")], "u bigint, b string")
     books = spark.createDataFrame([("a",), ("a",)], "b string")
