@@ -2,12 +2,21 @@
 
 ``percentile_disc`` keeps every distinct value of a group in one aggregation buffer,
 which for a global quantile means one task holding the whole column. Here the wanted
-rank is narrowed instead: approximate quantiles of the remaining values propose
-candidate cut points, one aggregation counts the values at or below each candidate,
-and only the slice between two neighbouring candidates is kept. Each round shrinks
-the slice by about the number of candidates; once it holds at most ``max_collect``
-rows, its distinct values with their counts are brought to the driver, a bounded
-amount, and the rank is read off directly.
+rank is narrowed instead. Each *target* (a column and a probability) keeps a slice of
+its column, an open interval of values known to contain the wanted rank. One round is
+two aggregations shared by every target still open:
+
+1. ``percentile_approx`` over each target's slice proposes two cut points that bracket
+   the wanted rank within the sketch's rank error;
+2. conditional counts give the number of slice values below and at each cut point.
+
+Either the rank falls on a cut point (done), or the slice shrinks to the part between,
+below or above them, excluding the cut points themselves, so it always shrinks. With a
+relative rank error of ``1 / accuracy`` a round cuts the slice to about
+``4 / accuracy`` of its size. Once a slice holds at most ``max_collect`` rows its
+distinct values with their counts are brought to the driver, a bounded amount, and
+the rank is read off directly. The number of passes over the data is therefore a few
+per round for all columns together, not per column and probability.
 
 The result is the smallest value ``v`` with at least ``q * n`` of the ``n`` non-NULL
 values at or below it, which is the SQL ``percentile_disc`` definition.
@@ -16,13 +25,34 @@ values at or below it, which is the SQL ``percentile_disc`` definition.
 from __future__ import annotations
 
 import math
+from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 V = "__v"
 
 
+@dataclass
+class _Target:
+    column: str
+    rank: int  # 1-based rank within the slice
+    size: int  # rows in the slice
+    low: object = None  # exclusive lower bound, None for none
+    high: object = None  # exclusive upper bound, None for none
+    value: object = None
+    done: bool = False
+
+    def inside(self) -> Column:
+        col = F.col(self.column)
+        cond = col.isNotNull()
+        if self.low is not None:
+            cond = cond & (col > F.lit(self.low))
+        if self.high is not None:
+            cond = cond & (col < F.lit(self.high))
+        return cond
+
+
 def _rank(q: float, n: int) -> int:
     return max(1, math.ceil(q * n))
 
@@ -36,59 +66,92 @@ def _pick(counts: list[tuple], rank: int):
     raise ValueError("rank beyond the values")
 
 
-def _distinct_counts(values: DataFrame) -> list[tuple]:
-    return sorted(
-        (r[V], r["c"]) for r in values.groupBy(V).agg(F.count(F.lit(1)).alias("c")).collect()
-    )
-
-
-def _select(values: DataFrame, rank: int, m: int, max_collect: int, candidates: int):
-    """Value of 1-based ``rank`` among the ``m`` rows of ``values``."""
-    while m > max_collect:
-        probs = [i / candidates for i in range(1, candidates)]
-        approx = values.agg(F.percentile_approx(V, probs, 10 * candidates).alias("p")).first()["p"]
-        cuts = sorted(set(approx))
-        row = values.agg(
-            *[F.count(F.when(F.col(V) <= c, 1)).alias(f"le{i}") for i, c in enumerate(cuts)],
-            *[F.count(F.when(F.col(V) < c, 1)).alias(f"lt{i}") for i, c in enumerate(cuts)],
-        ).first()
-        le = [row[f"le{i}"] for i in range(len(cuts))]
-        lt = [row[f"lt{i}"] for i in range(len(cuts))]
-        i = next((j for j, c in enumerate(le) if c >= rank), None)
-        if i is None:
-            # Beyond the last cut point: keep the values above it.
-            below = le[-1]
-            values = values.where(F.col(V) > F.lit(cuts[-1]))
-            m -= below
-        elif lt[i] < rank:
-            # The rank falls on the copies of cut point i.
-            return cuts[i]
+def _distinct_counts(df: DataFrame, t: _Target) -> list[tuple]:
+    rows = df.where(t.inside()).groupBy(F.col(t.column).alias(V)).agg(F.count(F.lit(1)).alias("c")).collect()
+    return sorted((r[V], r["c"]) for r in rows)
+
+
+def _round(df: DataFrame, open_targets: list[_Target], accuracy: int) -> None:
+    """Narrow every open target once: shared sketch pass, then shared count pass."""
+    sketches = []
+    for i, t in enumerate(open_targets):
+        slack = 2 * t.size / accuracy
+        lo = min(max((t.rank - slack) / t.size, 0.0), 1.0)
+        hi = min(max((t.rank + slack) / t.size, 0.0), 1.0)
+        value = F.when(t.inside(), F.col(t.column))
+        sketches.append(F.percentile_approx(value, [lo, hi], accuracy).alias(f"p{i}"))
+    cuts = df.agg(*sketches).first()
+
+    counts = []
+    bounds = []
+    for i, t in enumerate(open_targets):
+        a, b = cuts[f"p{i}"]
+        bounds.append((a, b))
+        col, inside = F.col(t.column), t.inside()
+        counts += [
+            F.count(F.when(inside & (col < F.lit(a)), 1)).alias(f"lta{i}"),
+            F.count(F.when(inside & (col <= F.lit(a)), 1)).alias(f"lea{i}"),
+            F.count(F.when(inside & (col < F.lit(b)), 1)).alias(f"ltb{i}"),
+            F.count(F.when(inside & (col <= F.lit(b)), 1)).alias(f"leb{i}"),
+        ]
+    row = df.agg(*counts).first()
+
+    for i, t in enumerate(open_targets):
+        a, b = bounds[i]
+        lta, lea, ltb, leb = (row[f"{k}{i}"] for k in ("lta", "lea", "ltb", "leb"))
+        if t.rank <= lta:
+            t.high, t.size = a, lta
+        elif t.rank <= lea:
+            t.value, t.done = a, True
+        elif t.rank <= ltb:
+            t.low, t.high, t.size, t.rank = a, b, ltb - lea, t.rank - lea
+        elif t.rank <= leb:
+            t.value, t.done = b, True
         else:
-            # Strictly between cut points i - 1 and i; both are excluded, so the slice
-            # always shrinks, even when one value has many copies.
-            below = le[i - 1] if i > 0 else 0
-            cond = F.col(V) < F.lit(cuts[i])
-            if i > 0:
-                cond = cond & (F.col(V) > F.lit(cuts[i - 1]))
-            values = values.where(cond)
-            m = lt[i] - below
-        rank -= below
-    return _pick(_distinct_counts(values), rank)
+            t.low, t.size, t.rank = b, t.size - leb, t.rank - leb
 
 
-def exact_quantiles(
+def exact_quantiles_of(
     df: DataFrame,
-    column: str,
-    probs: list[float],
+    probs_by_column: dict[str, list[float]],
     max_collect: int = 200_000,
-    candidates: int = 512,
+    accuracy: int = 20_000,
+) -> dict[str, list]:
+    """Exact discrete quantiles of several columns at once (NULLs ignored).
+
+    Returns, per column, one value per probability, None when the column has no value.
+    """
+    columns = list(probs_by_column)
+    if not columns:
+        return {}
+    scan = df.select(*columns)
+    totals = scan.agg(*[F.count(c).alias(f"n{i}") for i, c in enumerate(columns)]).first()
+    targets = {
+        (c, j): _Target(c, _rank(q, totals[f"n{i}"]), totals[f"n{i}"])
+        for i, c in enumerate(columns)
+        for j, q in enumerate(probs_by_column[c])
+        if totals[f"n{i}"] > 0
+    }
+    while True:
+        open_targets = [t for t in targets.values() if not t.done and t.size > max_collect]
+        if not open_targets:
+            break
+        _round(scan, open_targets, accuracy)
+    slices: dict[tuple, list[tuple]] = {}
+    for t in targets.values():
+        if not t.done:
+            key = (t.column, t.low, t.high)
+            if key not in slices:
+                slices[key] = _distinct_counts(scan, t)
+            t.value, t.done = _pick(slices[key], t.rank), True
+    return {
+        c: [targets[(c, j)].value if (c, j) in targets else None for j in range(len(probs_by_column[c]))]
+        for c in columns
+    }
+
+
+def exact_quantiles(
+    df: DataFrame, column: str, probs: list[float], max_collect: int = 200_000, accuracy: int = 20_000
 ) -> list:
-    """Exact discrete quantiles of ``column`` (NULLs ignored); None when it has no value."""
-    values = df.select(F.col(column).alias(V)).where(F.col(V).isNotNull())
-    n = values.count()
-    if n == 0:
-        return [None for _ in probs]
-    if n <= max_collect:
-        counts = _distinct_counts(values)
-        return [_pick(counts, _rank(q, n)) for q in probs]
-    return [_select(values, _rank(q, n), n, max_collect, candidates) for q in probs]
+    """Exact discrete quantiles of one column; None when it has no value."""
+    return exact_quantiles_of(df, {column: probs}, max_collect, accuracy)[column]

@@ -2,7 +2,7 @@
 
 Each statistic is one aggregation over the input, so Spark computes partial results
 map-side and shuffles a single row per task; nothing is collected to the driver except
-where a function returns a Python value by name (``exact_quantiles``).
+where a function returns a Python value by name (``exact_quantiles_of``).
 """
 
 from __future__ import annotations
@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import NumericType, StringType
 
-from quarry.operators.quantiles import exact_quantiles
+from quarry.operators.quantiles import exact_quantiles_of
 
 SUMMARY_COLUMNS = [
     "column_name",
@@ -42,7 +42,7 @@ def summary(
     their smallest and largest value in binary order. NULLs are ignored. Quartiles are
     ``percentile_approx`` values (actual column values within ``1 / accuracy`` of the
     wanted rank) unless ``exact`` is set, in which case they are exact discrete
-    quantiles from ``exact_quantiles``.
+    quantiles from ``exact_quantiles_of``, computed for all columns together.
     """
     columns = columns or df.columns
     types = {f.name: f.dataType for f in df.schema.fields}
@@ -67,11 +67,12 @@ def summary(
             aggs += [F.min(text).alias(f"mint{i}"), F.max(text).alias(f"maxt{i}")]
     wide = df.agg(*aggs)
 
+    exact_values = exact_quantiles_of(df, {c: QUARTILES for c in numeric}) if exact else {}
     rows = []
     for i, c in enumerate(columns):
         if c in numeric:
             if exact:
-                qs = [F.lit(v).cast("double") for v in exact_quantiles(df, c, QUARTILES)]
+                qs = [F.lit(v).cast("double") for v in exact_values[c]]
             else:
                 qs = [F.col(f"q{i}")[j] for j in range(3)]
             stats = [F.col(f"mean{i}"), F.col(f"sd{i}"), F.col(f"min{i}"), *qs, F.col(f"max{i}")]

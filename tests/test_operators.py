@@ -10,7 +10,7 @@ from quarry.functions import columns as C
 from quarry.functions.udfs import keep_struct_fields_udf, replace_literal_udf
 from quarry.operators import nested, panel, quality, ranking, stats
 from quarry.operators.joins import hot_keys, join_bounded, reference_flags, skew_left_join
-from quarry.operators.quantiles import exact_quantiles
+from quarry.operators.quantiles import exact_quantiles, exact_quantiles_of
 
 SERIES = [
     (None, 1000),
@@ -195,11 +195,28 @@ def test_exact_quantiles_match_brute_force_with_ties(spark):
     values = [float(v % 37) for v in range(2000)] + [5.0] * 900
     df = spark.createDataFrame([(v,) for v in values] + [(None,)], "x double")
     probs = [0.01, 0.25, 0.5, 0.75, 1.0]
-    got = exact_quantiles(df, "x", probs, max_collect=20, candidates=6)
+    got = exact_quantiles(df, "x", probs, max_collect=20, accuracy=10)
     s = sorted(values)
     assert got == [s[max(1, math.ceil(q * len(s))) - 1] for q in probs]
 
 
+def test_exact_quantiles_of_several_columns_share_rounds(spark):
+    rows = [(i * 7919 % 1009, float(i % 5) if i % 3 else None, None) for i in range(3000)]
+    df = spark.createDataFrame(rows, "a bigint, b double, c int")
+    probs = {"a": [0.0001, 0.25, 0.5, 0.75, 0.999, 1.0], "b": [0.25, 0.5, 0.75], "c": [0.5]}
+    got = exact_quantiles_of(df, probs, max_collect=50, accuracy=40)
+
+    def brute(i, q):
+        s = sorted(r[i] for r in rows if r[i] is not None)
+        return s[max(1, math.ceil(q * len(s))) - 1]
+
+    assert got == {
+        "a": [brute(0, q) for q in probs["a"]],
+        "b": [brute(1, q) for q in probs["b"]],
+        "c": [None],
+    }
+
+
 def test_replacement_literal_regex_and_udf(spark):
     df = spark.createDataFrame([("Afghanistan",), ("Bulgaria",), (None,), ("Ánga a",)], "c string")
     udf = replace_literal_udf("a", "L")
