@@ -32,14 +32,36 @@ def hot_keys(df: DataFrame, key: str | list[str], min_share: float = 0.01) -> li
     left out.
     """
     keys = _keys(key)
-    limit = math.ceil(1 / min_share)
     not_null = functools.reduce(lambda a, b: a & b, [F.col(k).isNotNull() for k in keys])
+    least = _least_count(df, min_share)
     counts = df.where(not_null).groupBy(*keys).count()
-    top = counts.orderBy(F.desc("count")).limit(limit).collect()
-    if not top:
-        return []
-    total = df.count()
-    return [tuple(r[k] for k in keys) for r in top if r["count"] >= min_share * total]
+    return sorted(tuple(r[k] for k in keys) for r in counts.where(F.col("count") >= least).collect())
+
+
+def hot_keys_of(df: DataFrame, columns: list[str], min_share: float = 0.01) -> dict[str, list[tuple]]:
+    """``hot_keys`` of several single-column keys with one aggregation.
+
+    The counts per value of every column come from one scan, as grouping sets with
+    partial aggregation per task; only values above the threshold reach the driver,
+    at most ``len(columns) / min_share`` of them.
+    """
+    least = _least_count(df, min_share)
+    ids = [F.grouping(c) for c in columns]
+    counts = df.groupingSets([[c] for c in columns], *columns).agg(
+        F.count(F.lit(1)).alias("count"), *[g.alias(f"__g{i}") for i, g in enumerate(ids)]
+    )
+    found: dict[str, list[tuple]] = {c: [] for c in columns}
+    for r in counts.where(F.col("count") >= least).collect():
+        for i, c in enumerate(columns):
+            # grouping() is 0 for the column the row is grouped by.
+            if r[f"__g{i}"] == 0 and r[c] is not None:
+                found[c].append((r[c],))
+    return {c: sorted(v) for c, v in found.items()}
+
+
+def _least_count(df: DataFrame, min_share: float) -> int:
+    """Smallest row count that makes a key hot: ``min_share`` of all rows, at least 1."""
+    return max(1, math.ceil(min_share * df.count()))
 
 
 def _is_one_of(keys: list[str], values: list[tuple]) -> Column:
@@ -137,6 +159,7 @@ def reference_flags(
     key listed twice in the dimension cannot duplicate fact rows.
     """
     out = fact
+    hot = hot_keys_of(fact, sorted({key for _, key in checks.values()}))
     for flag, (dim, key) in checks.items():
         marker = f"__missing_{flag}"
         missing = (
@@ -147,7 +170,7 @@ def reference_flags(
             .withColumn(marker, F.lit(True))
         )
         out = (
-            skew_left_join(out, missing, key, hot=hot_keys(fact, key))
+            skew_left_join(out, missing, key, hot=hot[key])
             .withColumn(flag, F.coalesce(F.col(marker), F.col(key).isNull()))
             .drop(marker)
         )

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quarry.functions.columns import floor_bin, in_range, year_number
-from quarry.operators.joins import hot_keys, keyed_left_join, reference_flags, skew_left_join
+from quarry.operators.joins import hot_keys_of, keyed_left_join, reference_flags, skew_left_join
 from quarry.operators.quality import drop_exact_repeats, split_valid
 from quarry.operators.stats import summary
 from quarry.operators.ranking import rank_by_mean, rating_stats_by_title, top_k
@@ -29,10 +29,11 @@ def enrich_ratings(ratings: DataFrame, books: DataFrame, users: DataFrame) -> Da
     """Every rating with its book title and its reader's location and age."""
     # Hot keys are a property of the fact table: find them on the scan itself, not on
     # the output of the first join, which would run that join an extra time.
-    hot_books, hot_users = hot_keys(ratings, "isbn"), hot_keys(ratings, "user_id")
-    with_books = skew_left_join(ratings, books.select("isbn", "book_title"), "isbn", hot=hot_books)
+    # One aggregation finds the hot values of both keys.
+    hot = hot_keys_of(ratings, ["isbn", "user_id"])
+    with_books = skew_left_join(ratings, books.select("isbn", "book_title"), "isbn", hot=hot["isbn"])
     with_users = skew_left_join(
-        with_books, users.select("user_id", "location", "age"), "user_id", hot=hot_users
+        with_books, users.select("user_id", "location", "age"), "user_id", hot=hot["user_id"]
     )
     return with_users.select(*ratings.columns, "book_title", "location", "age")
 

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from quarry.functions import columns as C
 from quarry.functions.udfs import keep_struct_fields_udf, replace_literal_udf
 from quarry.operators import nested, panel, quality, ranking, stats
-from quarry.operators.joins import hot_keys, join_bounded, reference_flags, skew_left_join
+from quarry.operators.joins import hot_keys, hot_keys_of, join_bounded, reference_flags, skew_left_join
 from quarry.operators.quantiles import exact_quantiles, exact_quantiles_of
 
 SERIES = [
@@ -298,6 +298,9 @@ def test_skew_join_equals_plain_join_and_keeps_duplicate_dimension_rows(spark):
     dim = spark.createDataFrame([("hot", 1), ("hot", 2), ("k1", 3), (None, 4)], "key string, v int")
     assert hot_keys(fact, "key", min_share=0.2) == [("hot",)]
     assert len(hot_keys(fact, "key")) == 8
+    both = fact.withColumn("other", F.when(F.col("id") < 100, F.lit(7)))
+    assert hot_keys_of(both, ["key", "other"], min_share=0.2) == {"key": [("hot",)], "other": [(7,)]}
+    assert hot_keys_of(both, ["key", "other"], min_share=0.5) == {"key": [("hot",)], "other": []}
     salted = skew_left_join(fact, dim, "key", salts=4)
     plain = fact.join(dim, "key", "left")
     assert sorted(map(repr, salted.collect())) == sorted(map(repr, plain.collect()))
