@@ -79,8 +79,8 @@ def highest_rated_books_stream(spark: SparkSession, base_dir: str, out_dir: str
     """The ranking of books with more than 20 ratings, kept current while ratings arrive."""
     table, checkpoint = _folders(spark, "highest_rated_books_stream", out_dir)
     books = read_table(spark, base_dir, "books")
-    streams.run_highest_rated_books(spark, sink=table, checkpoint=checkpoint, **_source(base_dir), books=books)
-    return streams.read_highest_rated_books(spark, table)
+    streams.run_highest_rated_books(spark, sink=table, checkpoint=checkpoint, **_source(base_dir))
+    return streams.read_highest_rated_books(spark, table, books)
 
 
 CURRENT_BOOK_RATINGS_SQL = """

@@ -34,11 +34,3 @@ def latest_per_key(spark: SparkSession, path: str, schema: StructType, keys: lis
     values = [f.name for f in schema.fields if f.name not in keys]
     newest = F.max_by(F.struct(*values), F.col(BATCH)).alias("__row")
     return ledger.groupBy(*keys).agg(newest).select(*keys, *[F.col(f"__row.{v}").alias(v) for v in values])
-
-
-def latest_batch(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
-    """The rows of the newest batch (one copy each, should a batch have been replayed)."""
-    ledger_schema = StructType([*schema.fields, StructField(BATCH, LongType())])
-    ledger = read_or_empty(spark, path, ledger_schema)
-    newest = ledger.agg(F.max(BATCH).alias(BATCH))
-    return ledger.join(newest, BATCH).select(*schema.fieldNames()).distinct()

@@ -14,7 +14,6 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import (
-    DoubleType,
     IntegerType,
     LongType,
     StringType,
@@ -26,7 +25,7 @@ from pyspark.sql.types import (
 from quarry.functions.columns import epoch_day, in_range, utc_day
 from quarry.operators.ranking import rank_by_mean
 from quarry.sources.tables import BOOK_RATINGS
-from quarry.streaming.ledger import append_batch, latest_batch, latest_per_key, read_or_empty
+from quarry.streaming.ledger import append_batch, latest_per_key, read_or_empty
 
 RATING_COLUMNS = BOOK_RATINGS.fieldNames()
 # Days per storage partition of the de-duplicated copy: coarse enough that a table
@@ -165,15 +164,6 @@ def read_daily_rating_counts(spark: SparkSession, sink: str) -> DataFrame:
 
 # Ranking of books by mean rating ------------------------------------------------------
 
-RANKING_SCHEMA = StructType(
-    [
-        StructField("isbn", StringType()),
-        StructField("book_title", StringType()),
-        StructField("Num_ratings", LongType()),
-        StructField("Average_book_rating", DoubleType()),
-    ]
-)
-
 
 def ranking_from_state(per_book: DataFrame, books: DataFrame, min_count_exclusive: int = 20) -> DataFrame:
     """Ranking rows from per-book counts and sums joined to the book titles."""
@@ -193,28 +183,26 @@ def ranking_from_state(per_book: DataFrame, books: DataFrame, min_count_exclusiv
 def run_highest_rated_books(
     spark: SparkSession,
     source: str,
-    books: DataFrame,
     sink: str,
     checkpoint: str,
     max_files_per_trigger: int | None = None,
     file_glob: str | None = None,
 ) -> None:
-    """Keep the ranking of books with more than 20 ratings up to date.
+    """Keep the per-book counts behind the ranking of books up to date.
 
-    The stream keeps one count and sum per isbn; every micro-batch joins that state to
-    the static books table and writes the whole current ranking under its batch id.
+    The stream keeps one count and sum per isbn and, in update mode, stores only the
+    books a micro-batch changed, so a batch writes in proportion to its own size, not to
+    the number of books seen so far. The ranking itself is built when it is read.
     """
     per_book = _per_book(rating_stream(spark, source, max_files_per_trigger, file_glob))
+    _run(per_book, "update", lambda df, b: append_batch(df, sink, b), checkpoint, "highest_rated_books")
 
-    def write_ranking(state: DataFrame, batch_id: int) -> None:
-        append_batch(ranking_from_state(state, books), sink, batch_id)
-
-    _run(per_book, "complete", write_ranking, checkpoint, "highest_rated_books")
 
-
-def read_highest_rated_books(spark: SparkSession, sink: str) -> DataFrame:
-    current = latest_batch(spark, sink, RANKING_SCHEMA)
-    return rank_by_mean(current, "Num_ratings", "Average_book_rating", ["isbn", "book_title"], 20)
+def read_highest_rated_books(spark: SparkSession, sink: str, books: DataFrame) -> DataFrame:
+    """The current ranking: newest counts per book, joined to titles, more than 20 ratings."""
+    state = latest_per_key(spark, sink, BOOK_STATS_STATE, ["isbn"])
+    ranked = ranking_from_state(state, books)
+    return rank_by_mean(ranked, "Num_ratings", "Average_book_rating", ["isbn", "book_title"], 20)
 
 
 # Latest rating per reader and book ----------------------------------------------------

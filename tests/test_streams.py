@@ -65,10 +65,10 @@ def test_ranking_stream_restart(spark, split_source, tmp_path):
     sink, checkpoint = str(tmp_path / "table"), str(tmp_path / "checkpoint")
     books = read_table(spark, base, "books")
     spark.read.parquet(first).write.parquet(source)
-    streams.run_highest_rated_books(spark, source, books, sink, checkpoint, max_files_per_trigger=2)
+    streams.run_highest_rated_books(spark, source, sink, checkpoint, max_files_per_trigger=2)
     spark.read.parquet(second).write.mode("append").parquet(source)
-    streams.run_highest_rated_books(spark, source, books, sink, checkpoint, max_files_per_trigger=2)
-    result = streams.read_highest_rated_books(spark, sink)
+    streams.run_highest_rated_books(spark, source, sink, checkpoint, max_files_per_trigger=2)
+    result = streams.read_highest_rated_books(spark, sink, books)
     assert_matches(result, jobs.HIGHEST_RATED_BOOKS_STREAM_SQL, base, ordered=True)
 
 
