@@ -47,6 +47,16 @@ def floor_bin(c: ColumnLike, width: int) -> Column:
     return (F.floor(_col(c) / F.lit(width)) * F.lit(width)).cast("int")
 
 
+def location_country(location: ColumnLike) -> Column:
+    """The country part of a free-text "city, region, country" location.
+
+    The text after the last comma (the whole text if there is none), blanks around it
+    removed and lower-cased; empty and ``n/a`` give NULL.
+    """
+    part = F.lower(F.trim(F.element_at(F.split(_col(location), ","), -1)))
+    return F.when(~part.isin("", "n/a"), part)
+
+
 def utc_day(ts: ColumnLike) -> Column:
     """The UTC calendar day of an instant, as a timestamp at 00:00 UTC.
 

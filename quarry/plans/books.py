@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quarry.functions.columns import floor_bin, in_range, year_number
+from quarry.functions.columns import floor_bin, in_range, location_country, year_number
 from quarry.operators.joins import hot_keys_of, keyed_left_join, reference_flags, skew_left_join
 from quarry.operators.quality import drop_exact_repeats, split_valid
 from quarry.operators.stats import summary
@@ -334,3 +334,91 @@ def rating_summary_stats(spark: SparkSession, base_dir: str) -> DataFrame:
     """Counts, mean, stddev, extremes and approximate quartiles of the rating fact's
     reader, book and rating columns."""
     return summary(_ratings(spark, base_dir), ["user_id", "isbn", "book_rating"])
+
+
+RATINGS_BY_READER_COUNTRY_SQL = """
+WITH u AS (
+  SELECT user_id,
+         CASE WHEN lower(trim(string_split(location, ',')[-1])) NOT IN ('', 'n/a')
+              THEN lower(trim(string_split(location, ',')[-1])) END AS reader_country
+  FROM book_users)
+SELECT u.reader_country, count(DISTINCT r.user_id) AS readers, count(*) AS n_rows,
+       count(r.book_rating) AS n_ratings, avg(r.book_rating) AS avg_rating
+FROM book_ratings r LEFT JOIN u ON r.user_id = u.user_id
+GROUP BY u.reader_country
+"""
+
+
+def ratings_by_reader_country(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per reader country: readers who rated, rating rows, known ratings and their mean.
+
+    The country is the last part of the reader's location, lower-cased; readers missing
+    from book_users or without a country form the NULL group. Ratings are reduced to one
+    row per reader before the join, so the join and the final grouping see one row per
+    reader however many ratings a reader made.
+    """
+    per_user = _ratings_per_user(_ratings(spark, base_dir).select("user_id", "book_rating"))
+    users = read_table(spark, base_dir, "book_users").select(
+        "user_id", location_country("location").alias("reader_country")
+    )
+    joined = per_user.join(users, "user_id", "left")
+    grouped = joined.groupBy("reader_country").agg(
+        F.count(F.lit(1)).alias("readers"),
+        F.sum("__rows").cast("bigint").alias("n_rows"),
+        F.sum("__n").cast("bigint").alias("n_ratings"),
+        F.sum("__s").alias("__s"),
+    )
+    mean = F.try_divide(F.col("__s").cast("double"), F.col("n_ratings"))
+    return grouped.select("reader_country", "readers", "n_rows", "n_ratings", mean.alias("avg_rating"))
+
+
+AUTHOR_RATING_STATS_SQL = """
+WITH a AS (SELECT DISTINCT isbn, book_author FROM books)
+SELECT a.book_author, count(DISTINCT r.isbn) AS n_books, count(r.book_rating) AS Num_ratings,
+       avg(r.book_rating) AS Average_book_rating
+FROM book_ratings r JOIN a ON r.isbn = a.isbn
+GROUP BY a.book_author
+"""
+
+
+def author_rating_stats(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per author: books rated, known ratings and their mean, over the author's books.
+
+    Authors are exact strings as the book table writes them; an isbn listed under two
+    authors counts for both, and ratings of books missing from the book table have no
+    author and are left out. Ratings are reduced to one row per isbn first (partial
+    aggregation per task), so a best-selling book costs one row in the join.
+    """
+    per_isbn = (
+        _ratings(spark, base_dir)
+        .groupBy("isbn")
+        .agg(F.count("book_rating").alias("__n"), F.sum("book_rating").cast("bigint").alias("__s"))
+    )
+    authors = read_table(spark, base_dir, "books").select("isbn", "book_author").distinct()
+    grouped = per_isbn.join(authors, "isbn").groupBy("book_author").agg(
+        F.count(F.lit(1)).alias("n_books"),
+        F.sum("__n").cast("bigint").alias("Num_ratings"),
+        F.sum("__s").alias("__s"),
+    )
+    mean = F.try_divide(F.col("__s").cast("double"), F.col("Num_ratings"))
+    return grouped.select("book_author", "n_books", "Num_ratings", mean.alias("Average_book_rating"))
+
+
+PUBLICATION_DECADE_HISTOGRAM_SQL = """
+WITH y AS (
+  SELECT isbn,
+         CASE WHEN regexp_full_match(trim(year_of_publication), '[0-9]{1,4}')
+                   AND CAST(trim(year_of_publication) AS INTEGER) <> 0
+              THEN CAST(trim(year_of_publication) AS INTEGER) END AS publication_year
+  FROM books)
+SELECT CAST(floor(publication_year / 10) * 10 AS INTEGER) AS decade, count(DISTINCT isbn) AS books
+FROM y GROUP BY 1
+"""
+
+
+def publication_decade_histogram(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Books per decade of publication, each isbn once per decade; unknown years
+    (zero, blank or not a year) form the NULL decade."""
+    books = read_table(spark, base_dir, "books")
+    decades = books.select("isbn", floor_bin(year_number("year_of_publication"), 10).alias("decade"))
+    return decades.distinct().groupBy("decade").agg(F.count(F.lit(1)).alias("books"))

@@ -13,6 +13,9 @@ UNORDERED = [
     (books.ratings_row_count, books.RATINGS_ROW_COUNT_SQL),
     (books.user_rating_activity, books.USER_RATING_ACTIVITY_SQL),
     (books.orphan_ratings, books.ORPHAN_RATINGS_SQL),
+    (books.ratings_by_reader_country, books.RATINGS_BY_READER_COUNTRY_SQL),
+    (books.author_rating_stats, books.AUTHOR_RATING_STATS_SQL),
+    (books.publication_decade_histogram, books.PUBLICATION_DECADE_HISTOGRAM_SQL),
     (books.rating_enrichment, books.RATING_ENRICHMENT_SQL),
 ]
 

@@ -244,6 +244,23 @@ def test_rounding_log_and_year_parsing(spark):
     assert [r["yr"] for r in rows] == [1999, None, None]
 
 
+def test_location_country_takes_the_last_part(spark):
+    # Made-up locations covering missing parts, case, blanks and placeholders.
+    rows = [
+        ("kyiv, kyiv, Ukraine ",),
+        ("no commas here",),
+        ("a, b, ",),
+        ("a, b, n/a",),
+        ("a, b, N/A",),
+        ("x,,  Peru",),
+        ("",),
+        (None,),
+    ]
+    df = spark.createDataFrame(rows, "loc string")
+    got = [r[0] for r in df.select(C.location_country("loc")).collect()]
+    assert got == ["ukraine", "no commas here", None, None, None, "peru", None, None]
+
+
 def test_utc_day_ignores_session_time_zone(spark):
     df = spark.createDataFrame([("2004-03-01T23:30:00Z",)], "s string").select(F.to_timestamp("s").alias("t"))
     before = spark.conf.get("spark.sql.session.timeZone")
