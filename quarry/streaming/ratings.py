@@ -268,8 +268,8 @@ def insert_new_ratings(batch: DataFrame, sink: str) -> None:
     """Append the batch's rows that are not stored yet, each once.
 
     The sink is partitioned by blocks of ``BLOCK_DAYS`` UTC days of rating time. Exact
-    repeats share their block, so only the blocks present in the batch are compared,
-    via a null-safe anti-join. A replayed batch finds its rows already stored and appends nothing.
+    repeats share their block, so only the stored blocks present in the batch are read
+    and compared, via a null-safe anti-join. A replayed batch finds its rows already stored and appends nothing.
     """
     spark = batch.sparkSession
     fresh = batch.distinct().withColumn(
@@ -277,8 +277,15 @@ def insert_new_ratings(batch: DataFrame, sink: str) -> None:
     )
     stored_schema = StructType([*BOOK_RATINGS.fields, StructField(DAY_PARTITION, LongType())])
     stored = read_or_empty(spark, sink, stored_schema)
-    days = fresh.select(DAY_PARTITION).distinct()
-    candidates = stored.join(days, DAY_PARTITION, "left_semi")
+    # The batch's blocks are few (its rating-time span divided by BLOCK_DAYS), so they
+    # are listed on the driver and the stored table is filtered by value: Spark then
+    # prunes partition folders and reads only those blocks, not the whole table.
+    blocks = [r[0] for r in fresh.select(DAY_PARTITION).distinct().collect()]
+    known = [b for b in blocks if b is not None]
+    in_blocks = F.col(DAY_PARTITION).isin(known)
+    if len(known) < len(blocks):
+        in_blocks = in_blocks | F.col(DAY_PARTITION).isNull()
+    candidates = stored.where(in_blocks)
     new_rows = fresh.join(candidates, _same_row(fresh, candidates), "left_anti")
     new_rows.repartition(DAY_PARTITION).write.mode("append").partitionBy(DAY_PARTITION).parquet(sink)
 
