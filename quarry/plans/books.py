@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from quarry.functions.columns import floor_bin, in_range, location_country, year_number
 from quarry.operators.joins import hot_keys_of, keyed_left_join, reference_flags, skew_left_join
 from quarry.operators.quality import drop_exact_repeats, split_valid
-from quarry.operators.stats import summary
+from quarry.operators.stats import histogram, summary
 from quarry.operators.ranking import rank_by_mean, rating_stats_by_title, top_k
 from quarry.sources import output_dir, read_table, write_table
 
@@ -151,7 +151,7 @@ SELECT book_rating, count(*) AS count FROM book_ratings GROUP BY book_rating
 
 def rating_histogram(spark: SparkSession, base_dir: str) -> DataFrame:
     """Number of ratings holding each rating value, NULL as a value of its own."""
-    return _ratings(spark, base_dir).groupBy("book_rating").agg(F.count(F.lit(1)).alias("count"))
+    return histogram(_ratings(spark, base_dir), F.col("book_rating"), "book_rating")
 
 
 USER_AGE_HISTOGRAM_SQL = """
@@ -163,7 +163,7 @@ FROM book_users GROUP BY 1
 def user_age_histogram(spark: SparkSession, base_dir: str) -> DataFrame:
     """Readers per ten-year age bin, each reader once; NULL age is its own bin."""
     users = read_table(spark, base_dir, "book_users")
-    return users.groupBy(floor_bin("age", 10).alias("age_bin")).agg(F.count(F.lit(1)).alias("users"))
+    return histogram(users, floor_bin("age", 10), "age_bin", "users")
 
 
 def _ratings_per_user(ratings: DataFrame) -> DataFrame:
