@@ -1,4 +1,11 @@
-"""Append-only sinks for micro-batch output and their latest-wins readers."""
+"""Append-only sinks for micro-batch output, their latest-wins readers and compaction.
+
+A ledger is a Parquet folder partitioned by ``batch_id``; each micro-batch appends its
+rows under its own id. Readers reduce it to the newest row per key. Because the ledger
+only grows, ``compact_latest`` stores that reduction as a *snapshot* in a new folder;
+a reader given the snapshot reads it plus only the batches written after it, which
+partition pruning on ``batch_id`` keeps to the recent folders.
+"""
 
 from __future__ import annotations
 
@@ -23,14 +30,74 @@ def read_or_empty(spark: SparkSession, path: str, schema: StructType) -> DataFra
         return spark.createDataFrame([], schema)
 
 
-def latest_per_key(spark: SparkSession, path: str, schema: StructType, keys: list[str]) -> DataFrame:
+def with_batch(schema: StructType) -> StructType:
+    """``schema`` plus the batch id column of a ledger."""
+    return StructType([*schema.fields, StructField(BATCH, LongType())])
+
+
+def ledger_rows(spark: SparkSession, path: str, schema: StructType, snapshot: str | None = None) -> DataFrame:
+    """Rows of the ledger at ``path`` with their batch id, read through ``snapshot``.
+
+    Without a snapshot every batch is read. With one, the snapshot's rows stand for all
+    batches up to the newest batch id it holds, and only later batches are read from
+    ``path``.
+    """
+    ledger = read_or_empty(spark, path, with_batch(schema))
+    if snapshot is None:
+        return ledger
+    base = spark.read.schema(with_batch(schema)).parquet(snapshot)
+    upto = base.agg(F.max(BATCH)).first()[0]
+    if upto is None:
+        return ledger
+    return base.unionByName(ledger.where(F.col(BATCH) > F.lit(upto)))
+
+
+def _newest(rows: DataFrame, keys: list[str], values: list[str]) -> DataFrame:
+    newest = F.max_by(F.struct(*values, F.col(BATCH)), F.col(BATCH)).alias("__row")
+    return rows.groupBy(*keys).agg(newest).select(
+        *keys, *[F.col(f"__row.{v}").alias(v) for v in [*values, BATCH]]
+    )
+
+
+def latest_per_key(
+    spark: SparkSession, path: str, schema: StructType, keys: list[str], snapshot: str | None = None
+) -> DataFrame:
     """For each key, the row written by the newest batch.
 
     A replayed batch writes the same rows again under the same batch id, so whichever
     copy is picked the result is the same.
     """
-    ledger_schema = StructType([*schema.fields, StructField(BATCH, LongType())])
-    ledger = read_or_empty(spark, path, ledger_schema)
     values = [f.name for f in schema.fields if f.name not in keys]
-    newest = F.max_by(F.struct(*values), F.col(BATCH)).alias("__row")
-    return ledger.groupBy(*keys).agg(newest).select(*keys, *[F.col(f"__row.{v}").alias(v) for v in values])
+    return _newest(ledger_rows(spark, path, schema, snapshot), keys, values).drop(BATCH)
+
+
+def settled_rows(spark: SparkSession, path: str, schema: StructType, snapshot: str | None = None) -> DataFrame:
+    """Ledger rows of every batch but the newest one seen.
+
+    Micro-batches are written one after another, so only the newest batch can still be
+    in the middle of being written; everything older is complete.
+    """
+    rows = ledger_rows(spark, path, schema, snapshot)
+    newest = rows.agg(F.max(BATCH)).first()[0]
+    if newest is None:
+        return rows
+    return rows.where(F.col(BATCH) < F.lit(newest))
+
+
+def compact_latest(
+    spark: SparkSession,
+    path: str,
+    schema: StructType,
+    keys: list[str],
+    out: str,
+    snapshot: str | None = None,
+) -> str:
+    """Store the newest row per key of the settled batches in the new folder ``out``.
+
+    The stored rows keep their batch ids, so ``out`` is itself a ledger and can be
+    passed as ``snapshot`` to the readers and to the next compaction. Nothing is
+    removed from ``path``. Returns ``out``.
+    """
+    values = [f.name for f in schema.fields if f.name not in keys]
+    _newest(settled_rows(spark, path, schema, snapshot), keys, values).write.mode("errorifexists").parquet(out)
+    return out

@@ -25,7 +25,7 @@ from pyspark.sql.types import (
 from quarry.functions.columns import epoch_day, in_range, utc_day
 from quarry.operators.ranking import rank_by_mean
 from quarry.sources.tables import BOOK_RATINGS
-from quarry.streaming.ledger import append_batch, latest_per_key, read_or_empty
+from quarry.streaming.ledger import BATCH, append_batch, latest_per_key, ledger_rows, read_or_empty, settled_rows
 
 RATING_COLUMNS = BOOK_RATINGS.fieldNames()
 # Days per storage partition of the de-duplicated copy: coarse enough that a table
@@ -88,8 +88,8 @@ def run_rating_histogram(
     _run(counts, "update", lambda df, b: append_batch(df, sink, b), checkpoint, "rating_histogram")
 
 
-def read_rating_histogram(spark: SparkSession, sink: str) -> DataFrame:
-    return latest_per_key(spark, sink, HISTOGRAM_SCHEMA, ["book_rating"])
+def read_rating_histogram(spark: SparkSession, sink: str, snapshot: str | None = None) -> DataFrame:
+    return latest_per_key(spark, sink, HISTOGRAM_SCHEMA, ["book_rating"], snapshot)
 
 
 # Running count and mean per book ------------------------------------------------------
@@ -121,8 +121,8 @@ def run_book_rating_stats(
     _run(per_book, "update", lambda df, b: append_batch(df, sink, b), checkpoint, "book_rating_stats")
 
 
-def read_book_rating_stats(spark: SparkSession, sink: str) -> DataFrame:
-    state = latest_per_key(spark, sink, BOOK_STATS_STATE, ["isbn"])
+def read_book_rating_stats(spark: SparkSession, sink: str, snapshot: str | None = None) -> DataFrame:
+    state = latest_per_key(spark, sink, BOOK_STATS_STATE, ["isbn"], snapshot)
     mean = F.try_divide(F.col("sum_rating").cast("double"), F.col("n_ratings"))
     return state.select("isbn", "n_rows", "n_ratings", mean.alias("avg_rating"))
 
@@ -158,8 +158,8 @@ def run_daily_rating_counts(
     _run(daily, "update", lambda df, b: append_batch(df, sink, b), checkpoint, "daily_rating_counts")
 
 
-def read_daily_rating_counts(spark: SparkSession, sink: str) -> DataFrame:
-    return latest_per_key(spark, sink, DAILY_SCHEMA, ["day"])
+def read_daily_rating_counts(spark: SparkSession, sink: str, snapshot: str | None = None) -> DataFrame:
+    return latest_per_key(spark, sink, DAILY_SCHEMA, ["day"], snapshot)
 
 
 # Ranking of books by mean rating ------------------------------------------------------
@@ -198,9 +198,11 @@ def run_highest_rated_books(
     _run(per_book, "update", lambda df, b: append_batch(df, sink, b), checkpoint, "highest_rated_books")
 
 
-def read_highest_rated_books(spark: SparkSession, sink: str, books: DataFrame) -> DataFrame:
+def read_highest_rated_books(
+    spark: SparkSession, sink: str, books: DataFrame, snapshot: str | None = None
+) -> DataFrame:
     """The current ranking: newest counts per book, joined to titles, more than 20 ratings."""
-    state = latest_per_key(spark, sink, BOOK_STATS_STATE, ["isbn"])
+    state = latest_per_key(spark, sink, BOOK_STATS_STATE, ["isbn"], snapshot)
     ranked = ranking_from_state(state, books)
     return rank_by_mean(ranked, "Num_ratings", "Average_book_rating", ["isbn", "book_title"], 20)
 
@@ -250,13 +252,25 @@ def run_current_book_ratings(
     _run(stream, "append", lambda df, b: merge_latest_ratings(df, sink, b), checkpoint, "current_book_ratings")
 
 
-def read_current_book_ratings(spark: SparkSession, sink: str) -> DataFrame:
-    stored = read_or_empty(spark, sink, CURRENT_SCHEMA)
+def read_current_book_ratings(spark: SparkSession, sink: str, snapshot: str | None = None) -> DataFrame:
+    stored = ledger_rows(spark, sink, CURRENT_SCHEMA, snapshot)
     return _latest(stored.select("user_id", "isbn", "latest.*")).select(
         "user_id", "isbn", "latest.book_rating", "latest.rating_time", "latest.ingest_time"
     )
 
 
+def compact_current_book_ratings(spark: SparkSession, sink: str, out: str, snapshot: str | None = None) -> str:
+    """Store the newest rating per reader and book of the settled batches in ``out``.
+
+    The newest row is a maximum, which older and newer batches cannot change in any
+    order, so ``out`` can stand in for those batches as ``snapshot`` of the reader.
+    """
+    rows = settled_rows(spark, sink, CURRENT_SCHEMA, snapshot)
+    reduced = rows.groupBy("user_id", "isbn").agg(F.max("latest").alias("latest"), F.max(BATCH).alias(BATCH))
+    reduced.write.mode("errorifexists").parquet(out)
+    return out
+
+
 # De-duplicated append of arriving ratings ---------------------------------------------
 
 

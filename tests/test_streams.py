@@ -1,9 +1,11 @@
 import pytest
 from pyspark.sql import functions as F
+from pyspark.sql.types import IntegerType, StringType, StructField, StructType
 
 from quarry.plans import streams as jobs
 from quarry.sources import read_table
 from quarry.streaming import ratings as streams
+from quarry.streaming.ledger import BATCH, append_batch, compact_latest, settled_rows
 from tests.oracle import assert_matches
 
 JOBS = [
@@ -81,3 +83,48 @@ def test_replayed_batches_change_nothing(spark, data_root, tmp_path):
         streams.merge_latest_ratings(batch, latest_sink, 0)
     assert_matches(streams.read_ingested_ratings(spark, ingest_sink), jobs.RATINGS_STREAM_INGEST_SQL, base)
     assert_matches(streams.read_current_book_ratings(spark, latest_sink), jobs.CURRENT_BOOK_RATINGS_SQL, base)
+
+
+COMPACTABLE = {
+    "rating_histogram_stream": (
+        streams.run_rating_histogram,
+        streams.read_rating_histogram,
+        lambda spark, sink, out, snap: compact_latest(spark, sink, streams.HISTOGRAM_SCHEMA, ["book_rating"], out, snap),
+    ),
+    "book_rating_stats_stream": (
+        streams.run_book_rating_stats,
+        streams.read_book_rating_stats,
+        lambda spark, sink, out, snap: compact_latest(spark, sink, streams.BOOK_STATS_STATE, ["isbn"], out, snap),
+    ),
+    "current_book_ratings": (
+        streams.run_current_book_ratings,
+        streams.read_current_book_ratings,
+        streams.compact_current_book_ratings,
+    ),
+}
+
+
+@pytest.mark.parametrize("name", list(COMPACTABLE))
+def test_compaction_between_deliveries_keeps_the_result(spark, split_source, name, tmp_path):
+    base, first, second = split_source
+    run, read, compact = COMPACTABLE[name]
+    source = str(tmp_path / "source")
+    sink, checkpoint = str(tmp_path / "table"), str(tmp_path / "checkpoint")
+    spark.read.parquet(first).write.parquet(source)
+    run(spark, source, sink, checkpoint, max_files_per_trigger=1)
+    snap1 = compact(spark, sink, str(tmp_path / "snap1"), None)
+    spark.read.parquet(second).write.mode("append").parquet(source)
+    run(spark, source, sink, checkpoint, max_files_per_trigger=1)
+    # A second compaction builds on the first; the newest batch is left to the ledger.
+    snap2 = compact(spark, sink, str(tmp_path / "snap2"), snap1)
+    sql = getattr(jobs, f"{name.upper()}_SQL")
+    for snapshot in (None, snap1, snap2):
+        assert_matches(read(spark, sink, snapshot), sql, base)
+
+
+def test_settled_rows_leave_out_the_newest_batch(spark, tmp_path):
+    sink = str(tmp_path / "ledger")
+    for batch_id in range(3):
+        append_batch(spark.createDataFrame([("k", batch_id)], "key string, v int"), sink, batch_id)
+    rows = settled_rows(spark, sink, StructType([StructField("key", StringType()), StructField("v", IntegerType())]))
+    assert sorted(r[BATCH] for r in rows.collect()) == [0, 1]
