@@ -17,6 +17,8 @@ import math
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from quarry.sources.storage import output_dir, write_table
+
 SALT = "__salt"
 
 
@@ -114,6 +116,7 @@ def join_bounded(
     key: str | list[str],
     max_rows: int = 100_000,
     salts: int = 32,
+    hot: list[tuple] | None = None,
 ) -> DataFrame:
     """``fact LEFT JOIN small USING (key)``, broadcasting ``small`` only when it is small.
 
@@ -122,12 +125,12 @@ def join_bounded(
     row count is checked first with a bounded action (it stops after ``max_rows + 1``
     rows); within the bound it is broadcast, so the fact is never shuffled on a key
     with few values. Beyond the bound it is joined like a dimension by
-    ``skew_left_join``, which salts the fact's hot keys.
+    ``skew_left_join``, which salts the fact's hot keys (``hot``, found when not given).
     """
     keys = _keys(key)
     if small.limit(max_rows + 1).count() <= max_rows:
         return fact.join(F.broadcast(small), keys, "left")
-    return skew_left_join(fact, small, keys, salts=salts)
+    return skew_left_join(fact, small, keys, salts=salts, hot=hot)
 
 
 def keyed_left_join(
@@ -150,27 +153,41 @@ def keyed_left_join(
 def reference_flags(
     fact: DataFrame,
     checks: dict[str, tuple[DataFrame, str]],
+    work_dir: str | None = None,
+    max_broadcast_rows: int = 1_000_000,
 ) -> DataFrame:
     """Add one boolean per check telling whether the fact's key is missing from a table.
 
-    ``checks`` maps an output column to ``(dimension, key)``. The distinct fact keys are
-    anti-joined to the dimension keys first; that join involves one row per key, not per
-    fact row. Only the (usually few) missing keys are then joined back to the fact, so a
-    key listed twice in the dimension cannot duplicate fact rows.
+    ``checks`` maps an output column to ``(dimension, key)``; a NULL key counts as
+    missing. The work runs on keys, not fact rows, until the last step:
+
+    1. one grouping-sets aggregation gives the distinct fact values of every checked
+       key in a single scan; they are stored under ``work_dir``;
+    2. per check, the stored values are anti-joined to the dimension's keys, and the
+       missing ones are stored too, so their number is known exactly;
+    3. each set of missing keys is joined back to the fact: broadcast when it has at
+       most ``max_broadcast_rows`` rows, so the fact is scanned but never shuffled,
+       otherwise with the salted join.
+
+    A key listed twice in a dimension cannot duplicate fact rows, since only missing
+    keys, each once, are joined back. ``work_dir`` defaults to a new folder under the
+    session's shared checkpoint folder.
     """
+    spark = fact.sparkSession
+    work = work_dir or output_dir(spark, "reference_flags")
+    keys = sorted({key for _, key in checks.values()})
+    grouped = fact.groupingSets([[k] for k in keys], *keys).agg(
+        *[F.grouping(k).alias(f"__g_{k}") for k in keys]
+    )
+    distinct_keys = write_table(grouped, f"{work}/fact_keys")
     out = fact
-    hot = hot_keys_of(fact, sorted({key for _, key in checks.values()}))
     for flag, (dim, key) in checks.items():
         marker = f"__missing_{flag}"
-        missing = (
-            fact.select(key)
-            .where(F.col(key).isNotNull())
-            .distinct()
-            .join(dim.select(key), key, "left_anti")
-            .withColumn(marker, F.lit(True))
-        )
+        values = distinct_keys.where((F.col(f"__g_{key}") == 0) & F.col(key).isNotNull()).select(key)
+        missing = values.join(dim.select(key).where(F.col(key).isNotNull()), key, "left_anti")
+        stored = write_table(missing.withColumn(marker, F.lit(True)), f"{work}/missing_{flag}")
         out = (
-            skew_left_join(out, missing, key, hot=hot[key])
+            join_bounded(out, stored, key, max_rows=max_broadcast_rows)
             .withColumn(flag, F.coalesce(F.col(marker), F.col(key).isNull()))
             .drop(marker)
         )

@@ -350,9 +350,14 @@ def test_reference_flags(spark):
     books = spark.createDataFrame([("a",), ("a",)], "b string")
     users = spark.createDataFrame([(1,), (2,)], "u bigint")
     out = reference_flags(fact, {"mb": (books, "b"), "mu": (users, "u")}).collect()
-    assert sorted((r["u"], r["b"], r["mb"], r["mu"]) for r in out) == [
-        (1, "a", False, False), (2, "z", True, False), (9, "a", False, True), (9, "z", True, True)
-    ]
+    want = [(1, "a", False, False), (2, "z", True, False), (9, "a", False, True), (9, "z", True, True)]
+    assert sorted((r["u"], r["b"], r["mb"], r["mu"]) for r in out) == want
+    # Beyond the broadcast bound the missing keys are joined with the salted join.
+    salted = reference_flags(fact, {"mb": (books, "b"), "mu": (users, "u")}, max_broadcast_rows=0).collect()
+    assert sorted((r["u"], r["b"], r["mb"], r["mu"]) for r in salted) == want
+    with_null = fact.union(spark.createDataFrame([(1, None)], "u bigint, b string"))
+    flags = reference_flags(with_null, {"mb": (books, "b")}).where(F.col("b").isNull()).collect()
+    assert [(r["u"], r["mb"]) for r in flags] == [(1, True)]
 
 
 def test_repeats_quarantine_and_key_collisions(spark):
