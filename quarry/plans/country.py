@@ -29,7 +29,7 @@ from quarry.operators.panel import (
 )
 from quarry.operators.quality import drop_exact_repeats
 from quarry.operators.joins import join_bounded
-from quarry.operators.stats import correlation, extremes, means, rounded_mean, summary, weighted_mean
+from quarry.operators.stats import correlation, extremes, means, pearson, rounded_mean, summary, weighted_mean
 from quarry.sources import output_dir, read_table, write_table
 
 FOCUS_COUNTRY = "Dorbababaia"
@@ -156,6 +156,28 @@ def pop_gap_to_continent_mean(spark: SparkSession, base_dir: str, year: int = 20
     )
 
 
+GDP_LIFE_EXP_CORRELATION_SQL = """
+SELECT continent, year, count(gdpPercap + lifeExp) AS n_pairs,
+       regr_sxy(lifeExp, gdpPercap) / nullif(sqrt(regr_sxx(lifeExp, gdpPercap) * regr_syy(lifeExp, gdpPercap)), 0)
+         AS gdp_life_exp_corr
+FROM country_stats GROUP BY continent, year
+"""
+
+
+def gdp_life_exp_correlation(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per continent and period: Pearson correlation of GDP per person and life
+    expectancy over the rows where both are known, and the number of such rows.
+
+    NULL with fewer than two pairs or when either measure is constant. One grouped
+    aggregation of co-moments, partial per task.
+    """
+    both = F.col("gdpPercap").isNotNull() & F.col("lifeExp").isNotNull()
+    return _panel(spark, base_dir).groupBy("continent", "year").agg(
+        F.count(F.when(both, 1)).alias("n_pairs"),
+        pearson(F.col("gdpPercap").cast("double"), F.col("lifeExp").cast("double")).alias("gdp_life_exp_corr"),
+    )
+
+
 YEAR_NATURAL_LOG_SQL = """
 SELECT country, year, CASE WHEN year > 0 THEN ln(year) END AS log_year FROM country_stats
 """

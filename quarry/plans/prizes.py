@@ -158,6 +158,28 @@ def repeat_laureates(spark: SparkSession, base_dir: str) -> DataFrame:
     return per_laureate.where(F.col("category_years") >= 2)
 
 
+PRIZE_GAP_YEARS_SQL = """
+WITH span AS (SELECT category, min(year) AS first_year, max(year) AS last_year FROM prizes GROUP BY category),
+     every AS (SELECT category, unnest(range(first_year, last_year + 1)) AS year FROM span)
+SELECT e.category, CAST(e.year AS INTEGER) AS year FROM every e
+WHERE NOT EXISTS (SELECT 1 FROM prizes p WHERE p.category = e.category AND p.year = e.year)
+"""
+
+
+def prize_gap_years(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Years between a category's first and last prize in which it has no prize row.
+
+    Categories are exact strings. The table is reduced to its distinct (category, year)
+    pairs, partial per task; each category's span is a range of at most a few hundred
+    years, expanded from one row per category; the gaps are the span's years missing
+    from the pairs.
+    """
+    pairs = _prizes(spark, base_dir).select("category", "year").distinct()
+    spans = pairs.groupBy("category").agg(F.min("year").alias("first_year"), F.max("year").alias("last_year"))
+    every = spans.select("category", F.explode(F.sequence("first_year", "last_year")).alias("year"))
+    return every.join(pairs, ["category", "year"], "left_anti")
+
+
 PRIZE_KEY_COLLISIONS_SQL = """
 SELECT category, year, CAST(sum(c) AS BIGINT) AS prizes, count(*) AS distinct_prizes
 FROM (SELECT category, overAllMotivation, year, laureates, count(*) AS c FROM prizes GROUP BY ALL) d

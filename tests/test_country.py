@@ -11,6 +11,7 @@ UNORDERED = [
     (country.continent_pop_extremes, country.CONTINENT_POP_EXTREMES_SQL),
     (country.continent_life_exp_trend, country.CONTINENT_LIFE_EXP_TREND_SQL),
     (country.pop_gap_to_continent_mean, country.POP_GAP_TO_CONTINENT_MEAN_SQL),
+    (country.gdp_life_exp_correlation, country.GDP_LIFE_EXP_CORRELATION_SQL),
     (country.year_natural_log, country.YEAR_NATURAL_LOG_SQL),
     (country.life_exp_flag, country.LIFE_EXP_FLAG_SQL),
     (country.life_exp_flag_cast, country.LIFE_EXP_FLAG_CAST_SQL),

@@ -6,6 +6,7 @@ from tests.oracle import assert_matches
 UNORDERED = [
     (prizes.prizes_per_category, prizes.PRIZES_PER_CATEGORY_SQL),
     (prizes.repeat_laureates, prizes.REPEAT_LAUREATES_SQL),
+    (prizes.prize_gap_years, prizes.PRIZE_GAP_YEARS_SQL),
     (prizes.laureates_per_category, prizes.LAUREATES_PER_CATEGORY_SQL),
     (prizes.laureate_firstnames_prune, prizes.LAUREATE_FIRSTNAMES_PRUNE_SQL),
     (prizes.laureate_firstnames_udf, prizes.LAUREATE_FIRSTNAMES_PRUNE_SQL),
