@@ -286,15 +286,14 @@ def insert_new_ratings(batch: DataFrame, sink: str) -> None:
     and compared, via a null-safe anti-join. A replayed batch finds its rows already stored and appends nothing.
     """
     spark = batch.sparkSession
-    fresh = batch.distinct().withColumn(
-        DAY_PARTITION, F.floor(epoch_day("rating_time") / F.lit(BLOCK_DAYS)).cast("bigint")
-    )
+    block = F.floor(epoch_day("rating_time") / F.lit(BLOCK_DAYS)).cast("bigint")
+    fresh = batch.distinct().withColumn(DAY_PARTITION, block)
     stored_schema = StructType([*BOOK_RATINGS.fields, StructField(DAY_PARTITION, LongType())])
     stored = read_or_empty(spark, sink, stored_schema)
     # The batch's blocks are few (its rating-time span divided by BLOCK_DAYS), so they
     # are listed on the driver and the stored table is filtered by value: Spark then
     # prunes partition folders and reads only those blocks, not the whole table.
-    blocks = [r[0] for r in fresh.select(DAY_PARTITION).distinct().collect()]
+    blocks = [r[0] for r in batch.select(block.alias(DAY_PARTITION)).distinct().collect()]
     known = [b for b in blocks if b is not None]
     in_blocks = F.col(DAY_PARTITION).isin(known)
     if len(known) < len(blocks):
