@@ -1,7 +1,7 @@
 """Declared schemas of the five source tables and a schema-enforcing reader.
 
 Every table is read with its declared schema instead of relying on inference, so a
-file that drifts from the contract fails at scan time rather than producing silently
+file that drifts from the declared types fails at scan time rather than producing silently
 retyped columns downstream. Parquet scans keep column pruning and predicate pushdown:
 callers select and filter after ``read_table`` and Catalyst pushes both into the scan.
 """
