@@ -76,6 +76,17 @@ def _is_one_of(keys: list[str], values: list[tuple]) -> Column:
     return functools.reduce(lambda a, b: a | b, matches)
 
 
+def salt_of(columns: list[str], salts: int) -> Column:
+    """A salt in ``[0, salts)`` for each row: a hash of the row and its input partition.
+
+    The hash of the row alone would give every copy of a repeated row the same salt, so
+    a row copied a billion times would still land on one task; adding the partition the
+    row is read in spreads copies from different input splits over the salts. Both parts
+    are the same when a task is recomputed, so a retried task routes its rows as before.
+    """
+    return F.pmod(F.xxhash64(F.spark_partition_id(), *[F.col(c) for c in columns]), F.lit(salts))
+
+
 def skew_left_join(
     fact: DataFrame,
     dim: DataFrame,
@@ -86,8 +97,7 @@ def skew_left_join(
     """``fact LEFT JOIN dim USING (key)``, with the hot keys of ``fact`` salted.
 
     The result has the same rows as the plain join: each fact row of a hot key gets one
-    salt, derived from a hash of the row so that a recomputed task assigns the same salt,
-    and each dimension row of a hot key is repeated once per salt.
+    salt (``salt_of``) and each dimension row of a hot key is repeated once per salt.
     """
     keys = _keys(key)
     if hot is None:
@@ -96,10 +106,7 @@ def skew_left_join(
         return fact.join(dim, keys, "left")
     is_hot = _is_one_of(keys, hot)
     salted_fact = fact.withColumn(
-        SALT,
-        F.when(is_hot, F.pmod(F.xxhash64(*[F.col(c) for c in fact.columns]), F.lit(salts)))
-        .otherwise(F.lit(0))
-        .cast("int"),
+        SALT, F.when(is_hot, salt_of(fact.columns, salts)).otherwise(F.lit(0)).cast("int")
     )
     salted_dim = dim.withColumn(
         SALT,

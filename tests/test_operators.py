@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from quarry.functions import columns as C
 from quarry.functions.udfs import keep_struct_fields_udf, replace_literal_udf
 from quarry.operators import nested, panel, quality, ranking, stats
-from quarry.operators.joins import hot_keys, hot_keys_of, join_bounded, reference_flags, skew_left_join
+from quarry.operators.joins import hot_keys, hot_keys_of, join_bounded, reference_flags, salt_of, skew_left_join
 from quarry.operators.quantiles import exact_quantiles, exact_quantiles_of
 
 SERIES = [
@@ -345,6 +345,15 @@ def test_weighted_mean_skips_unknowns_and_zero_weights(spark):
     assert got == {"x": 17.5, "y": None, "z": None}
 
 
+def test_copies_of_one_row_spread_over_salts(spark):
+    copies = spark.createDataFrame([(7, "hot")] * 4000, "id int, key string").repartition(16)
+    salts = {r[0] for r in copies.select(salt_of(copies.columns, 32)).distinct().collect()}
+    assert len(salts) > 8
+    dim = spark.createDataFrame([("hot", 1)], "key string, v int")
+    joined = skew_left_join(copies, dim, "key", salts=32)
+    assert joined.count() == 4000 and joined.where("v = 1").count() == 4000
+
+
 def test_reference_flags(spark):
     fact = spark.createDataFrame([(1, "a"), (2, "z"), (9, "a"), (9, "z")], "u bigint, b string")
     books = spark.createDataFrame([("a",), ("a",)], "b string")
