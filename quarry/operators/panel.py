@@ -148,5 +148,13 @@ def largest_change_per_entity(df: DataFrame, entity: str, time: str, diff: str,
 
 def ordered_by(df: DataFrame, first: list[Column], spread: list[str]) -> DataFrame:
     """Sort by ``first``, then by ``spread`` so that a low-cardinality sort key can still
-    be range-partitioned over many tasks."""
-    return df.orderBy(*first, *[F.asc_nulls_first(c) for c in spread])
+    be range-partitioned over many tasks.
+
+    Rows equal in every sort column (copies of one row) are finally ordered by the
+    partition they come from, so a row with very many copies is split over several
+    range partitions instead of landing in one. The partition of a row is fixed, also
+    when a task is recomputed, and the order among identical rows is invisible.
+    """
+    part = "__part"
+    keyed = df.withColumn(part, F.spark_partition_id())
+    return keyed.orderBy(*first, *[F.asc_nulls_first(c) for c in spread], F.col(part)).drop(part)

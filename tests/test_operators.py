@@ -102,6 +102,24 @@ def test_exact_step_change_gives_null_across_gaps_and_repeats_pairs(spark):
     assert sorted((r["year"], r["prev"]) for r in out2.collect() if r["year"] == 1955) == [(1955, 40.0), (1955, 40.0)]
 
 
+def test_sorted_copies_spread_over_range_partitions(spark):
+    rows = [("c", 2000, 5)] * 3000 + [("c", 1990, 1), ("d", 2000, 7)]
+    df = spark.createDataFrame(rows, "country string, year int, pop int").repartition(12)
+    out = panel.ordered_by(df, [F.asc_nulls_first("year")], ["country", "pop"])
+    assert [tuple(r) for r in out.collect()] == [("c", 1990, 1)] + [("c", 2000, 5)] * 3000 + [("d", 2000, 7)]
+    # Adaptive execution would merge these small partitions into one; look at the
+    # range partitioning itself.
+    key = "spark.sql.adaptive.enabled"
+    before = spark.conf.get(key)
+    spark.conf.set(key, "false")
+    try:
+        fresh = panel.ordered_by(df, [F.asc_nulls_first("year")], ["country", "pop"])
+        sizes = fresh.rdd.glom().map(len).collect()
+    finally:
+        spark.conf.set(key, before)
+    assert max(sizes) < 3000
+
+
 def test_largest_change_per_entity_breaks_ties_by_smallest_time(spark):
     rows = [("a", 1960, 3.0), ("a", 1955, 3.0), ("a", None, 3.0), ("a", 1950, 1.0), ("b", 1950, None)]
     df = spark.createDataFrame(rows, "country string, year int, d double")
