@@ -65,6 +65,21 @@ def daily_rating_counts_stream(spark: SparkSession, base_dir: str, out_dir: str
     return streams.read_daily_rating_counts(spark, table)
 
 
+FINISHED_DAILY_RATING_COUNTS_SQL = """
+SELECT date_trunc('day', rating_time) AS day, count(*) AS n_rows,
+       count(*) FILTER (WHERE book_rating BETWEEN 1 AND 10) AS n_explicit
+FROM book_ratings GROUP BY 1
+HAVING date_trunc('day', rating_time) + INTERVAL 21 DAY <= (SELECT max(ingest_time) FROM book_ratings)
+"""
+
+
+def finished_daily_rating_counts(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Daily counts of the days that are final under the 20-day lateness bound."""
+    table, checkpoint = _folders(spark, "finished_daily_rating_counts", out_dir)
+    streams.run_daily_rating_counts(spark, sink=table, checkpoint=checkpoint, **_source(base_dir))
+    return streams.read_finished_daily_rating_counts(spark, table)
+
+
 HIGHEST_RATED_BOOKS_STREAM_SQL = """
 SELECT r.isbn, b.book_title, count(r.book_rating) AS Num_ratings,
        avg(r.book_rating) AS Average_book_rating

@@ -134,8 +134,10 @@ DAILY_SCHEMA = StructType(
         StructField("day", TimestampType()),
         StructField("n_rows", LongType()),
         StructField("n_explicit", LongType()),
+        StructField("last_arrival", TimestampType()),
     ]
 )
+DAILY_COLUMNS = ["day", "n_rows", "n_explicit"]
 
 
 def run_daily_rating_counts(
@@ -145,7 +147,9 @@ def run_daily_rating_counts(
     """Maintain rows and explicit (1 to 10) ratings per UTC day of rating time.
 
     The state holds one row per day, so it is bounded by the time span, and a row that
-    arrives weeks after its rating time still updates its own day.
+    arrives weeks after its rating time still updates its own day. Each day also keeps
+    the newest arrival time among its rows, which tells readers how far arrival has
+    progressed.
     """
     daily = (
         rating_stream(spark, source, max_files_per_trigger, file_glob)
@@ -153,13 +157,33 @@ def run_daily_rating_counts(
         .agg(
             F.count(F.lit(1)).alias("n_rows"),
             F.count(F.when(in_range("book_rating", 1, 10), 1)).alias("n_explicit"),
+            F.max("ingest_time").alias("last_arrival"),
         )
     )
     _run(daily, "update", lambda df, b: append_batch(df, sink, b), checkpoint, "daily_rating_counts")
 
 
 def read_daily_rating_counts(spark: SparkSession, sink: str, snapshot: str | None = None) -> DataFrame:
-    return latest_per_key(spark, sink, DAILY_SCHEMA, ["day"], snapshot)
+    return latest_per_key(spark, sink, DAILY_SCHEMA, ["day"], snapshot).select(*DAILY_COLUMNS)
+
+
+def read_finished_daily_rating_counts(
+    spark: SparkSession, sink: str, lateness_days: int = 20, snapshot: str | None = None
+) -> DataFrame:
+    """The daily counts of days that can no longer change under the lateness bound.
+
+    A rating arrives at most ``lateness_days`` after its rating time, so a day is
+    finished once some row has arrived ``lateness_days`` days after the day's end. The
+    newest arrival is one number read from the state (one row per day). Rows that break
+    the bound are still counted, in the running counts, so a day reported here can
+    change only if the data breaks its promise.
+    """
+    state = latest_per_key(spark, sink, DAILY_SCHEMA, ["day"], snapshot)
+    newest = state.agg(F.max(F.unix_micros("last_arrival"))).first()[0]
+    if newest is None:
+        return state.select(*DAILY_COLUMNS).limit(0)
+    settle = (lateness_days + 1) * 86_400_000_000
+    return state.where(F.unix_micros("day") + F.lit(settle) <= F.lit(newest)).select(*DAILY_COLUMNS)
 
 
 # Ranking of books by mean rating ------------------------------------------------------

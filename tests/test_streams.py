@@ -12,6 +12,7 @@ JOBS = [
     (jobs.rating_histogram_stream, jobs.RATING_HISTOGRAM_STREAM_SQL, False),
     (jobs.book_rating_stats_stream, jobs.BOOK_RATING_STATS_STREAM_SQL, False),
     (jobs.daily_rating_counts_stream, jobs.DAILY_RATING_COUNTS_STREAM_SQL, False),
+    (jobs.finished_daily_rating_counts, jobs.FINISHED_DAILY_RATING_COUNTS_SQL, False),
     (jobs.highest_rated_books_stream, jobs.HIGHEST_RATED_BOOKS_STREAM_SQL, True),
     (jobs.current_book_ratings, jobs.CURRENT_BOOK_RATINGS_SQL, False),
     (jobs.ratings_stream_ingest, jobs.RATINGS_STREAM_INGEST_SQL, False),
@@ -128,3 +129,28 @@ def test_settled_rows_leave_out_the_newest_batch(spark, tmp_path):
         append_batch(spark.createDataFrame([("k", batch_id)], "key string, v int"), sink, batch_id)
     rows = settled_rows(spark, sink, StructType([StructField("key", StringType()), StructField("v", IntegerType())]))
     assert sorted(r[BATCH] for r in rows.collect()) == [0, 1]
+
+
+def test_finished_days_wait_for_the_lateness_window(spark, tmp_path):
+    import datetime as dt
+
+    # Made-up ratings: day 1 is finished only once something arrives 21 days after it began.
+    day1, day2 = dt.datetime(2004, 1, 1, 12), dt.datetime(2004, 1, 5, 9)
+    rows = [
+        (1, "a", 5, day1, day1 + dt.timedelta(minutes=5)),
+        (2, "b", 0, day2, day2 + dt.timedelta(days=3)),
+    ]
+    source = str(tmp_path / "source")
+    sink, checkpoint = str(tmp_path / "table"), str(tmp_path / "checkpoint")
+    schema = "user_id bigint, isbn string, book_rating int, rating_time timestamp, ingest_time timestamp"
+    spark.createDataFrame(rows, schema).write.parquet(source)
+    streams.run_daily_rating_counts(spark, source, sink, checkpoint)
+    assert streams.read_finished_daily_rating_counts(spark, sink).count() == 0
+    edge = dt.datetime(2004, 1, 22) - dt.timedelta(microseconds=1)
+    spark.createDataFrame([(3, "c", 7, day2, edge)], schema).write.mode("append").parquet(source)
+    streams.run_daily_rating_counts(spark, source, sink, checkpoint)
+    assert streams.read_finished_daily_rating_counts(spark, sink).count() == 0
+    spark.createDataFrame([(4, "d", 7, day2, dt.datetime(2004, 1, 22))], schema).write.mode("append").parquet(source)
+    streams.run_daily_rating_counts(spark, source, sink, checkpoint)
+    finished = streams.read_finished_daily_rating_counts(spark, sink).collect()
+    assert [(r["day"], r["n_rows"], r["n_explicit"]) for r in finished] == [(dt.datetime(2004, 1, 1), 1, 1)]
