@@ -89,6 +89,22 @@ def test_windows_over_many_copies_match_plain_windows(spark):
     )
 
 
+def test_heavy_run_is_expanded_over_several_tasks(spark):
+    rows = [("k", 2000, 1)] * 20000 + [("k", 1995, 2)]
+    df = spark.createDataFrame(rows, "entity string, year int, value int").repartition(8)
+    key = "spark.sql.adaptive.enabled"
+    before = spark.conf.get(key)
+    spark.conf.set(key, "false")
+    try:
+        out = panel.previous_row_change(df, "entity", "year", "value", "d")
+        sizes = out.rdd.glom().map(len).collect()
+    finally:
+        spark.conf.set(key, before)
+    assert sum(sizes) == 20001
+    # The run is cut into chunks of at most 4096 copies, each expanded in its own task.
+    assert max(sizes) <= 2 * 4096
+
+
 def test_exact_step_change_gives_null_across_gaps_and_repeats_pairs(spark):
     rows = [("c", 1950, 40.0), ("c", 1955, 45.0), ("c", 1955, 45.0), ("c", 1965, 50.0), ("c", None, 1.0)]
     df = spark.createDataFrame(rows, "country string, year int, life double")
