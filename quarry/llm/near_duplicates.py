@@ -90,6 +90,28 @@ def sketches(documents: DataFrame, size: int, bands: int, width: int) -> DataFra
     )
 
 
+def shared_bands(sets: DataFrame) -> DataFrame:
+    """``doc_id`` with the bands of both collections that another document has too.
+
+    A table key can only be shared if both of its bands are, so all others are left out before
+    any key is made.
+    """
+    bands = sets.select(
+        "doc_id", F.size("left").alias("half"), F.posexplode(F.concat("left", "right"))
+    ).toDF("doc_id", "half", "place", "band")
+    common = bands.groupBy("place", "band").agg(F.count("*").alias("n")).filter("n > 1").drop("n")
+    entry = F.struct("place", "band")
+    is_left = F.col("place") < F.col("half")
+    return (
+        bands.join(common, ["place", "band"])
+        .groupBy("doc_id")
+        .agg(
+            F.collect_list(F.when(is_left, entry)).alias("left"),
+            F.collect_list(F.when(~is_left, entry)).alias("right"),
+        )
+    )
+
+
 def hub_pairs(sets: DataFrame) -> DataFrame:
     """``(doc_id, hub)`` for each document and each hub of a bucket that it is in.
 
@@ -97,9 +119,10 @@ def hub_pairs(sets: DataFrame) -> DataFrame:
     paired with the hub of that key's bucket (the hub itself has no pair with itself).
     """
     keys = (
-        sets.select("doc_id", "right", F.posexplode("left").alias("i", "x"))
-        .select("doc_id", "i", "x", F.posexplode("right").alias("j", "y"))
-        .select("doc_id", F.xxhash64("i", "j", "x", "y").alias("key"))
+        stored(shared_bands(sets), "near_duplicates/bands")
+        .select("doc_id", "right", F.explode("left").alias("x"))
+        .select("doc_id", "x", F.explode("right").alias("y"))
+        .select("doc_id", F.xxhash64("x.place", "y.place", "x.band", "y.band").alias("key"))
     )
     buckets = keys.groupBy("key").agg(F.count("*").alias("members")).filter("members > 1")
     members = stored(keys.join(buckets, "key"), "near_duplicates/buckets")
