@@ -19,7 +19,7 @@ from numpy.lib.stride_tricks import sliding_window_view
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quarry.llm.tables import corpus_table, same_columns, stored, unused
+from quarry.llm.tables import corpus_table, same_columns, stored, stored_ids, unused
 from quarry.llm.words import LOWER, WordHashes
 
 WINDOW_WORDS = 10
@@ -273,6 +273,7 @@ def clean_documents(documents: DataFrame, items: DataFrame) -> DataFrame:
         .select(F.col("doc_id").alias(name))
         .distinct()
     )
+    leaking = stored_ids(leaking, "leaking_documents")
     kept = documents.join(leaking, documents["doc_id"] == leaking[name], "left_anti")
     return kept.select(*same_columns(documents))
 

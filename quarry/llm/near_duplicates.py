@@ -24,7 +24,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quarry.llm.components import DisjointSets, connected
-from quarry.llm.tables import corpus_table, same_columns, stored, unused
+from quarry.llm.tables import corpus_table, same_columns, stored, stored_ids, unused
 from quarry.llm.words import LOWER, WordHashes, shingles
 
 SHINGLE_WORDS = 3
@@ -298,6 +298,7 @@ def near_duplicate_components(
     )
     pairs = stored(hub_pairs(sets), "near_duplicates/pairs")
     wanted = pairs.select("doc_id").union(pairs.select("hub")).distinct()
+    wanted = stored_ids(wanted, "near_duplicates/wanted")
     full = stored(full_sets(documents, wanted, shingle_words), "near_duplicates/sets")
     compared = stored(compared_with_hubs(pairs, full), "near_duplicates/compared")
     links = compared.filter(
@@ -327,6 +328,7 @@ def one_per_component(documents: DataFrame) -> DataFrame:
         .select(F.col("doc_id").alias(name))
         .distinct()
     )
+    copies = stored_ids(copies, "near_duplicates/copies")
     kept = documents.join(copies, documents["doc_id"] == copies[name], "left_anti")
     return kept.select(*same_columns(documents))
 

@@ -11,6 +11,9 @@ from quarry.sources.storage import output_dir, write_table
 from quarry.sources.tables import table_path
 
 
+BROADCAST_IDS = 1_000_000
+
+
 def corpus_table(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
     """Table ``name`` (``documents``, ``pages``, ``benchmark``, ``labels``) of a folder."""
     return spark.read.parquet(table_path(base_dir, name))
@@ -21,6 +24,16 @@ def stored(df: DataFrame, job: str) -> DataFrame:
     return write_table(df, output_dir(df.sparkSession, job))
 
 
+def stored_ids(ids: DataFrame, job: str) -> DataFrame:
+    """Stored single-column rows, to be broadcast in joins while there are few of them.
+
+    Up to ``BROADCAST_IDS`` rows (some 16 MB) spare the other side of a join, such as whole
+    texts, a shuffle. Beyond that Spark chooses the join as usual.
+    """
+    table = stored(ids, job)
+    return F.broadcast(table) if table.count() <= BROADCAST_IDS else table
+
+
 def unused(df: DataFrame, name: str) -> str:
     """``name``, or ``name`` with underscores added until no column of ``df`` has it."""
     taken = {column.lower() for column in df.columns}
@@ -29,12 +42,6 @@ def unused(df: DataFrame, name: str) -> str:
     return name
 
 
-def keep_where(df: DataFrame, helper: str, value: Column, keep) -> DataFrame:
-    """Rows of ``df`` for which ``keep(column holding value)`` is true, columns unchanged."""
-    name = unused(df, helper)
-    return df.withColumn(name, value).filter(keep(F.col(name))).select(*same_columns(df))
-
-
 def same_columns(df: DataFrame) -> Sequence[Column]:
     """The columns of ``df`` by name, quoted so that dots in names are taken literally."""
     return [F.col("`" + column.replace("`", "``") + "`") for column in df.columns]
