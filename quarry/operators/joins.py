@@ -1,129 +1,22 @@
-"""Joins that stay balanced when a few keys carry a large share of the fact rows.
+"""Joins of a large fact table with dimensions and grouped results.
 
-A sort-merge join sends every row of one key to one task, so a key holding a third of
-the fact table makes one task do a third of the work. ``skew_left_join`` finds such
-keys with one aggregation, then spreads their fact rows over ``salts`` sub-keys and
-copies only the matching dimension rows once per sub-key. Every other key joins as
-usual. When Spark decides at run time that the dimension is small enough to broadcast
-(its own size check, ``spark.sql.autoBroadcastJoinThreshold``), the salt is harmless:
-a handful of dimension rows are repeated.
+They are plain left joins: adaptive execution broadcasts small sides by their size in bytes
+and splits the partitions of hot keys at run time.
 """
 
 from __future__ import annotations
 
-import functools
-import math
-
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from quarry.sources.storage import output_dir, write_table
 
-SALT = "__salt"
-
-
-def _keys(key: str | list[str]) -> list[str]:
-    return [key] if isinstance(key, str) else list(key)
-
-
-def hot_keys(df: DataFrame, key: str | list[str], min_share: float = 0.01) -> list[tuple]:
-    """Values of ``key`` that hold at least ``min_share`` of the rows of ``df``.
-
-    At most ``1 / min_share`` values can qualify, so the list brought to the driver is
-    bounded whatever the size of ``df``. NULL keys never match in an equi-join and are
-    left out.
-    """
-    keys = _keys(key)
-    not_null = functools.reduce(lambda a, b: a & b, [F.col(k).isNotNull() for k in keys])
-    least = _least_count(df, min_share)
-    counts = df.where(not_null).groupBy(*keys).count()
-    return sorted(tuple(r[k] for k in keys) for r in counts.where(F.col("count") >= least).collect())
-
-
-def hot_keys_of(df: DataFrame, columns: list[str], min_share: float = 0.01) -> dict[str, list[tuple]]:
-    """``hot_keys`` of several single-column keys with one aggregation.
-
-    The counts per value of every column come from one scan, as grouping sets with
-    partial aggregation per task; only values above the threshold reach the driver,
-    at most ``len(columns) / min_share`` of them.
-    """
-    least = _least_count(df, min_share)
-    ids = [F.grouping(c) for c in columns]
-    counts = df.groupingSets([[c] for c in columns], *columns).agg(
-        F.count(F.lit(1)).alias("count"), *[g.alias(f"__g{i}") for i, g in enumerate(ids)]
-    )
-    found: dict[str, list[tuple]] = {c: [] for c in columns}
-    for r in counts.where(F.col("count") >= least).collect():
-        for i, c in enumerate(columns):
-            # grouping() is 0 for the column the row is grouped by.
-            if r[f"__g{i}"] == 0 and r[c] is not None:
-                found[c].append((r[c],))
-    return {c: sorted(v) for c, v in found.items()}
-
-
-def _least_count(df: DataFrame, min_share: float) -> int:
-    """Smallest row count that makes a key hot: ``min_share`` of all rows, at least 1."""
-    return max(1, math.ceil(min_share * df.count()))
-
-
-def _is_one_of(keys: list[str], values: list[tuple]) -> Column:
-    if len(keys) == 1:
-        return F.col(keys[0]).isin([v[0] for v in values])
-    matches = [
-        functools.reduce(lambda a, b: a & b, [F.col(k) == F.lit(x) for k, x in zip(keys, v)])
-        for v in values
-    ]
-    return functools.reduce(lambda a, b: a | b, matches)
-
-
-def salt_of(columns: list[str], salts: int) -> Column:
-    """A salt in ``[0, salts)`` for each row: a hash of the row and its input partition.
-
-    The hash of the row alone would give every copy of a repeated row the same salt, so
-    a row copied a billion times would still land on one task; adding the partition the
-    row is read in spreads copies from different input splits over the salts. Both parts
-    are the same when a task is recomputed, so a retried task routes its rows as before.
-    """
-    return F.pmod(F.xxhash64(F.spark_partition_id(), *[F.col(c) for c in columns]), F.lit(salts))
-
-
-def skew_left_join(
-    fact: DataFrame,
-    dim: DataFrame,
-    key: str | list[str],
-    salts: int = 32,
-    hot: list[tuple] | None = None,
-) -> DataFrame:
-    """``fact LEFT JOIN dim USING (key)``, with the hot keys of ``fact`` salted.
-
-    The result has the same rows as the plain join: each fact row of a hot key gets one
-    salt (``salt_of``) and each dimension row of a hot key is repeated once per salt.
-    """
-    keys = _keys(key)
-    if hot is None:
-        hot = hot_keys(fact, keys)
-    if not hot:
-        return fact.join(dim, keys, "left")
-    is_hot = _is_one_of(keys, hot)
-    salted_fact = fact.withColumn(
-        SALT, F.when(is_hot, salt_of(fact.columns, salts)).otherwise(F.lit(0)).cast("int")
-    )
-    salted_dim = dim.withColumn(
-        SALT,
-        F.explode(
-            F.when(is_hot, F.sequence(F.lit(0), F.lit(salts - 1))).otherwise(F.array(F.lit(0)))
-        ),
-    )
-    return salted_fact.join(salted_dim, [*keys, SALT], "left").drop(SALT)
-
 
 def join_bounded(
     fact: DataFrame,
     small: DataFrame,
     key: str | list[str],
     max_rows: int = 100_000,
-    salts: int = 32,
-    hot: list[tuple] | None = None,
 ) -> DataFrame:
     """``fact LEFT JOIN small USING (key)``, broadcasting ``small`` only when it is small.
 
@@ -131,13 +24,11 @@ def join_bounded(
     per key, narrow, and usually a handful of rows however large ``fact`` grows. Its
     row count is checked first with a bounded action (it stops after ``max_rows + 1``
     rows); within the bound it is broadcast, so the fact is never shuffled on a key
-    with few values. Beyond the bound it is joined like a dimension by
-    ``skew_left_join``, which salts the fact's hot keys (``hot``, found when not given).
+    with few values. Beyond the bound it is joined like any dimension.
     """
-    keys = _keys(key)
     if small.limit(max_rows + 1).count() <= max_rows:
-        return fact.join(F.broadcast(small), keys, "left")
-    return skew_left_join(fact, small, keys, salts=salts, hot=hot)
+        small = F.broadcast(small)
+    return fact.join(small, key, "left")
 
 
 def keyed_left_join(
@@ -146,7 +37,6 @@ def keyed_left_join(
     fact_key: str,
     dim_key: str,
     renamed_key: str,
-    salts: int = 32,
 ) -> DataFrame:
     """Left join on ``fact[fact_key] == dim[dim_key]`` keeping both keys.
 
@@ -154,14 +44,13 @@ def keyed_left_join(
     column and can be written out; it is NULL where the fact row has no match.
     """
     right = dim.withColumnRenamed(dim_key, renamed_key).withColumn(fact_key, F.col(renamed_key))
-    return skew_left_join(fact, right, fact_key, salts=salts)
+    return fact.join(right, fact_key, "left")
 
 
 def reference_flags(
     fact: DataFrame,
     checks: dict[str, tuple[DataFrame, str]],
     work_dir: str | None = None,
-    max_broadcast_rows: int = 1_000_000,
 ) -> DataFrame:
     """Add one boolean per check telling whether the fact's key is missing from a table.
 
@@ -171,10 +60,9 @@ def reference_flags(
     1. one grouping-sets aggregation gives the distinct fact values of every checked
        key in a single scan; they are stored under ``work_dir``;
     2. per check, the stored values are anti-joined to the dimension's keys, and the
-       missing ones are stored too, so their number is known exactly;
-    3. each set of missing keys is joined back to the fact: broadcast when it has at
-       most ``max_broadcast_rows`` rows, so the fact is scanned but never shuffled,
-       otherwise with the salted join.
+       missing ones are stored too, so Spark knows their size in bytes;
+    3. each set of missing keys is joined back to the fact, which Spark need not shuffle
+       while the set is small enough to broadcast.
 
     A key listed twice in a dimension cannot duplicate fact rows, since only missing
     keys, each once, are joined back. ``work_dir`` defaults to a new folder under the
@@ -194,7 +82,7 @@ def reference_flags(
         missing = values.join(dim.select(key).where(F.col(key).isNotNull()), key, "left_anti")
         stored = write_table(missing.withColumn(marker, F.lit(True)), f"{work}/missing_{flag}")
         out = (
-            join_bounded(out, stored, key, max_rows=max_broadcast_rows)
+            out.join(stored, key, "left")
             .withColumn(flag, F.coalesce(F.col(marker), F.col(key).isNull()))
             .drop(marker)
         )

@@ -13,10 +13,9 @@ two aggregations shared by every target still open:
 Either the rank falls on a cut point (done), or the slice shrinks to the part between,
 below or above them, excluding the cut points themselves, so it always shrinks. With a
 relative rank error of ``1 / accuracy`` a round cuts the slice to about
-``4 / accuracy`` of its size. Once a slice holds at most ``max_collect`` rows its
-distinct values with their counts are brought to the driver, a bounded amount, and
-the rank is read off directly. The number of passes over the data is therefore a few
-per round for all columns together, not per column and probability.
+``4 / accuracy`` of its size, until the rank falls on a cut point. The number of passes
+over the data is therefore a few per round for all columns together, not per column and
+probability.
 
 The result is the smallest value ``v`` with at least ``q * n`` of the ``n`` non-NULL
 values at or below it, which is the SQL ``percentile_disc`` definition.
@@ -30,8 +29,6 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-V = "__v"
-
 
 @dataclass
 class _Target:
@@ -57,20 +54,6 @@ def _rank(q: float, n: int) -> int:
     return max(1, math.ceil(q * n))
 
 
-def _pick(counts: list[tuple], rank: int):
-    seen = 0
-    for value, c in counts:
-        seen += c
-        if seen >= rank:
-            return value
-    raise ValueError("rank beyond the values")
-
-
-def _distinct_counts(df: DataFrame, t: _Target) -> list[tuple]:
-    rows = df.where(t.inside()).groupBy(F.col(t.column).alias(V)).agg(F.count(F.lit(1)).alias("c")).collect()
-    return sorted((r[V], r["c"]) for r in rows)
-
-
 def _round(df: DataFrame, open_targets: list[_Target], accuracy: int) -> None:
     """Narrow every open target once: shared sketch pass, then shared count pass."""
     sketches = []
@@ -114,7 +97,6 @@ def _round(df: DataFrame, open_targets: list[_Target], accuracy: int) -> None:
 def exact_quantiles_of(
     df: DataFrame,
     probs_by_column: dict[str, list[float]],
-    max_collect: int = 200_000,
     accuracy: int = 20_000,
 ) -> dict[str, list]:
     """Exact discrete quantiles of several columns at once (NULLs ignored).
@@ -133,17 +115,10 @@ def exact_quantiles_of(
         if totals[f"n{i}"] > 0
     }
     while True:
-        open_targets = [t for t in targets.values() if not t.done and t.size > max_collect]
+        open_targets = [t for t in targets.values() if not t.done]
         if not open_targets:
             break
         _round(scan, open_targets, accuracy)
-    slices: dict[tuple, list[tuple]] = {}
-    for t in targets.values():
-        if not t.done:
-            key = (t.column, t.low, t.high)
-            if key not in slices:
-                slices[key] = _distinct_counts(scan, t)
-            t.value, t.done = _pick(slices[key], t.rank), True
     return {
         c: [targets[(c, j)].value if (c, j) in targets else None for j in range(len(probs_by_column[c]))]
         for c in columns
@@ -151,7 +126,7 @@ def exact_quantiles_of(
 
 
 def exact_quantiles(
-    df: DataFrame, column: str, probs: list[float], max_collect: int = 200_000, accuracy: int = 20_000
+    df: DataFrame, column: str, probs: list[float], accuracy: int = 20_000
 ) -> list:
     """Exact discrete quantiles of one column; None when it has no value."""
-    return exact_quantiles_of(df, {column: probs}, max_collect, accuracy)[column]
+    return exact_quantiles_of(df, {column: probs}, accuracy)[column]

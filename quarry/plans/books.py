@@ -3,7 +3,7 @@
 The fact table is large and skewed (one best-selling book can hold a large share of
 all ratings); the dimensions grow with the number of books and readers. Aggregations
 over the fact therefore pre-aggregate by the join key before touching a dimension, and
-joins that must keep every fact row go through ``skew_left_join``.
+joins that must keep every fact row leave hot keys to adaptive execution, which splits them.
 """
 
 from __future__ import annotations
@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quarry.functions.columns import floor_bin, in_range, location_country, year_number
-from quarry.operators.joins import hot_keys_of, keyed_left_join, reference_flags, skew_left_join
+from quarry.operators.joins import keyed_left_join, reference_flags
 from quarry.operators.quality import drop_exact_repeats, split_valid
 from quarry.operators.stats import histogram, summary
 from quarry.operators.ranking import rank_by_mean, rating_stats_by_title, top_k
@@ -27,14 +27,8 @@ def _ratings(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def enrich_ratings(ratings: DataFrame, books: DataFrame, users: DataFrame) -> DataFrame:
     """Every rating with its book title and its reader's location and age."""
-    # Hot keys are a property of the fact table: find them on the scan itself, not on
-    # the output of the first join, which would run that join an extra time.
-    # One aggregation finds the hot values of both keys.
-    hot = hot_keys_of(ratings, ["isbn", "user_id"])
-    with_books = skew_left_join(ratings, books.select("isbn", "book_title"), "isbn", hot=hot["isbn"])
-    with_users = skew_left_join(
-        with_books, users.select("user_id", "location", "age"), "user_id", hot=hot["user_id"]
-    )
+    with_books = ratings.join(books.select("isbn", "book_title"), "isbn", "left")
+    with_users = with_books.join(users.select("user_id", "location", "age"), "user_id", "left")
     return with_users.select(*ratings.columns, "book_title", "location", "age")
 
 
@@ -57,6 +51,37 @@ def rating_enrichment(spark: SparkSession, base_dir: str, out_dir: str | None =
     return write_table(enriched, out_dir or output_dir(spark, "rating_enrichment"))
 
 
+CHANGED_RATINGS_SQL = """
+WITH ends AS (
+  SELECT user_id, isbn,
+         min({t: rating_time, i: ingest_time, k: coalesce(book_rating, -2147483648), r: book_rating}) AS f,
+         max({t: rating_time, i: ingest_time, k: coalesce(book_rating, -2147483648), r: book_rating}) AS l
+  FROM book_ratings GROUP BY user_id, isbn)
+SELECT user_id, isbn, f.r AS first_rating, l.r AS last_rating, f.t AS first_time, l.t AS last_time
+FROM ends WHERE f.r <> l.r
+"""
+
+
+def changed_ratings(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Readers who changed their mind: first and latest rating of a book are known and differ.
+
+    Both ends come from one aggregation per reader and book, so repeats cost nothing after the
+    partial step. Structs compare field by field, with NULL ratings lowest.
+    """
+    row = F.struct("rating_time", "ingest_time", "book_rating")
+    ends = _ratings(spark, base_dir).groupBy("user_id", "isbn").agg(
+        F.min(row).alias("first"), F.max(row).alias("last")
+    )
+    return ends.where(F.col("first.book_rating") != F.col("last.book_rating")).select(
+        "user_id",
+        "isbn",
+        F.col("first.book_rating").alias("first_rating"),
+        F.col("last.book_rating").alias("last_rating"),
+        F.col("first.rating_time").alias("first_time"),
+        F.col("last.rating_time").alias("last_time"),
+    )
+
+
 RATINGS_USERS_KEYED_JOIN_SQL = """
 SELECT r.user_id, r.isbn, r.book_rating, u.user_id AS user_key, u.location, u.age
 FROM book_ratings r LEFT JOIN book_users u ON r.user_id = u.user_id

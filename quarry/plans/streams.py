@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from quarry.sources import output_dir, read_table, table_path
 from quarry.streaming import ratings as streams
+from quarry.streaming.ledger import publish
 
 
 def _folders(spark: SparkSession, job: str, out_dir: str | None) -> tuple[str, str]:
@@ -19,11 +20,15 @@ def _folders(spark: SparkSession, job: str, out_dir: str | None) -> tuple[str, s
     return f"{out}/table", f"{out}/checkpoint"
 
 
+# Files that one micro-batch takes at most, so a long backlog is worked off in steps.
+FILES_PER_BATCH = 1000
+
+
 def _source(base_dir: str) -> dict:
-    # The rating table is one file in the folder of all tables: stream the folder,
-    # restricted to that file's name.
-    name = table_path(base_dir, "book_ratings").rsplit("/", 1)[1]
-    return {"source": base_dir, "file_glob": name}
+    # A stream reads folders. Written as a pattern, the table's own path names the table
+    # whether it is a single file or a folder of part files.
+    pattern = f"{table_path(base_dir, 'book_ratings')[:-1]}[t]"
+    return {"source": pattern, "max_files_per_trigger": FILES_PER_BATCH}
 
 
 RATING_HISTOGRAM_STREAM_SQL = """
@@ -91,11 +96,15 @@ ORDER BY Average_book_rating DESC, isbn ASC NULLS FIRST, book_title ASC NULLS FI
 
 
 def highest_rated_books_stream(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
-    """The ranking of books with more than 20 ratings, kept current while ratings arrive."""
+    """The ranking of books with more than 20 ratings, kept current while ratings arrive.
+
+    Each run stores the ranking as a new version under ``table_ranking``.
+    """
     table, checkpoint = _folders(spark, "highest_rated_books_stream", out_dir)
     books = read_table(spark, base_dir, "books")
     streams.run_highest_rated_books(spark, sink=table, checkpoint=checkpoint, **_source(base_dir))
-    return streams.read_highest_rated_books(spark, table, books)
+    ranking = streams.read_highest_rated_books(spark, table, books)
+    return streams.by_mean(publish(ranking, f"{table}_ranking"))
 
 
 CURRENT_BOOK_RATINGS_SQL = """
@@ -109,10 +118,14 @@ WHERE rn = 1
 
 
 def current_book_ratings(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
-    """The latest rating of each reader for each book, merged in as ratings arrive."""
+    """The latest rating of each reader for each book, merged in as ratings arrive.
+
+    Each run stores the merged table, one row per reader and book, as a new version under
+    ``table_merged``.
+    """
     table, checkpoint = _folders(spark, "current_book_ratings", out_dir)
     streams.run_current_book_ratings(spark, sink=table, checkpoint=checkpoint, **_source(base_dir))
-    return streams.read_current_book_ratings(spark, table)
+    return publish(streams.read_current_book_ratings(spark, table), f"{table}_merged")
 
 
 RATINGS_STREAM_INGEST_SQL = "SELECT DISTINCT * FROM book_ratings"

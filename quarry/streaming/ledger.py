@@ -9,6 +9,8 @@ partition pruning on ``batch_id`` keeps to the recent folders.
 
 from __future__ import annotations
 
+import time
+
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -26,10 +28,26 @@ def read_or_empty(spark: SparkSession, path: str, schema: StructType) -> DataFra
     """The Parquet table at ``path``, or an empty one with ``schema`` before any write."""
     try:
         return spark.read.schema(schema).parquet(path)
-    except AnalysisException:
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
         return spark.createDataFrame([], schema)
 
 
+def publish(df: DataFrame, folder: str) -> DataFrame:
+    """Store ``df`` as the newest version of the table in ``folder`` and return it as stored."""
+    path = f"{folder}/version={time.time_ns()}"
+    df.write.mode("errorifexists").parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
+def newest_version(spark: SparkSession, folder: str) -> DataFrame:
+    """The rows that were published last in ``folder``; fails if there is no such folder."""
+    versions = spark.read.parquet(folder)
+    newest = versions.agg(F.max("version")).first()[0]
+    return versions.where(F.col("version") == F.lit(newest)).drop("version")
+
+
 def with_batch(schema: StructType) -> StructType:
     """``schema`` plus the batch id column of a ledger."""
     return StructType([*schema.fields, StructField(BATCH, LongType())])

@@ -39,18 +39,11 @@ def rating_stream(
     spark: SparkSession,
     source: str,
     max_files_per_trigger: int | None = None,
-    file_glob: str | None = None,
 ) -> DataFrame:
-    """The rating files in folder ``source`` as a stream with the declared schema.
-
-    ``file_glob`` restricts the stream to matching file names, for a folder that holds
-    other tables' files too.
-    """
+    """The rating files in ``source``, a folder or a pattern, as a stream with the declared schema."""
     reader = spark.readStream.schema(BOOK_RATINGS)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    if file_glob:
-        reader = reader.option("pathGlobFilter", file_glob)
     return reader.parquet(source)
 
 
@@ -79,10 +72,9 @@ HISTOGRAM_SCHEMA = StructType([StructField("book_rating", IntegerType()), Struct
 
 def run_rating_histogram(
     spark: SparkSession, source: str, sink: str, checkpoint: str, max_files_per_trigger: int | None = None,
-    file_glob: str | None = None,
 ) -> None:
     """Maintain the number of ratings per rating value (NULL a value of its own)."""
-    counts = rating_stream(spark, source, max_files_per_trigger, file_glob).groupBy("book_rating").agg(
+    counts = rating_stream(spark, source, max_files_per_trigger).groupBy("book_rating").agg(
         F.count(F.lit(1)).alias("count")
     )
     _run(counts, "update", lambda df, b: append_batch(df, sink, b), checkpoint, "rating_histogram")
@@ -114,10 +106,9 @@ def _per_book(stream: DataFrame) -> DataFrame:
 
 def run_book_rating_stats(
     spark: SparkSession, source: str, sink: str, checkpoint: str, max_files_per_trigger: int | None = None,
-    file_glob: str | None = None,
 ) -> None:
     """Maintain rows, known ratings and their sum per book."""
-    per_book = _per_book(rating_stream(spark, source, max_files_per_trigger, file_glob))
+    per_book = _per_book(rating_stream(spark, source, max_files_per_trigger))
     _run(per_book, "update", lambda df, b: append_batch(df, sink, b), checkpoint, "book_rating_stats")
 
 
@@ -142,7 +133,6 @@ DAILY_COLUMNS = ["day", "n_rows", "n_explicit"]
 
 def run_daily_rating_counts(
     spark: SparkSession, source: str, sink: str, checkpoint: str, max_files_per_trigger: int | None = None,
-    file_glob: str | None = None,
 ) -> None:
     """Maintain rows and explicit (1 to 10) ratings per UTC day of rating time.
 
@@ -152,7 +142,7 @@ def run_daily_rating_counts(
     progressed.
     """
     daily = (
-        rating_stream(spark, source, max_files_per_trigger, file_glob)
+        rating_stream(spark, source, max_files_per_trigger)
         .groupBy(utc_day("rating_time").alias("day"))
         .agg(
             F.count(F.lit(1)).alias("n_rows"),
@@ -210,7 +200,6 @@ def run_highest_rated_books(
     sink: str,
     checkpoint: str,
     max_files_per_trigger: int | None = None,
-    file_glob: str | None = None,
 ) -> None:
     """Keep the per-book counts behind the ranking of books up to date.
 
@@ -218,7 +207,7 @@ def run_highest_rated_books(
     books a micro-batch changed, so a batch writes in proportion to its own size, not to
     the number of books seen so far. The ranking itself is built when it is read.
     """
-    per_book = _per_book(rating_stream(spark, source, max_files_per_trigger, file_glob))
+    per_book = _per_book(rating_stream(spark, source, max_files_per_trigger))
     _run(per_book, "update", lambda df, b: append_batch(df, sink, b), checkpoint, "highest_rated_books")
 
 
@@ -227,7 +216,11 @@ def read_highest_rated_books(
 ) -> DataFrame:
     """The current ranking: newest counts per book, joined to titles, more than 20 ratings."""
     state = latest_per_key(spark, sink, BOOK_STATS_STATE, ["isbn"], snapshot)
-    ranked = ranking_from_state(state, books)
+    return by_mean(ranking_from_state(state, books))
+
+
+def by_mean(ranked: DataFrame) -> DataFrame:
+    """Ranking rows in order, best mean first."""
     return rank_by_mean(ranked, "Num_ratings", "Average_book_rating", ["isbn", "book_title"], 20)
 
 
@@ -269,10 +262,9 @@ def merge_latest_ratings(batch: DataFrame, sink: str, batch_id: int) -> None:
 
 def run_current_book_ratings(
     spark: SparkSession, source: str, sink: str, checkpoint: str, max_files_per_trigger: int | None = None,
-    file_glob: str | None = None,
 ) -> None:
     """Keep the latest rating of each reader for each book as ratings arrive."""
-    stream = rating_stream(spark, source, max_files_per_trigger, file_glob)
+    stream = rating_stream(spark, source, max_files_per_trigger)
     _run(stream, "append", lambda df, b: merge_latest_ratings(df, sink, b), checkpoint, "current_book_ratings")
 
 
@@ -307,7 +299,7 @@ def insert_new_ratings(batch: DataFrame, sink: str) -> None:
 
     The sink is partitioned by blocks of ``BLOCK_DAYS`` UTC days of rating time. Exact
     repeats share their block, so only the stored blocks present in the batch are read
-    and compared, via a null-safe anti-join. A replayed batch finds its rows already stored and appends nothing.
+    and compared, via a null-safe anti-join. Large blocks are written by several tasks. A replayed batch finds its rows already stored and appends nothing.
     """
     spark = batch.sparkSession
     block = F.floor(epoch_day("rating_time") / F.lit(BLOCK_DAYS)).cast("bigint")
@@ -324,15 +316,14 @@ def insert_new_ratings(batch: DataFrame, sink: str) -> None:
         in_blocks = in_blocks | F.col(DAY_PARTITION).isNull()
     candidates = stored.where(in_blocks)
     new_rows = fresh.join(candidates, _same_row(fresh, candidates), "left_anti")
-    new_rows.repartition(DAY_PARTITION).write.mode("append").partitionBy(DAY_PARTITION).parquet(sink)
+    new_rows.hint("rebalance", DAY_PARTITION).write.mode("append").partitionBy(DAY_PARTITION).parquet(sink)
 
 
 def run_ratings_ingest(
     spark: SparkSession, source: str, sink: str, checkpoint: str, max_files_per_trigger: int | None = None,
-    file_glob: str | None = None,
 ) -> None:
     """Continuously append arriving ratings to ``sink``, dropping exact repeats."""
-    stream = rating_stream(spark, source, max_files_per_trigger, file_glob)
+    stream = rating_stream(spark, source, max_files_per_trigger)
     _run(stream, "append", lambda df, b: insert_new_ratings(df, sink), checkpoint, "ratings_ingest")
 
 

@@ -3,7 +3,7 @@
 from pyspark.sql import functions as F
 
 from quarry.operators import nested, panel, quality, ranking, stats
-from quarry.operators.joins import hot_keys, hot_keys_of, join_bounded, reference_flags, skew_left_join
+from quarry.operators.joins import join_bounded, reference_flags
 from quarry.operators.quantiles import exact_quantiles_of
 
 PANEL = "entity string, year int, value int"
@@ -58,11 +58,8 @@ def test_joins_on_empty(spark):
     fact = spark.createDataFrame([], FACT)
     dim = spark.createDataFrame([("x", 1)], "b string, w int")
     users = spark.createDataFrame([(1,)], "u bigint")
-    assert hot_keys(fact, "b") == []
-    assert hot_keys_of(fact, ["b", "u"]) == {"b": [], "u": []}
-    assert skew_left_join(fact, dim, "b").count() == 0
     assert join_bounded(fact, dim, "b").count() == 0
     assert reference_flags(fact, {"mb": (dim, "b"), "mu": (users, "u")}).count() == 0
     # An empty dimension leaves every fact row unmatched but present.
     some = spark.createDataFrame([(1, "x", 3)], FACT)
-    assert skew_left_join(some, dim.limit(0), "b").collect()[0]["w"] is None
+    assert join_bounded(some, dim.limit(0), "b").collect()[0]["w"] is None

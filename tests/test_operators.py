@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from quarry.functions import columns as C
 from quarry.functions.udfs import keep_struct_fields_udf, replace_literal_udf
 from quarry.operators import nested, panel, quality, ranking, stats
-from quarry.operators.joins import hot_keys, hot_keys_of, join_bounded, reference_flags, salt_of, skew_left_join
+from quarry.operators.joins import join_bounded, keyed_left_join, reference_flags
 from quarry.operators.quantiles import exact_quantiles, exact_quantiles_of
 
 SERIES = [
@@ -229,7 +229,7 @@ def test_exact_quantiles_match_brute_force_with_ties(spark):
     values = [float(v % 37) for v in range(2000)] + [5.0] * 900
     df = spark.createDataFrame([(v,) for v in values] + [(None,)], "x double")
     probs = [0.01, 0.25, 0.5, 0.75, 1.0]
-    got = exact_quantiles(df, "x", probs, max_collect=20, accuracy=10)
+    got = exact_quantiles(df, "x", probs, accuracy=10)
     s = sorted(values)
     assert got == [s[max(1, math.ceil(q * len(s))) - 1] for q in probs]
 
@@ -238,7 +238,7 @@ def test_exact_quantiles_of_several_columns_share_rounds(spark):
     rows = [(i * 7919 % 1009, float(i % 5) if i % 3 else None, None) for i in range(3000)]
     df = spark.createDataFrame(rows, "a bigint, b double, c int")
     probs = {"a": [0.0001, 0.25, 0.5, 0.75, 0.999, 1.0], "b": [0.25, 0.5, 0.75], "c": [0.5]}
-    got = exact_quantiles_of(df, probs, max_collect=50, accuracy=40)
+    got = exact_quantiles_of(df, probs, accuracy=40)
 
     def brute(i, q):
         s = sorted(r[i] for r in rows if r[i] is not None)
@@ -336,7 +336,7 @@ def test_histograms_and_enrichment(star):
     assert hist == {2: 21, 8: 42, 10: 20, None: 1}
     per_user = {r["bin"]: r["count"] for r in stats.histogram(users, C.floor_bin("Age", 10), "bin").collect()}
     assert per_user == {30: 2, None: 1}
-    enriched = skew_left_join(skew_left_join(fact, books, "ISBN"), users, "User-ID")
+    enriched = fact.join(books, "ISBN", "left").join(users, "User-ID", "left")
     assert enriched.count() == 84
     unknown = enriched.where(F.col("ISBN") == "b4").collect()
     assert len(unknown) == 21 and all(r["Book-Title"] is None and r["Age"] is None for r in unknown)
@@ -344,20 +344,35 @@ def test_histograms_and_enrichment(star):
     assert weighted == {30: 42, None: 42}
 
 
-def test_skew_join_equals_plain_join_and_keeps_duplicate_dimension_rows(spark):
-    fact = spark.createDataFrame([(i, "hot" if i % 3 else f"k{i % 7}") for i in range(300)] + [(999, None)], "id int, key string")
-    dim = spark.createDataFrame([("hot", 1), ("hot", 2), ("k1", 3), (None, 4)], "key string, v int")
-    assert hot_keys(fact, "key", min_share=0.2) == [("hot",)]
-    assert len(hot_keys(fact, "key")) == 8
-    both = fact.withColumn("other", F.when(F.col("id") < 100, F.lit(7)))
-    assert hot_keys_of(both, ["key", "other"], min_share=0.2) == {"key": [("hot",)], "other": [(7,)]}
-    assert hot_keys_of(both, ["key", "other"], min_share=0.5) == {"key": [("hot",)], "other": []}
-    salted = skew_left_join(fact, dim, "key", salts=4)
-    plain = fact.join(dim, "key", "left")
-    assert sorted(map(repr, salted.collect())) == sorted(map(repr, plain.collect()))
+def test_partition_of_a_hot_key_is_split_at_run_time(spark):
+    changed = {
+        "spark.sql.autoBroadcastJoinThreshold": "-1",
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "16k",
+        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "16k",
+        "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "1.5",
+    }
+    old = {name: spark.conf.get(name) for name in changed}
+    fact = spark.range(200_000, numPartitions=8).selectExpr("if(id % 3 = 0, id, 7) AS user_id", "id AS v")
+    users = spark.range(1000).selectExpr("id AS reader", "id AS age")
+    for name, value in changed.items():
+        spark.conf.set(name, value)
+    try:
+        joined = keyed_left_join(fact, users, "user_id", "reader", "user_key")
+        assert len(joined.collect()) == 200_000
+        assert "skew=true" in joined._jdf.queryExecution().executedPlan().toString()
+    finally:
+        for name, value in old.items():
+            spark.conf.set(name, value)
+
 
+def test_quartiles_order_nan_last(spark):
+    df = spark.createDataFrame([(3.0,), (float("nan"),), (1.0,), (2.0,), (None,)], "x double")
+    assert exact_quantiles(df, "x", [0.25, 0.5, 0.75]) == [1.0, 2.0, 3.0]
+    same = spark.createDataFrame([(5,)] * 9, "x int")
+    assert exact_quantiles(same, "x", [0.25, 0.75]) == [5, 5]
 
-def test_bounded_join_broadcasts_or_salts_with_the_same_rows(spark):
+
+def test_bounded_join_broadcasts_or_not_with_the_same_rows(spark):
     fact = spark.createDataFrame(
         [("a", 1)] * 300 + [("b", 2), (None, 3), ("c", 4)], "k string, v int"
     )
@@ -379,15 +394,6 @@ def test_weighted_mean_skips_unknowns_and_zero_weights(spark):
     assert got == {"x": 17.5, "y": None, "z": None}
 
 
-def test_copies_of_one_row_spread_over_salts(spark):
-    copies = spark.createDataFrame([(7, "hot")] * 4000, "id int, key string").repartition(16)
-    salts = {r[0] for r in copies.select(salt_of(copies.columns, 32)).distinct().collect()}
-    assert len(salts) > 8
-    dim = spark.createDataFrame([("hot", 1)], "key string, v int")
-    joined = skew_left_join(copies, dim, "key", salts=32)
-    assert joined.count() == 4000 and joined.where("v = 1").count() == 4000
-
-
 def test_reference_flags(spark):
     fact = spark.createDataFrame([(1, "a"), (2, "z"), (9, "a"), (9, "z")], "u bigint, b string")
     books = spark.createDataFrame([("a",), ("a",)], "b string")
@@ -395,9 +401,6 @@ def test_reference_flags(spark):
     out = reference_flags(fact, {"mb": (books, "b"), "mu": (users, "u")}).collect()
     want = [(1, "a", False, False), (2, "z", True, False), (9, "a", False, True), (9, "z", True, True)]
     assert sorted((r["u"], r["b"], r["mb"], r["mu"]) for r in out) == want
-    # Beyond the broadcast bound the missing keys are joined with the salted join.
-    salted = reference_flags(fact, {"mb": (books, "b"), "mu": (users, "u")}, max_broadcast_rows=0).collect()
-    assert sorted((r["u"], r["b"], r["mb"], r["mu"]) for r in salted) == want
     with_null = fact.union(spark.createDataFrame([(1, None)], "u bigint, b string"))
     flags = reference_flags(with_null, {"mb": (books, "b")}).where(F.col("b").isNull()).collect()
     assert [(r["u"], r["mb"]) for r in flags] == [(1, True)]

@@ -19,11 +19,11 @@ def _brute(values, q):
 
 
 @settings(max_examples=15, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
-@given(a=VALUES, b=VALUES, probs=PROBS, max_collect=st.sampled_from([1, 7, 50]), accuracy=st.sampled_from([4, 10, 100]))
-def test_narrowing_matches_sorting(spark, a, b, probs, max_collect, accuracy):
+@given(a=VALUES, b=VALUES, probs=PROBS, accuracy=st.sampled_from([4, 10, 100]))
+def test_narrowing_matches_sorting(spark, a, b, probs, accuracy):
     n = max(len(a), len(b))
     rows = [(a[i] if i < len(a) else None, float(b[i]) if i < len(b) and b[i] is not None else None) for i in range(n)]
     df = spark.createDataFrame(rows, "a int, b double")
-    got = exact_quantiles_of(df, {"a": probs, "b": probs}, max_collect=max_collect, accuracy=accuracy)
+    got = exact_quantiles_of(df, {"a": probs, "b": probs}, accuracy=accuracy)
     assert got["a"] == [_brute(a, q) for q in probs]
     assert got["b"] == [_brute([None if v is None else float(v) for v in b], q) for q in probs]

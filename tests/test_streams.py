@@ -1,11 +1,12 @@
 import pytest
+from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType, StringType, StructField, StructType
 
 from quarry.plans import streams as jobs
-from quarry.sources import read_table
+from quarry.sources import read_table, table_path
 from quarry.streaming import ratings as streams
-from quarry.streaming.ledger import BATCH, append_batch, compact_latest, settled_rows
+from quarry.streaming.ledger import BATCH, append_batch, compact_latest, newest_version, settled_rows
 from tests.oracle import assert_matches
 
 JOBS = [
@@ -24,6 +25,45 @@ def test_whole_table_as_one_stream(spark, sf_dir, job, sql, ordered, tmp_path):
     assert_matches(job(spark, sf_dir, str(tmp_path / "out")), sql, sf_dir, ordered=ordered)
 
 
+@pytest.fixture(scope="module")
+def tables_of_several_files(spark, data_root, tmp_path_factory):
+    """The small tables that streams need, each as a folder of several files."""
+    base = str(tmp_path_factory.mktemp("tables"))
+    for name in ("book_ratings", "books"):
+        table = read_table(spark, f"{data_root}/sf0.001", name)
+        table.repartition(3).write.parquet(table_path(base, name))
+    return base
+
+
+@pytest.mark.parametrize("job,sql,ordered", JOBS, ids=[j.__name__ for j, _, _ in JOBS])
+def test_tables_of_several_files_give_the_same(
+    spark, data_root, tables_of_several_files, job, sql, ordered, tmp_path
+):
+    result = job(spark, tables_of_several_files, str(tmp_path / "out"))
+    assert_matches(result, sql, f"{data_root}/sf0.001", ordered=ordered)
+
+
+def test_stored_results_after_two_deliveries(spark, split_source, tmp_path):
+    base, first, second = split_source
+    folder, out = str(tmp_path / "tables"), str(tmp_path / "out")
+    read_table(spark, base, "books").write.parquet(table_path(folder, "books"))
+    for delivery in (first, second, None):
+        if delivery:
+            spark.read.parquet(delivery).write.mode("append").parquet(table_path(folder, "book_ratings"))
+        jobs.current_book_ratings(spark, folder, f"{out}/current")
+        merged = newest_version(spark, f"{out}/current/table_merged")
+        assert merged.count() == merged.select("user_id", "isbn").distinct().count() > 0
+        jobs.highest_rated_books_stream(spark, folder, f"{out}/ranking")
+        ranking = newest_version(spark, f"{out}/ranking/table_ranking")
+        assert ranking.where("Num_ratings <= 20").isEmpty() and not ranking.isEmpty()
+    assert_matches(merged, jobs.CURRENT_BOOK_RATINGS_SQL, base)
+
+
+def test_wrong_path_fails(spark, tmp_path):
+    with pytest.raises(AnalysisException):
+        newest_version(spark, str(tmp_path / "mistyped"))
+
+
 RUNNERS = {
     "rating_histogram_stream": (streams.run_rating_histogram, streams.read_rating_histogram),
     "book_rating_stats_stream": (streams.run_book_rating_stats, streams.read_book_rating_stats),
