@@ -150,7 +150,7 @@ def packed(
     )
     before = Window.partitionBy("length").orderBy("task").rowsBetween(
         Window.unboundedPreceding, -1
-    )
+    )
     bases = counts.select(
         "length", "task", F.coalesce(F.sum("pieces").over(before), F.lit(0)).alias("base")
     )
