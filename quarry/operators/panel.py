@@ -132,14 +132,14 @@ def exact_step_change(
 
 
 def largest_change_per_entity(df: DataFrame, entity: str, time: str, diff: str, name: str) -> DataFrame:
-    """Per entity, its largest non-NULL ``diff`` and the time where it occurs.
+    """Per entity, its largest known ``diff`` (not NULL or NaN) and the time where it occurs.
 
     Ties go to the smallest time, NULL first. One aggregation: the minimum of the pair
     ``(-diff, time)`` picks both at once, with partial aggregation map-side.
     """
     best = F.min(F.struct((-F.col(diff)).alias("neg"), F.col(time).alias("t")))
     return (
-        df.where(F.col(diff).isNotNull())
+        df.where(F.col(diff).isNotNull() & ~F.isnan(diff))
         .groupBy(entity)
         .agg(best.alias("__best"))
         .select(entity, F.col("__best.t").alias(time), (-F.col("__best.neg")).alias(name))

@@ -16,7 +16,7 @@ from quarry.operators.joins import keyed_left_join, reference_flags
 from quarry.operators.quality import drop_exact_repeats, split_valid
 from quarry.operators.stats import histogram, summary
 from quarry.operators.ranking import rank_by_mean, rating_stats_by_title, top_k
-from quarry.sources import output_dir, read_table, write_table
+from quarry.sources import is_table_name, output_dir, read_table, write_table
 
 STATS_COLUMNS = ["isbn", "book_title", "Num_ratings", "Average_book_rating"]
 
@@ -336,16 +336,21 @@ RATING_RANGE = (0, 10)
 
 
 def clean_ratings(ratings: DataFrame, out_dir: str) -> tuple[DataFrame, DataFrame]:
-    """Split ratings into stored clean and quarantined tables under ``out_dir``.
+    """Split ratings into stored clean and quarantined tables.
 
     A rating outside 0 to 10 is impossible and goes, with all its repeats, to
-    ``quarantine``; a NULL rating is valid. The valid rows are stored once each in
-    ``clean``; re-ratings of the same reader and book are all kept.
+    the quarantine; a NULL rating is valid. The valid rows are stored once each;
+    re-ratings of the same reader and book are all kept. The two tables are the folders
+    ``clean`` and ``quarantine`` under ``out_dir`` or, if that is a ``database.table``,
+    the table itself and one whose name ends in ``_quarantine``.
     """
+    clean_to, quarantined_to = f"{out_dir}/clean", f"{out_dir}/quarantine"
+    if is_table_name(out_dir):
+        clean_to, quarantined_to = out_dir, f"{out_dir}_quarantine"
     lo, hi = RATING_RANGE
     valid, invalid = split_valid(ratings, F.col("book_rating").isNull() | in_range("book_rating", lo, hi))
-    quarantine = write_table(invalid, f"{out_dir}/quarantine")
-    clean = write_table(drop_exact_repeats(valid), f"{out_dir}/clean")
+    quarantine = write_table(invalid, quarantined_to)
+    clean = write_table(drop_exact_repeats(valid), clean_to)
     return clean, quarantine
 
 

@@ -313,14 +313,14 @@ def largest_life_exp_increase(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 LIFE_EXP_INCREASE_TOP_COUNTRY_SQL = f"""
-SELECT * FROM ({_DIFFS_SQL}) d WHERE lifeExp_diff IS NOT NULL
+SELECT * FROM ({_DIFFS_SQL}) d WHERE lifeExp_diff IS NOT NULL AND NOT isnan(lifeExp_diff)
 ORDER BY lifeExp_diff DESC, country ASC, year ASC NULLS FIRST LIMIT 1
 """
 
 
 def life_exp_increase_top_country(spark: SparkSession, base_dir: str) -> DataFrame:
     """The country and period with the largest rise from its previous row."""
-    diffs = _diffs(spark, base_dir).where(F.col("lifeExp_diff").isNotNull())
+    diffs = _diffs(spark, base_dir).where(F.col("lifeExp_diff").isNotNull() & ~F.isnan("lifeExp_diff"))
     order = [F.desc("lifeExp_diff"), F.asc("country"), F.asc_nulls_first("year")]
     return diffs.orderBy(*order).limit(1)
 
@@ -329,7 +329,7 @@ LARGEST_INCREASE_PER_COUNTRY_SQL = f"""
 SELECT country, year, lifeExp_diff AS max_diff FROM (
   SELECT *, row_number() OVER (PARTITION BY country
                                ORDER BY lifeExp_diff DESC, year ASC NULLS FIRST) AS rn
-  FROM ({_DIFFS_SQL}) d WHERE lifeExp_diff IS NOT NULL) r
+  FROM ({_DIFFS_SQL}) d WHERE lifeExp_diff IS NOT NULL AND NOT isnan(lifeExp_diff)) r
 WHERE rn = 1
 """
 

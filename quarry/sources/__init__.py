@@ -1,6 +1,6 @@
 """Table schemas, readers and writers."""
 
 from quarry.sources.tables import SCHEMAS, read_table, table_path
-from quarry.sources.storage import output_dir, write_table
+from quarry.sources.storage import is_table_name, output_dir, write_table
 
-__all__ = ["SCHEMAS", "read_table", "table_path", "output_dir", "write_table"]
+__all__ = ["SCHEMAS", "read_table", "table_path", "is_table_name", "output_dir", "write_table"]

@@ -14,6 +14,7 @@ table.
 
 from __future__ import annotations
 
+import re
 import tempfile
 import uuid
 
@@ -39,17 +40,22 @@ def output_dir(spark: SparkSession, job: str) -> str:
     return f"{shared_dir(spark)}/quarry/{job}/run-{uuid.uuid4().hex}"
 
 
-def write_table(df: DataFrame, path: str, partition_by: list[str] | None = None) -> DataFrame:
-    """Write ``df`` as Parquet to the new folder ``path`` and return the stored table.
+def is_table_name(target: str) -> bool:
+    """Whether ``target`` reads ``database.table`` rather than the path of a folder."""
+    return re.fullmatch(r"\w+\.\w+", target) is not None
 
+
+def write_table(df: DataFrame, target: str) -> DataFrame:
+    """Write ``df`` as Parquet to a new folder or a new catalog table and return it as stored.
+
+    ``target`` is a path or ``database.table``; one that exists already is an error.
     Reading the written files back cuts the lineage: later actions scan the stored
     table instead of recomputing the job, and a lost executor costs a file re-read
     rather than a recomputation from the sources.
     """
-    writer = df.write.mode("errorifexists")
-    if partition_by:
-        writer = writer.partitionBy(*partition_by)
-    writer.parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path) if not partition_by else (
-        df.sparkSession.read.parquet(path).select(*df.columns)
-    )
+    writer = df.write.mode("errorifexists").format("parquet")
+    if is_table_name(target):
+        writer.saveAsTable(target)
+        return df.sparkSession.table(target)
+    writer.save(target)
+    return df.sparkSession.read.schema(df.schema).parquet(target)

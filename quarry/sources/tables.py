@@ -96,5 +96,11 @@ def table_path(base_dir: str, name: str) -> str:
 
 
 def read_table(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
-    """Read table ``name`` from ``base_dir`` with its declared schema."""
+    """Read table ``name`` with its declared schema from a folder or a catalog database.
+
+    ``base_dir`` without a slash names a database if the session's catalog has one of that
+    name; a column there that is missing or can't hold the declared type is an error.
+    """
+    if "/" not in base_dir and spark.catalog.databaseExists(base_dir):
+        return spark.table(f"`{base_dir}`.`{name}`").to(SCHEMAS[name])
     return spark.read.schema(SCHEMAS[name]).parquet(table_path(base_dir, name))

@@ -58,9 +58,9 @@ def ledger_rows(spark: SparkSession, path: str, schema: StructType, snapshot: st
 
     Without a snapshot every batch is read. With one, the snapshot's rows stand for all
     batches up to the newest batch id it holds, and only later batches are read from
-    ``path``.
+    ``path``. Fails if there is no table at ``path``.
     """
-    ledger = read_or_empty(spark, path, with_batch(schema))
+    ledger = spark.read.schema(with_batch(schema)).parquet(path)
     if snapshot is None:
         return ledger
     base = spark.read.schema(with_batch(schema)).parquet(snapshot)

@@ -329,4 +329,4 @@ def run_ratings_ingest(
 
 def read_ingested_ratings(spark: SparkSession, sink: str) -> DataFrame:
     stored_schema = StructType([*BOOK_RATINGS.fields, StructField(DAY_PARTITION, LongType())])
-    return read_or_empty(spark, sink, stored_schema).select(*RATING_COLUMNS)
+    return spark.read.schema(stored_schema).parquet(sink).select(*RATING_COLUMNS)

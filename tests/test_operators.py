@@ -138,6 +138,7 @@ def test_sorted_copies_spread_over_range_partitions(spark):
 
 def test_largest_change_per_entity_breaks_ties_by_smallest_time(spark):
     rows = [("a", 1960, 3.0), ("a", 1955, 3.0), ("a", None, 3.0), ("a", 1950, 1.0), ("b", 1950, None)]
+    rows += [("a", 1965, float("nan")), ("c", 1950, float("nan"))]
     df = spark.createDataFrame(rows, "country string, year int, d double")
     out = {r["country"]: (r["year"], r["m"]) for r in panel.largest_change_per_entity(df, "country", "year", "d", "m").collect()}
     assert out == {"a": (None, 3.0)}
