@@ -8,10 +8,12 @@ joins that must keep every fact row leave hot keys to adaptive execution, which
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from string import ascii_lowercase, ascii_uppercase
+
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from quarry.functions.columns import floor_bin, in_range, location_country, year_number
+from quarry.functions.columns import epoch_day, floor_bin, in_range, location_country, year_number
 from quarry.operators.joins import keyed_left_join, reference_flags
 from quarry.operators.quality import drop_exact_repeats, split_valid
 from quarry.operators.stats import histogram, summary
@@ -452,3 +454,74 @@ def publication_decade_histogram(spark: SparkSession, base_dir: str) -> DataFram
     books = read_table(spark, base_dir, "books")
     decades = books.select("isbn", floor_bin(year_number("year_of_publication"), 10).alias("decade"))
     return decades.distinct().groupBy("decade").agg(F.count(F.lit(1)).alias("books"))
+
+
+MONTHLY_BOOK_CHART_SQL = """
+WITH readers AS (
+  SELECT CAST(date_trunc('month', rating_time) AS DATE) AS month, isbn,
+         count(DISTINCT user_id) AS n_readers
+  FROM book_ratings GROUP BY 1, 2),
+chart AS (
+  SELECT month, isbn, n_readers,
+         CAST(row_number() OVER (PARTITION BY month ORDER BY n_readers DESC, isbn) AS INTEGER) AS rank
+  FROM readers QUALIFY rank <= 10),
+titles AS (SELECT isbn, min(book_title) AS book_title FROM books GROUP BY isbn)
+SELECT c.month, c.rank, c.isbn, t.book_title, c.n_readers, p.rank AS previous_rank
+FROM chart c
+LEFT JOIN chart p ON p.isbn = c.isbn AND p.month + INTERVAL 1 MONTH = c.month
+LEFT JOIN titles t ON t.isbn = c.isbn
+"""
+
+
+def monthly_book_chart(spark: SparkSession, base_dir: str, places: int = 10) -> DataFrame:
+    """The most-read books of each UTC month, with their place in the month before.
+
+    A reader counts once per book and month. Spark keeps only the best ``places`` books of a
+    month per task before the ranking's shuffle. Of several titles the first by sort order is shown.
+    """
+    day = F.date_add(F.lit("1970-01-01").cast("date"), epoch_day("rating_time").cast("int"))
+    readers = (
+        _ratings(spark, base_dir)
+        .select(F.trunc(day, "MM").alias("month"), "isbn", "user_id")
+        .distinct()
+        .groupBy("month", "isbn")
+        .agg(F.count(F.lit(1)).alias("n_readers"))
+    )
+    best_first = Window.partitionBy("month").orderBy(F.desc("n_readers"), "isbn")
+    chart = readers.withColumn("rank", F.row_number().over(best_first)).where(F.col("rank") <= places)
+    earlier = Window.partitionBy("isbn").orderBy("month")
+    is_next = F.lag("month").over(earlier) == F.add_months("month", -1)
+    titles = read_table(spark, base_dir, "books").groupBy("isbn").agg(F.min("book_title").alias("book_title"))
+    return (
+        chart.withColumn("previous_rank", F.when(is_next, F.lag("rank").over(earlier)))
+        .join(titles, "isbn", "left")
+        .select("month", "rank", "isbn", "book_title", "n_readers", "previous_rank")
+    )
+
+
+UNIQUE_BOOKS_COUNTS_SQL = """
+SELECT upper(trim(isbn, ' ')) AS isbn, count(*) AS n_rows, count(DISTINCT book_title) AS n_titles
+FROM books GROUP BY 1
+"""
+
+
+def unique_books(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Store one row per ISBN, whatever its case and surrounding spaces.
+
+    The other columns come from one row of that ISBN, the first by sort order among those with
+    a title, so neither row order nor files matter. ``n_titles`` above 1 marks a conflict.
+    """
+    books = read_table(spark, base_dir, "books")
+    title, *details = [name for name in books.columns if name != "isbn"]
+    isbn = F.translate(F.trim("isbn"), ascii_lowercase, ascii_uppercase)
+    per_title = (
+        books.withColumn("isbn", isbn)
+        .groupBy("isbn", title)
+        .agg(F.count(F.lit(1)).alias("rows"), F.min(F.struct(*details)).alias("details"))
+    )
+    row = F.struct(F.col(title).isNull().alias("untitled"), title, "details")
+    unique = per_title.groupBy("isbn").agg(
+        F.min(row).alias("row"), F.sum("rows").alias("n_rows"), F.count(title).alias("n_titles")
+    )
+    chosen = unique.select("isbn", f"row.{title}", "row.details.*", "n_rows", "n_titles")
+    return write_table(chosen, out_dir or output_dir(spark, "unique_books"))

@@ -8,7 +8,7 @@ the Parquet scan.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from quarry.functions.columns import (
@@ -430,3 +430,92 @@ def pop_moving_avg_years_all(spark: SparkSession, base_dir: str, out_dir: str |
     result = _moving(_panel(spark, base_dir), span=20)
     stored = write_table(result, out_dir or output_dir(spark, "pop_moving_avg_years_all"))
     return _by_year(stored)
+
+
+LIFE_EXP_TREND_FIT_SQL = """
+WITH points AS (
+  SELECT country, CASE WHEN isfinite(lifeExp) AND year IS NOT NULL THEN lifeExp END AS y,
+         CASE WHEN isfinite(lifeExp) THEN year - 1952 END AS x
+  FROM country_stats)
+SELECT country, count(y) AS n_points,
+       CASE WHEN min(x) < max(x) THEN regr_slope(y, x) END AS slope,
+       CASE WHEN min(x) < max(x) THEN regr_intercept(y, x) END AS level_1952,
+       CASE WHEN min(x) < max(x) AND min(y) < max(y) THEN regr_r2(y, x) END AS r2
+FROM points GROUP BY country
+"""
+
+
+def _finite(measure: str) -> Column:
+    """The measure as a double, with NaN and infinite values as NULL."""
+    value = F.col(measure).cast("double")
+    return F.when(F.abs(value) < float("inf"), value)
+
+
+def life_exp_trend_fit(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per country, the least-squares line of life expectancy over the years.
+
+    ``slope`` is the rise per year, ``level_1952`` the line's value in 1952 and ``r2`` the share
+    of variance it explains. They are NULL where the points do not determine them.
+    """
+    years = F.col("year") - 1952
+    known = F.col("y").isNotNull() & F.col("x").isNotNull()
+    points = _panel(spark, base_dir).select("country", _finite("lifeExp").alias("y"), years.alias("x"))
+    points = points.select("country", F.when(known, F.col("y")).alias("y"), F.when(known, F.col("x")).alias("x"))
+    has_line, has_spread = F.min("x") < F.max("x"), F.min("y") < F.max("y")
+    return points.groupBy("country").agg(
+        F.count("y").alias("n_points"),
+        F.when(has_line, F.regr_slope("y", "x")).alias("slope"),
+        F.when(has_line, F.regr_intercept("y", "x")).alias("level_1952"),
+        F.when(has_line & has_spread, F.least(F.regr_r2("y", "x"), F.lit(1.0))).alias("r2"),
+    )
+
+
+PERIODS = range(1952, 2008, 5)
+MEASURES = ["pop", "lifeExp", "gdpPercap"]
+
+
+def complete_country_panel(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Every country in every five-year period, with gaps filled between known values.
+
+    Countries are compared without surrounding spaces. A known value is the mean of the
+    different finite ones of that year; a missing one lies on the line between its known
+    neighbours and stays NULL at the ends. ``n_filled`` counts the filled measures of a row.
+    Rows are reduced to one per country and year before the windows, so repeats cost nothing.
+    """
+    dated = F.col("year").isNotNull()
+    rows = _panel(spark, base_dir).select(
+        F.trim("country").alias("country"),
+        "continent",
+        "year",
+        *(F.when(dated, _finite(name)).alias(name) for name in MEASURES),
+    )
+    periods = F.explode(F.array(*(F.lit(year) for year in PERIODS)))
+    grid = rows.select("country").distinct().select("country", periods.alias("year"))
+    yearly = (
+        rows.unionByName(grid, allowMissingColumns=True)
+        .groupBy("country", "year")
+        .agg(F.min("continent").alias("continent"), *(F.expr(f"avg(DISTINCT {m}) AS {m}") for m in MEASURES))
+    )
+    country = Window.partitionBy("country")
+    until = country.orderBy("year").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    since = country.orderBy("year").rowsBetween(Window.currentRow, Window.unboundedFollowing)
+
+    def point(name: str) -> Column:
+        return F.when(F.col(name).isNotNull(), F.struct(F.col("year").cast("double").alias("x"), F.col(name).alias("y")))
+
+    def filled(name: str) -> Column:
+        a, b = F.last(point(name), True).over(until), F.first(point(name), True).over(since)
+        line = a["y"] + (b["y"] - a["y"]) * F.try_divide(F.col("year") - a["x"], b["x"] - a["x"])
+        return F.coalesce(F.col(name), line)
+
+    complete = yearly.select(
+        "country",
+        F.min("continent").over(country).alias("continent"),
+        "year",
+        *(filled(name).alias(name) for name in MEASURES),
+        *(F.col(name).isNull().alias(f"{name}_gap") for name in MEASURES),
+    )
+    n_filled = sum((F.col(f"{m}_gap") & F.col(m).isNotNull()).cast("int") for m in MEASURES)
+    return complete.where(F.col("year").isin(list(PERIODS))).select(
+        "country", "continent", "year", *MEASURES, n_filled.alias("n_filled")
+    )
