@@ -20,7 +20,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quarry.llm.tables import corpus_table, same_columns, stored, stored_ids, unused
-from quarry.llm.words import LOWER, WordHashes
+from quarry.llm.words import LOWER, known_hashes
 
 WINDOW_WORDS = 10
 NEAR_WORDS = 100
@@ -51,13 +51,11 @@ SEGMENT_SCHEMA = (
     " terms binary, ends binary, positions binary"
 )
 
-_hashes = WordHashes()
-
 
 def term_hashes(text: str | None) -> np.ndarray:
     """64-bit hashes of a text's terms: runs of letters, digits and characters beyond ASCII."""
     terms = (text or "").encode("utf-8", "surrogatepass").translate(TERMS).split()
-    return _hashes.of(terms)
+    return known_hashes.of(terms)
 
 
 def segment(doc_ids: list[int | None], words: list[np.ndarray]) -> pa.RecordBatch:

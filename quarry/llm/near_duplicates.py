@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 
 from quarry.llm.components import DisjointSets, connected
 from quarry.llm.tables import corpus_table, same_columns, stored, stored_ids, unused
-from quarry.llm.words import LOWER, WordHashes, shingles
+from quarry.llm.words import LOWER, known_hashes, shingles
 
 SHINGLE_WORDS = 3
 MIN_PERCENT = 85
@@ -34,13 +34,11 @@ BAND_WIDTH = 3
 BLOCK_SHINGLES = 2_000_000
 """Shingles that one side of a comparison in blocks holds, on average at most."""
 
-_hashes = WordHashes()
-
 
 def shingle_set(text: str | None, size: int) -> np.ndarray:
     """Sorted hashes of the distinct shingles of a text, A-Z read as a-z."""
     words = (text or "").encode("utf-8", "surrogatepass").translate(LOWER).split()
-    return shingles(_hashes.of(words), size)
+    return shingles(known_hashes.of(words), size)
 
 
 def band_hashes(shingle_hashes: np.ndarray, multipliers: np.ndarray, width: int) -> np.ndarray:

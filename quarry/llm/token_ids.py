@@ -16,7 +16,7 @@ import re
 import numpy as np
 from tokenizers import Tokenizer
 
-WORDS_KEPT = 1_500_000
+WORDS_KEPT = 500_000
 """Distinct words that a worker remembers before it starts anew."""
 
 SPACE = "\u0120"

@@ -8,7 +8,7 @@ import xxhash
 LOWER = bytes(range(65)) + bytes(range(97, 123)) + bytes(range(91, 256))
 """Translation table of bytes that lower-cases A-Z and nothing else."""
 
-HASHES_KEPT = 1_000_000
+HASHES_KEPT = 250_000
 
 
 class WordHashes(dict):
@@ -25,6 +25,10 @@ class WordHashes(dict):
         return np.fromiter(map(self.__getitem__, words), np.uint64, len(words))
 
 
+known_hashes = WordHashes()
+"""The hashes that a worker remembers, for all operators together."""
+
+
 def spaced_words(text: str | None) -> list[bytes]:
     """Runs of characters other than space and the controls U+0009 to U+000D, as UTF-8."""
     return (text or "").encode("utf-8", "surrogatepass").split()
