@@ -184,11 +184,12 @@ def compared_with_hubs(pairs: DataFrame, sets: DataFrame) -> DataFrame:
 def links_in_block(group: pd.DataFrame, min_percent: int) -> pd.DataFrame:
     """Links that join components among the rows of one block of a hub's group.
 
-    Rows with ``open`` are compared with all others; the rest are known to be linked with the
-    hub. ``distance`` is the Jaccard distance from the hub: two documents whose distances
-    differ by more than the largest distance of a link cannot be linked.
+    Rows with ``asking`` are compared with all others. Those that aren't ``open`` are known to
+    be linked with the hub, and so with each other. ``distance`` is the Jaccard distance from
+    the hub: two documents whose distances differ by more than the largest distance of a link
+    cannot be linked.
     """
-    group = group.sort_values(["doc_id", "open"]).drop_duplicates("doc_id", keep="last")
+    group = group.sort_values(["doc_id", "asking"]).drop_duplicates("doc_id", keep="last")
     ids, is_open = group["doc_id"].to_numpy(), group["open"].to_numpy(bool)
     distance = group["distance"].to_numpy()
     sets = [np.frombuffer(x, np.uint64) for x in group["hashes"]]
@@ -201,7 +202,7 @@ def links_in_block(group: pd.DataFrame, min_percent: int) -> pd.DataFrame:
         joined.union(k, len(ids))
     marked = np.zeros(len(names), bool)
     slack = 1 - min_percent / 100 + 1e-9
-    for k in np.flatnonzero(is_open):
+    for k in np.flatnonzero(group["asking"].to_numpy(bool)):
         if not (np.abs(distance - distance[k]) <= slack).sum() > 1:
             continue
         own = flat[ends[k] - sizes[k] : ends[k]]
@@ -251,6 +252,7 @@ def links_beside_hubs(compared: DataFrame, sets: DataFrame, min_percent: int) ->
         "doc_id",
         "distance",
         "open",
+        F.lit(True).alias("asking"),
         block_of("open_blocks", "asking").alias("asks"),
         F.explode(F.expr("sequence(0, blocks - 1)")).alias("block"),
     )
@@ -258,7 +260,8 @@ def links_beside_hubs(compared: DataFrame, sets: DataFrame, min_percent: int) ->
         "hub",
         "doc_id",
         "distance",
-        F.lit(False).alias("open"),
+        "open",
+        F.lit(False).alias("asking"),
         F.explode(F.expr("sequence(0, open_blocks - 1)")).alias("asks"),
         block_of("blocks", "asked").alias("block"),
     )

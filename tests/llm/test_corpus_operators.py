@@ -22,6 +22,7 @@ from quarry.llm import (
     token_files,
     url_filters,
 )
+from quarry.llm.components import DisjointSets
 from quarry.llm.token_ids import Encoder, read_definition
 from quarry.sources.storage import output_dir
 
@@ -83,9 +84,34 @@ def test_links_beside_a_hub_are_found():
     group = pd.DataFrame(
         {"doc_id": [1, 2, 3], "open": True, "distance": [0.3, 0.35, 0.6], "hashes": [x.tobytes() for x in sets]}
     )
+    group["asking"] = True
     assert near_duplicates.links_in_block(group, 85).to_numpy().tolist() == [[1, 2]]
 
 
+def test_links_beside_a_hub_do_not_depend_on_the_number_of_blocks(spark, monkeypatch):
+    """A chain of sets, each linked with the next only: no link may be lost in any blocks."""
+    places = random.Random(2).sample(range(1, 81), 80)
+    sets = {k: set(range(6 * a, 6 * a + 100)) for k, a in enumerate([0, *places])}
+    linked = {(a, b) for a in sets for b in sets if 100 * len(sets[a] & sets[b]) >= 85 * len(sets[a] | sets[b])}
+    compared = [(k, 0, len(sets[k] & sets[0]), 100, 100) for k in sets if k]
+    compared = spark.createDataFrame(compared, "doc_id long, hub long, common long, size long, hub_size long")
+    hashes = [(k, np.array(sorted(x), np.uint64).tobytes()) for k, x in sets.items()]
+    hashes = spark.createDataFrame(hashes, "doc_id long, hashes binary")
+
+    def components(links):
+        found = DisjointSets(len(sets))
+        for a, b in links:
+            found.union(a, b)
+        return [found.find(k) for k in sets]
+
+    with_hub = [(a, b) for a, b in linked if b == 0]
+    for size in (10_000, 4_000, 1_000):
+        monkeypatch.setattr(near_duplicates, "BLOCK_SHINGLES", size)
+        found = near_duplicates.links_beside_hubs(compared, hashes, 85).collect()
+        assert {(r["a"], r["b"]) for r in found} <= linked
+        assert components([*with_hub, *found]) == components(linked)
+
+
 def test_encoder_gives_the_ids_of_whole_texts(rows):
     definition = read_definition()
     encoder, plain = Encoder(definition), Tokenizer.from_str(definition)
