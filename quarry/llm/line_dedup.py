@@ -3,8 +3,10 @@
 Each line becomes a hash, and a HyperLogLog sketch per hash collects the distinct sites that
 hold it. Sketches merge while rows are aggregated, so a line that a third of all documents hold
 costs one small sketch per task. Only lines whose estimate is close to the limit are counted
-exactly. A text that such lines mostly make up is a copy of another rather than a page with
-boilerplate on it; it stays whole, for near-duplicate removal to judge.
+exactly. A text without a line of its own is a copy of another rather than a page with
+boilerplate on it; it stays whole, for near-duplicate removal to judge. So that an article
+doesn't vanish if each of its copies was edited, lines that came up together first in one text
+stay there.
 """
 
 from __future__ import annotations
@@ -15,7 +17,6 @@ from pyspark.sql import functions as F
 from quarry.llm.tables import corpus_table, same_columns, stored, unused
 
 MIN_SITES = 10
-MAX_SHARE = 0.5
 SKETCH_BITS = 10
 CLOSE = 0.2
 """Estimates this far from the limit (as a share of it) are counted exactly: over five times
@@ -31,37 +32,41 @@ def line_hash(line: Column) -> Column:
 def widespread_lines(texts: DataFrame, min_sites: int = MIN_SITES) -> DataFrame:
     """Hashes (``line``) of lines that at least ``min_sites`` distinct sites hold.
 
-    ``texts`` has ``site`` and ``lines``, an array of hashes. A null site is one site.
+    ``first_id`` is the smallest ``doc_id`` with the line. ``texts`` has ``doc_id``, ``site`` and
+    ``lines``, an array of hashes. A null site is one site.
     """
     lines = texts.select(
-        F.coalesce("site", F.lit("")).alias("site"), F.explode("lines").alias("line")
+        "doc_id", F.coalesce("site", F.lit("")).alias("site"), F.explode("lines").alias("line")
     ).filter("line is not null")
     estimates = stored(
         lines.groupBy("line")
-        .agg(F.hll_sketch_estimate(F.hll_sketch_agg("site", SKETCH_BITS)).alias("sites"))
+        .agg(
+            F.hll_sketch_estimate(F.hll_sketch_agg("site", SKETCH_BITS)).alias("sites"),
+            F.min("doc_id").alias("first_id"),
+        )
         .filter(F.col("sites") >= (1 - CLOSE) * min_sites),
         "line_dedup/estimates",
     )
     is_close = F.col("sites") <= (1 + CLOSE) * min_sites
     exact = (
-        lines.join(estimates.filter(is_close).select("line"), "line", "left_semi")
+        lines.join(estimates.filter(is_close).select("line", "first_id"), "line")
+        .select("line", "first_id", "site")
         .distinct()
-        .groupBy("line")
+        .groupBy("line", "first_id")
         .agg(F.count("*").alias("sites"))
         .filter(F.col("sites") >= min_sites)
     )
-    return estimates.filter(~is_close).select("line").union(exact.select("line"))
+    columns = ("line", "first_id")
+    return estimates.filter(~is_close).select(*columns).union(exact.select(*columns))
 
 
-def without_boilerplate(
-    documents: DataFrame, min_sites: int = MIN_SITES, max_share: float = MAX_SHARE
-) -> DataFrame:
+def without_boilerplate(documents: DataFrame, min_sites: int = MIN_SITES) -> DataFrame:
     """``documents`` with widespread lines cut from ``text``, and two columns more at the end.
 
     They count the lines of the text and those cut (under names that ``documents`` doesn't
-    have). ``source`` is the site. Where widespread lines hold more than ``max_share`` of the
-    characters, the text stays whole. Blank lines are never cut, and a null text stays null. All
-    rows and other columns stay as they are.
+    have). ``source`` is the site. A text of widespread lines only stays whole. Two or more
+    widespread lines that no text with a smaller ``doc_id`` holds stay too. Blank lines are never
+    cut, and a null text stays null. All rows and other columns stay as they are.
     """
     split = F.split("text", "\n", -1)
     key = F.col("doc_id").cast("long")
@@ -74,29 +79,38 @@ def without_boilerplate(
         "line_dedup/lines",
     )
     spread = stored(widespread_lines(hashed, min_sites), "line_dedup/widespread")
+    is_first = F.col("doc_id") == F.col("first_id")
     found = (
         hashed.select("doc_id", F.explode("lines").alias("line"))
         .join(spread, "line")
         .groupBy("doc_id")
-        .agg(F.collect_set("line").alias("cut"))
+        .agg(
+            F.collect_set(F.when(~is_first, F.col("line"))).alias("known"),
+            F.collect_set(F.when(is_first, F.col("line"))).alias("new"),
+        )
     )
     cut, owner = unused(documents, "cut_lines"), unused(documents, "cut_owner")
     total, removed = unused(documents, "n_lines"), unused(documents, "n_cut_lines")
     joined = documents.join(
-        found.select(F.col("doc_id").alias(owner), F.col("cut").alias(cut)),
+        found.select(F.col("doc_id").alias(owner), F.struct("known", "new").alias(cut)),
         key == F.col(owner),
         "left",
     )
+    known, new = F.col(cut)["known"], F.col(cut)["new"]
+    spread_lines = F.concat(known, new)
+    has_own = F.col(cut).isNotNull() & F.exists(
+        split, lambda line: ~F.coalesce(F.array_contains(spread_lines, line_hash(line)), F.lit(True))
+    )
+    unwanted = F.when(F.size(new) > 1, known).otherwise(spread_lines)
     kept = F.filter(
-        split, lambda line: ~F.coalesce(F.array_contains(F.col(cut), line_hash(line)), F.lit(False))
+        split, lambda line: ~F.coalesce(F.array_contains(unwanted, line_hash(line)), F.lit(False))
     )
-    text = F.when(F.col(cut).isNull(), F.col("text")).otherwise(F.array_join(kept, "\n"))
-    text = F.when(F.length(text) < (1 - max_share) * F.length("text"), F.col("text")).otherwise(text)
+    text = F.when(has_own, F.array_join(kept, "\n")).otherwise(F.col("text"))
     lines = F.when(F.col("text").isNull(), 0).otherwise(F.size(split)).cast("long")
     return joined.select(
         *(text.alias("text") if column == "text" else F.col(f"`{column}`") for column in documents.columns),
         lines.alias(total),
-        F.when(text != F.col("text"), lines - F.size(kept)).otherwise(0).cast("long").alias(removed),
+        F.when(has_own, lines - F.size(kept)).otherwise(0).cast("long").alias(removed),
     )
 
 

@@ -188,6 +188,22 @@ def test_widespread_lines_are_cut_but_copies_stay_whole(spark):
     assert same.filter("n_cut_lines > 0").count() == 0
 
 
+def test_shared_lines_are_cut_whatever_their_share(spark):
+    """Short pages under a long notice, and an article of which each copy has one edited line."""
+    notice = "This long notice stands on every page of every site and says nothing new at all."
+    rows = [(k, f"{notice}\nown {k}\n{notice}", f"s{k}") for k in range(12)]
+    article = [f"Line {k} of an article that many sites copied." for k in range(15)]
+    for k in range(12):
+        copy = [*article[:k], f"edited {k}", *article[k + 1 :]]
+        rows.append((100 + k, "\n".join([notice, *copy]), f"s{k}"))
+    documents = spark.createDataFrame(rows, "doc_id long, text string, source string")
+    found = {r["doc_id"]: r for r in line_dedup.without_boilerplate(documents).collect()}
+    assert [found[k]["text"] for k in range(12)] == [f"own {k}" for k in range(12)]
+    assert {found[k]["n_cut_lines"] for k in range(12)} == {2}
+    assert found[100]["text"].split("\n") == ["edited 0", *article[1:]]
+    assert "edited 5" in found[105]["text"] and article[7] not in found[105]["text"]
+
+
 def test_quality_rules_on_held_out_rows(spark):
     """Made-up junk words carry symbols; the learned list must reject unseen junk only."""
     rng = random.Random(3)
