@@ -30,8 +30,8 @@ def cut_shared_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataF
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """One document of each near-duplicate group."""
-    return one_per_component(docs)
+    """One document of each group whose texts share 80 percent of their runs of five words."""
+    return one_per_component(docs, min_percent=80, shingle_words=5, bands=14)
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -317,14 +317,20 @@ def near_duplicate_components(
     )
 
 
-def one_per_component(documents: DataFrame) -> DataFrame:
+def one_per_component(
+    documents: DataFrame,
+    min_percent: int = MIN_PERCENT,
+    shingle_words: int = SHINGLE_WORDS,
+    bands: int = BANDS,
+) -> DataFrame:
     """The rows of ``documents`` without all but one document of each near-duplicate group.
 
-    The one with the smallest ``doc_id`` stays. All columns stay as they are.
+    The one with the smallest ``doc_id`` stays. All columns stay as they are. A lower
+    ``min_percent`` needs more ``bands``: at 80 percent, 14 miss one link in about 11,000 at the limit.
     """
     name = unused(documents, "copied_id")
     copies = (
-        near_duplicate_components(documents)
+        near_duplicate_components(documents, min_percent, shingle_words, bands)
         .filter("doc_id != component_id")
         .select(F.col("doc_id").alias(name))
         .distinct()

@@ -10,6 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
+import corpus_pipeline
 from quarry.llm import (
     decontamination,
     license_scan,
@@ -76,6 +77,14 @@ def test_near_duplicates_match_all_pairs(documents, rows):
     assert {r["doc_id"] for r in kept.collect()} == {a for a in sets if component[a] == a}
 
 
+def test_pipeline_drops_a_copy_with_words_added(spark):
+    """100 words and 20 more share 83 percent of their runs of five words."""
+    words = [f"w{k}" for k in range(120)]
+    rows = [(1, " ".join(words[:100])), (2, " ".join(words)), (3, "another text")]
+    kept = corpus_pipeline.drop_near_duplicates(spark, spark.createDataFrame(rows, "doc_id long, text string"), "")
+    assert {r["doc_id"] for r in kept.collect()} == {1, 3}
+
+
 def test_links_beside_a_hub_are_found():
     """Two documents that are close to each other but not to their hub."""
     import pandas as pd
