@@ -5,6 +5,9 @@ dictionary. Each candidate passage is compressed alone and with every template a
 zstandard dictionary, and the template that saves most is the likely licence. An exact
 comparison of the wording then confirms it: what sets the licence apart from its relatives
 (its name and version) must be there, word by word.
+
+Candidates are the line around each word that speaks of licensing and, since notices are wrapped
+over lines or stand within longer ones, the stretch of words around it that fits a template best.
 """
 
 from __future__ import annotations
@@ -12,6 +15,7 @@ from __future__ import annotations
 import re
 from collections.abc import Iterator
 from difflib import SequenceMatcher
+from itertools import islice
 from typing import NamedTuple
 
 import pyarrow as pa
@@ -32,6 +36,8 @@ CANDIDATE = re.compile(
     re.IGNORECASE,
 )
 WORD = re.compile(r"\w+(?:\.\d+)*")
+BREAK = re.compile(r"[ \t]*\r?\n[\s#*/;%!>|-]*")
+"""A line break with the marks of a comment around it."""
 
 
 class Template(NamedTuple):
@@ -121,6 +127,16 @@ TEMPLATES = [
 """Public notices as their licences word them."""
 
 
+class Passage(NamedTuple):
+    """Where a text names a licence, and how much of its size and wording the template holds."""
+
+    start: int
+    end: int
+    license_id: str
+    saved: float
+    wording: float
+
+
 class Scanner:
     """Compares passages with all templates."""
 
@@ -140,6 +156,8 @@ class Scanner:
             )
             for template in templates
         ]
+        self.reach = max(len(wording) for x in self.templates for wording in x[2])
+        self.known: dict[str, tuple[str, float, float] | None] = {}
 
     def license_of(self, passage: str) -> tuple[str, float, float] | None:
         """The licence that a passage names, the share of its size saved, and of its wording."""
@@ -156,6 +174,98 @@ class Scanner:
                 return license_id, saved[place], same
         return None
 
+    def line_license(self, line: str) -> tuple[str, float, float] | None:
+        """``license_of`` a line, remembered."""
+        if line not in self.known:
+            if len(self.known) > 10_000:
+                self.known.clear()
+            self.known[line] = self.license_of(line)
+        return self.known[line]
+
+    def stretch(self, text: str, at: int, begin: int) -> Passage | None:
+        """The words around position ``at``, from ``begin`` on, that hold most of a wording."""
+        spans, middle = words_around(text, at, begin, self.reach)
+        if not spans:
+            return None
+        words = [text[a:b].lower() for a, b in spans]
+        around = BREAK.sub(" ", text[spans[0][0] : spans[-1][1]])
+        best, most = None, 0
+        for license_id, must_hold, wordings, compressor in self.templates:
+            if not must_hold.search(around):
+                continue
+            for wording in wordings:
+                low = max(0, middle - len(wording))
+                found = best_run(words[low : middle + len(wording)], wording)
+                if found is None or found[2] <= most or found[2] < MIN_WORDING * len(wording):
+                    continue
+                start, end = spans[low + found[0]][0], spans[low + found[1] - 1][1]
+                # One word more in front tells "Lesser General" from "General".
+                lead = spans[max(0, low + found[0] - 1)][0]
+                passage = BREAK.sub(" ", text[start:end])
+                if not start <= at < end or not must_hold.search(
+                    BREAK.sub(" ", text[lead:end]), len(BREAK.sub(" ", text[lead:start]))
+                ):
+                    continue
+                data = passage.encode("utf-8", "surrogatepass")
+                saved = 1 - len(compressor.compress(data)) / len(self.alone.compress(data))
+                if saved >= MIN_SAVED:
+                    best, most = Passage(start, end, license_id, saved, found[2] / len(wording)), found[2]
+        return best
+
+    def passages(self, text: str) -> list[Passage]:
+        """All passages of a text that name a licence, in order and without overlap."""
+        found: list[Passage] = []
+        done = free = 0
+        while anchor := CANDIDATE.search(text, done):
+            begin = max(text.rfind("\n", 0, anchor.start()) + 1, free)
+            end = text.find("\n", anchor.end())
+            end = len(text) if end < 0 else end
+            line = self.line_license(text[begin:end])
+            best = self.stretch(text, anchor.start(), free)
+            if line and (best is None or fills(text, best, begin, end)):
+                best = Passage(begin, end, *line)
+            done = anchor.end()
+            if best:
+                found.append(best)
+                free = best.end
+                done = max(done, free)
+        return found
+
+
+def fills(text: str, passage: Passage, begin: int, end: int) -> bool:
+    """Whether a passage holds all words of the line from ``begin`` to ``end``, and no others."""
+    return begin <= passage.start and passage.end <= end and not (
+        WORD.search(text, begin, passage.start) or WORD.search(text, passage.end, end)
+    )
+
+
+def words_around(text: str, at: int, begin: int, count: int) -> tuple[list[tuple[int, int]], int]:
+    """Where up to ``count`` words before and after ``at`` stand, and how many are before.
+
+    Words before ``begin`` are left out.
+    """
+    for _ in range(50):
+        if at > begin and WORD.match(text[at - 1]):
+            at -= 1
+    before = [x.span() for x in WORD.finditer(text, max(begin, at - 12 * count), at)][-count:]
+    return before + [x.span() for x in islice(WORD.finditer(text, at), count)], len(before)
+
+
+def best_run(words: list[str], wording: list[str]) -> tuple[int, int, int] | None:
+    """The run of ``words`` (from, to) that follows a wording best, and how many words it shares.
+
+    Each shared word counts for the run and each other word in it against it.
+    """
+    best, start, total, shared, last = None, 0, 0, 0, 0
+    for block in SequenceMatcher(None, words, wording, autojunk=False).get_matching_blocks()[:-1]:
+        total -= block.a - last
+        if total <= 0:
+            start, total, shared = block.a, 0, 0
+        total, shared, last = total + block.size, shared + block.size, block.a + block.size
+        if best is None or total > best[0]:
+            best = total, start, last, shared
+    return best and best[1:]
+
 
 def same_words(words: list[str], wording: list[str]) -> float:
     """Share of the shorter word list that both hold in the same order."""
@@ -163,42 +273,22 @@ def same_words(words: list[str], wording: list[str]) -> float:
     return sum(block.size for block in blocks) / max(1, min(len(words), len(wording)))
 
 
-def candidate_passages(text: str) -> Iterator[tuple[int, int]]:
-    """Start and end of each run of lines that speak of licensing."""
-    start = 0
-    while found := CANDIDATE.search(text, start):
-        begin = text.rfind("\n", 0, found.start()) + 1
-        end = text.find("\n", found.end())
-        start = len(text) if end < 0 else end
-        yield begin, start
-
-
 def licensed_passages(documents: DataFrame, templates: list[Template] = TEMPLATES) -> DataFrame:
     """``doc_id`` and ``passages`` for every row of ``documents``.
 
-    Each passage is a line that names a licence: ``start`` and ``end`` (in code points, end
+    Each passage is a line or a stretch of words that names a licence: ``start`` and ``end`` (in code points, end
     exclusive), ``license_id``, ``saved`` and ``wording``. Null and empty texts have none.
     """
 
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         scanner = Scanner(templates)
-        names = ["start", "end", "license_id", "saved", "wording"]
         kinds = [pa.int64(), pa.int64(), pa.string(), pa.float64(), pa.float64()]
-        known: dict[str, tuple[str, float, float] | None] = {}
         for batch in batches:
-            rows = []
-            for text in batch.column(1):
-                text, found = text.as_py() or "", []
-                for start, end in candidate_passages(text):
-                    passage = text[start:end]
-                    if passage not in known:
-                        if len(known) > 10_000:
-                            known.clear()
-                        known[passage] = scanner.license_of(passage)
-                    if known[passage]:
-                        found.append(dict(zip(names, (start, end, *known[passage]), strict=True)))
-                rows.append(found)
-            kind = pa.list_(pa.struct(list(zip(names, kinds, strict=True))))
+            rows = [
+                [found._asdict() for found in scanner.passages(text.as_py() or "")]
+                for text in batch.column(1)
+            ]
+            kind = pa.list_(pa.struct(list(zip(Passage._fields, kinds, strict=True))))
             yield pa.RecordBatch.from_arrays(
                 [batch.column(0), pa.array(rows, kind)], ["doc_id", "passages"]
             )

@@ -273,6 +273,29 @@ def test_licences_by_exact_wording():
         assert (found and found[0]) == expected
 
 
+def test_licences_across_line_breaks_and_within_prose():
+    scanner = license_scan.Scanner(license_scan.TEMPLATES)
+    prose = "fifteen other words of plain prose stand around the notice and must not hide it "
+    gpl = (
+        "# it under the terms of the GNU {}General Public License as published by\n"
+        "# the Free Software Foundation, either version 3 of the License, or\n"
+        "# (at your option) any later version."
+    )
+    head = "# This program is free software: you can redistribute it and/or modify\n"
+    mpl = "// subject to the terms of the Mozilla Public\n// License, v. 2.0. If a copy of the MPL was not"
+    mpl = f"// This Source Code Form is {mpl[3:]}\n// distributed with this file, You can obtain one at x"
+    for text, expected in [
+        (head + gpl.format(""), ["GPL-3.0"]),
+        (head + gpl.format("Lesser "), []),
+        (mpl, ["MPL-2.0"]),
+        (f"{prose}Released under the MIT License. {prose}", ["MIT"]),
+        (f"Released under the MIT License. {prose}Licensed under CC BY 4.0.", ["MIT", "CC-BY-4.0"]),
+        (f"{prose}a driving licence costs MIT students 3 coins", []),
+    ]:
+        assert [x.license_id for x in scanner.passages(text)] == expected
+    assert scanner.passages("é\nReleased under the MIT License.\n")[0][:2] == (2, 33)
+
+
 def test_main_text_without_page_furniture():
     tree = main_text.block_tree([main_text.with_words(x) for x in main_text.LABELLED_PAGES])
     page = """<body><header><h1>Site</h1></header><div id="cookie-banner">We use cookies.</div>
