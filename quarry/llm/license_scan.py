@@ -32,7 +32,7 @@ MIN_WORDING = 0.6
 """Least share of a passage's words that must stand in the template in the same order."""
 
 CANDIDATE = re.compile(
-    r"licen[sc]|copyright|permission is hereby|redistribution and use|creativecommons|\bCC[ -]BY|SPDX",
+    r"licen[sc]|copyright|permission is hereby|redistribution and use|creativecommons|\bGPL\b|\bCC[ -]BY|SPDX",
     re.IGNORECASE,
 )
 WORD = re.compile(r"\w+(?:\.\d+)*")
@@ -88,12 +88,33 @@ TEMPLATES = [
     ),
     Template(
         "BSD-3-Clause",
-        r"\bBSD\b|neither the name of",
-        "Released under the BSD 3-Clause License.\nSPDX-License-Identifier: BSD-3-Clause\n"
+        r"\bBSD[ -]3\b|\b(?:3|three)[ -]clause BSD|\b(?:new|modified|revised) BSD|neither the name of",
+        "Released under the BSD 3-Clause License.\nReleased under the 3-Clause BSD License.\n"
+        "SPDX-License-Identifier: BSD-3-Clause\n"
         "Redistribution and use in source and binary forms, with or without modification, are"
-        " permitted provided that the following conditions are met: Neither the name of the copyright"
-        " holder nor the names of its contributors may be used to endorse or promote products derived"
-        " from this software without specific prior written permission.",
+        " permitted provided that the following conditions are met: 1. Redistributions of source code"
+        " must retain the above copyright notice, this list of conditions and the following disclaimer."
+        " 2. Redistributions in binary form must reproduce the above copyright notice, this list of"
+        " conditions and the following disclaimer in the documentation and/or other materials provided"
+        " with the distribution. 3. Neither the name of the copyright holder nor the names of its"
+        " contributors may be used to endorse or promote products derived from this software without"
+        " specific prior written permission.\n"
+        "Neither the name of the copyright holder nor the names of its contributors may be used to"
+        " endorse or promote products derived from this software without specific prior written"
+        " permission.",
+    ),
+    Template(
+        "BSD-2-Clause",
+        r"\bBSD[ -]2\b|\b(?:2|two)[ -]clause BSD|\bsimplified BSD"
+        r"|provided with the distribution\W+this software is provided",
+        "Released under the BSD 2-Clause License.\nReleased under the 2-Clause BSD License.\n"
+        "SPDX-License-Identifier: BSD-2-Clause\n"
+        "Redistribution and use in source and binary forms, with or without modification, are"
+        " permitted provided that the following conditions are met: 1. Redistributions of source code"
+        " must retain the above copyright notice, this list of conditions and the following disclaimer."
+        " 2. Redistributions in binary form must reproduce the above copyright notice, this list of"
+        " conditions and the following disclaimer in the documentation and/or other materials provided"
+        " with the distribution. THIS SOFTWARE IS PROVIDED BY THE COPYRIGHT HOLDERS AND CONTRIBUTORS",
     ),
     Template(
         "MPL-2.0",

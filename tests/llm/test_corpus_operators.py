@@ -267,6 +267,9 @@ def test_licences_by_exact_wording():
         ("This work is licensed under the GNU General Public License, version 2.", "GPL-2.0"),
         ("This work is licensed under the GNU General Public License, version 3.", "GPL-3.0"),
         ("Licensed under CC BY-NC 4.0.", "CC-BY-NC-4.0"),
+        ("Released under the BSD 2-Clause License.", "BSD-2-Clause"),
+        ("Released under the BSD 3-Clause License.", "BSD-3-Clause"),
+        ("Released under the BSD License.", None),
         ("A driving licence is not enough to fly a plane.", None),
     ]:
         found = scanner.license_of(line)
@@ -288,6 +291,7 @@ def test_licences_across_line_breaks_and_within_prose():
         (head + gpl.format(""), ["GPL-3.0"]),
         (head + gpl.format("Lesser "), []),
         (mpl, ["MPL-2.0"]),
+        ("Released under the GNU GPL version 3.", ["GPL-3.0"]),
         (f"{prose}Released under the MIT License. {prose}", ["MIT"]),
         (f"Released under the MIT License. {prose}Licensed under CC BY 4.0.", ["MIT", "CC-BY-4.0"]),
         (f"{prose}a driving licence costs MIT students 3 coins", []),
