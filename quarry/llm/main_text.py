@@ -1,13 +1,16 @@
 """Main text of web pages by classified text blocks.
 
 A page is a flat row of text blocks. A decision tree judges each by its own word count and link
-density, those of the blocks before and after it, and the kind of element around it. The tree is
-trained on the blocks of a few labelled pages whenever a job starts.
+density, those of the blocks before and after it, and the kind of element around it. Where a name
+such as "sidebar" speaks for page furniture, it also sees how much of the page's text lies in that
+element: a wrapper around the article holds most of it. The tree is trained on the blocks of a few
+labelled pages whenever a job starts.
 """
 
 from __future__ import annotations
 
 import re
+from collections import Counter
 from collections.abc import Iterator, Sequence
 
 import numpy as np
@@ -33,6 +36,17 @@ LABELLED_PAGES = [
     "<div class=sidebar><p>{40}</p><ul><li><a>{3}</a><li><a>{4}</a></ul></div>",
     "<table><tr><td><a>{1}</a><td><a>{1}</a></table><div data-main><p>{70}<p>{15}<p>{44}</div>"
     "<p><a>{2}</a> <a>{2}</a></p><p><a>{3}</a></p>",
+    "<nav><a>{3}</a></nav><div class='content has-sidebar'><div data-main><h1>{6}</h1><p>{40}<p>{18}"
+    "<p>{55}<p>{7}<p>{80}</div><div class=sidebar><h3>{2}</h3><p>{30}<p>{12}</div></div>",
+    "<article><div data-main><h1>{5}</h1><p>{45}<h2 id=related-work>{2}</h2><p>{38}<section"
+    " id=discussion><h2>{1}</h2><p>{52}<p>{8}<p>{27}</section></div><div class=related><h3>{2}</h3><ul>"
+    "<li><a>{6}</a><li><a>{8}</a></ul></div></article><div id=discussion><h3>{1}</h3><p>{35}<p>{6}</div>",
+    "<div class='page sidebar-right'><div data-main><h1>{5}</h1><p>{50}<p>{30}<section id=discussion>"
+    "<h2>{1}</h2><p>{12}<p>{20}</section></div></div><div class=comments><p>{50}<p>{9}<p>{31}</div>",
+    "<article data-main><h1>{4}</h1><p>{60}<p>{90}<section class=notice><h2>{2}</h2><p>{11}<p>{3}</section>"
+    "</article><div class=responses><h3>{2}</h3><p>{70}<p>{14}<p>{48}</div>",
+    "<header><p>{9}</p><p>{31}</p></header><div data-main><h1>{6}</h1><p>{44}<p>{13}<p>{62}</div><aside>"
+    "<p>{50}<p>{8}</aside><article><h3>{4}</h3><a>{9}</a></article><footer><p>{24}<p>{47}</footer>",
 ]
 """Made-up pages for training: ``{n}`` stands for n words, ``data-main`` marks main text."""
 
@@ -42,12 +56,47 @@ def with_words(page: str) -> str:
     return re.sub(r"\{(\d+)\}", lambda found: " ".join(["word"] * int(found[1])), page)
 
 
+def named_shares(blocks: Sequence[Block]) -> list[float]:
+    """Share of the page's plain text in the innermost ``named`` element around each block.
+
+    1 for a block without such elements. Text in furniture doesn't count. On pages with an article
+    or a main heading, elements that hold none of it stand beside the text, and their share is 0.
+    """
+    plain = [0 if x.in_furniture else max(0, len(x.text) - x.linked) for x in blocks]
+    sizes: Counter[int] = Counter()
+    for size, block in zip(plain, blocks, strict=True):
+        for element in block.named:
+            sizes[element] += size
+    total = max(1, sum(plain))
+    texts = [x for x in blocks if (x.in_article or x.title) and not x.in_furniture]
+    if texts:
+        wrappers = {element for x in texts for element in x.named}
+        sizes = Counter({element: size for element, size in sizes.items() if element in wrappers})
+    return [sizes[x.named[-1]] / total if x.named else 1.0 for x in blocks]
+
+
 def block_features(blocks: Sequence[Block]) -> list[tuple[float, ...]]:
-    """Features of each block: surroundings, then words and link density of three blocks."""
+    """Features of each block: surroundings, then words and link density of three blocks.
+
+    A doubtful name only counts beside an article that holds most of the page's text: inside it, or
+    on a page without one, it may name a section of the text.
+    """
+    named = named_shares(blocks)
+    plain = [(x.in_article, 0 if x.in_furniture else len(x.text) - x.linked) for x in blocks]
+    beside_article = 2 * sum(size for inside, size in plain if inside) > sum(size for _, size in plain)
     own = [(float(len(x.text.split())), min(1.0, x.linked / len(x.text))) for x in blocks]
     own = [(0.0, 0.0), *own, (0.0, 0.0)]
     return [
-        (float(x.in_furniture), float(x.in_article), float(x.heading), *own[k], *own[k - 1], *own[k + 1])
+        (
+            float(x.in_furniture),
+            named[k - 1],
+            float(x.doubtful and beside_article and not x.in_article),
+            float(x.in_article),
+            float(x.heading),
+            *own[k],
+            *own[k - 1],
+            *own[k + 1],
+        )
         for k, x in enumerate(blocks, 1)
     ]
 

@@ -32,18 +32,26 @@ ARTICLE = frozenset("article main".split())
 WRAPPERS = frozenset("html body article main".split())
 FURNITURE = frozenset("nav footer aside form button dialog menu head".split())
 FURNITURE_NAMES = frozenset(
-    "ad ads advert advertisement adverts alert banner breadcrumb breadcrumbs comment comments"
-    " complementary consent contentinfo cookie cookies dialog disclaimer discussion disqus footer"
-    " form gdpr login menu modal nav navbar navigation newsletter notice notices notification"
-    " pager pagination popup promo promotion recommended related reply respond responses search"
-    " share sharing sidebar signup skip social sponsor sponsored subscribe subscription toolbar"
+    "ad ads advert advertisement adverts breadcrumb breadcrumbs comment comments complementary"
+    " contentinfo cookie cookies disqus footer gdpr login menu modal nav navbar navigation newsletter"
+    " pager pagination popup promo promotion sidebar signup skip sponsor sponsored subscribe toolbar"
     " widget".split()
 )
-"""Words that mark an element as page furniture in its class, id or role."""
+"""Words that speak for page furniture in the class, id or role of an element."""
+
+DOUBTFUL_NAMES = frozenset(
+    "alert banner consent dialog disclaimer discussion form notice notices notification recommended"
+    " related reply respond responses search share sharing social subscription".split()
+)
+"""Words that name page furniture, but sections of articles too."""
 
 
 class Block(NamedTuple):
-    """A run of text without a block-level tag inside."""
+    """A run of text without a block-level tag inside.
+
+    ``named`` are the numbers of the elements around it, from outside in, whose names speak for page
+    furniture. ``doubtful`` tells whether the name of one might.
+    """
 
     text: str
     linked: int
@@ -51,6 +59,9 @@ class Block(NamedTuple):
     in_article: bool
     in_furniture: bool
     marked: bool
+    named: tuple[int, ...]
+    doubtful: bool
+    title: bool
 
 
 class Element(NamedTuple):
@@ -61,22 +72,32 @@ class Element(NamedTuple):
     in_article: bool
     in_furniture: bool
     marked: bool
+    named: tuple[int, ...]
+    doubtful: bool
+    title: bool
 
 
-def opened(tag: str, attributes: str, outer: Element) -> Element:
-    """The element that a tag opens inside ``outer``."""
+def opened(tag: str, attributes: str, outer: Element, number: int) -> Element:
+    """The element that a tag opens inside ``outer``; ``number`` differs for each."""
     furniture = tag in FURNITURE or tag == "header" and not outer.in_article
+    named, doubtful = outer.named, outer.doubtful
     if attributes and not furniture and tag not in WRAPPERS:
-        for found in NAMES.finditer(attributes):
-            words = re.findall(r"[a-z]+", "".join(x or "" for x in found.groups()[1:]).lower())
-            furniture = furniture or not FURNITURE_NAMES.isdisjoint(words)
-        furniture = furniture or bool(HIDDEN.search(attributes))
+        furniture = bool(HIDDEN.search(attributes))
+        if tag not in HEADINGS:
+            names = " ".join("".join(x or "" for x in y.groups()[1:]) for y in NAMES.finditer(attributes))
+            words = re.findall(r"[a-z]+", names.lower())
+            if not FURNITURE_NAMES.isdisjoint(words):
+                named = (*named, number)
+            doubtful = doubtful or not DOUBTFUL_NAMES.isdisjoint(words)
     return Element(
         tag,
         tag in HEADINGS,
         outer.in_article or tag in ARTICLE,
         outer.in_furniture or furniture,
         outer.marked or MAIN_MARK in attributes,
+        named,
+        doubtful,
+        tag == "h1",
     )
 
 
@@ -87,7 +108,7 @@ def page_blocks(html: str | None) -> Iterator[Block]:
     element. A paragraph ends where the next block-level element begins.
     """
     html = html or ""
-    stack = [Element("", False, False, False, False)]
+    stack = [Element("", False, False, False, False, (), False, False)]
     parts: list[str] = []
     link_start, linked, position = -1, 0, 0
 
@@ -128,6 +149,6 @@ def page_blocks(html: str | None) -> Iterator[Block]:
             if stack[-1].tag == "p" or tag == stack[-1].tag == "li":
                 stack.pop()
             if tag not in VOID:
-                stack.append(opened(tag, attributes, stack[-1]))
+                stack.append(opened(tag, attributes, stack[-1], token.start()))
     parts.append(html[position:])
     yield from finished()

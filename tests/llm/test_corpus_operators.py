@@ -310,6 +310,21 @@ def test_main_text_without_page_furniture():
         assert main_text.main_text(odd, tree) in ("", "<")
 
 
+def test_main_text_in_elements_named_like_furniture():
+    tree = main_text.block_tree([main_text.with_words(x) for x in main_text.LABELLED_PAGES])
+    long = "a paragraph of the article with some words to read " * 4
+    section = f"<section id='discussion'><h2>Discussion</h2><p>C {long}</section>"
+    article = f"<h1>Title</h1><p>A {long}<h2 id='related-work'>Related work</h2><p>B {long}{section}"
+    comments = f"<div class='comments'><p>X {long}<p>Y {long}</div><div class='sidebar'><p>Z {long}</div>"
+    for page in (
+        f"<article>{article}</article>{comments}",
+        f"<div class='content has-sidebar'>{article}</div><div class='footer'>F</div>",
+        f"<div class='content has-sidebar'><div>{article}</div>{comments}</div>",
+    ):
+        found = [x.split()[0] for x in main_text.main_text(page, tree).split("\n\n")]
+        assert found == ["Title", "A", "Related", "B", "Discussion", "C"]
+
+
 @pytest.mark.parametrize("columns", ["doc_id long, text string, source string, lang string"])
 def test_empty_tables(spark, columns):
     none = spark.createDataFrame([], columns)
