@@ -12,6 +12,7 @@ from __future__ import annotations
 import uuid
 from collections.abc import Iterable, Iterator
 from functools import reduce
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -27,6 +28,9 @@ NEAR_WORDS = 100
 """Positions left free between two documents, and the widest proximity search."""
 
 NEAR_TERMS = 5
+NEAR_FOUND = 4
+"""How many of an item's rarest terms a proximity search looks for, and must find."""
+
 SEGMENT_WORDS = 2_000_000
 BLOCK_WORDS = 5_000_000
 """Words of benchmark items that are searched for in one pass over the index."""
@@ -94,6 +98,14 @@ def positional_index(documents: DataFrame) -> DataFrame:
     return stored(texts.mapInArrow(build, SEGMENT_SCHEMA), "positional_index")
 
 
+class Item(NamedTuple):
+    """A benchmark item as term hashes, with those to look for when its words were changed."""
+
+    item_id: str
+    terms: np.ndarray
+    rare: np.ndarray
+
+
 class Postings:
     """The terms of one segment."""
 
@@ -125,20 +137,54 @@ class Postings:
                 break
         return starts
 
-    def near(self, begins: np.ndarray, counts: np.ndarray, reach: int) -> np.ndarray:
-        """Positions of the rarest of these lists with all others at most ``reach`` away."""
+    def near(self, begins: np.ndarray, counts: np.ndarray, reach: int, needed: int) -> np.ndarray:
+        """Positions in these lists with ``needed`` of the lists at most ``reach`` away.
+
+        As few lists may be missing, one of the shortest must take part; only their positions count.
+        """
         order = np.argsort(counts, kind="stable")
-        first = order[0]
-        found = self.positions[begins[first] : begins[first] + counts[first]]
-        for other in order[1:]:
-            own = self.positions[begins[other] : begins[other] + counts[other]]
-            found = found[
-                np.searchsorted(own, found - reach) < np.searchsorted(own, found + reach, "right")
-            ]
-        return found
+        lists = [self.positions[begins[k] : begins[k] + counts[k]] for k in order]
+        found = np.concatenate(lists[: len(lists) - needed + 1])
+        present = np.zeros(len(found), int)
+        for own in lists:
+            present += np.searchsorted(own, found - reach) < np.searchsorted(own, found + reach, "right")
+        return found[present >= needed]
+
 
+def term_counts(index: DataFrame, terms: np.ndarray) -> np.ndarray:
+    """How often each of the terms stands in all documents of the index."""
 
-def items_in_segment(row: dict, items: list[tuple[str, np.ndarray]], window: int) -> pa.RecordBatch:
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        total = np.zeros(len(terms), np.int64)
+        for batch in batches:
+            for number in range(batch.num_rows):
+                row = batch.slice(number, 1).to_pylist()[0]
+                total += Postings({**row, "positions": b""}).lists(terms)[1]
+        known = np.flatnonzero(total)
+        yield pa.RecordBatch.from_arrays([pa.array(known), pa.array(total[known])], ["term", "n"])
+
+    found = index.select("terms", "ends").mapInArrow(count, "term long, n long")
+    found = found.groupBy("term").agg(F.sum("n").alias("n")).toArrow()
+    counts = np.zeros(len(terms), np.int64)
+    counts[found["term"].to_numpy()] = found["n"].to_numpy()
+    return counts
+
+
+def with_rare_terms(index: DataFrame, block: list[tuple[str, np.ndarray]]) -> list[Item]:
+    """The items of a block with their terms that are rarest in all documents."""
+    if not block:
+        return []
+    known = np.unique(np.concatenate([terms for _, terms in block]))
+    counts = term_counts(index, known)
+    items = []
+    for item_id, terms in block:
+        own = np.unique(terms)
+        order = np.argsort(counts[np.searchsorted(known, own)], kind="stable")
+        items.append(Item(item_id, terms, own[order[:NEAR_TERMS]]))
+    return items
+
+
+def items_in_segment(row: dict, items: list[Item], window: int) -> pa.RecordBatch:
     """What one segment's documents hold of the items."""
     postings = Postings(row)
     starts = np.array(row["starts"], np.int64)
@@ -150,7 +196,7 @@ def items_in_segment(row: dict, items: list[tuple[str, np.ndarray]], window: int
     def documents_at(positions: np.ndarray) -> Iterable[int]:
         return np.unique(np.searchsorted(starts, positions, "right") - 1).tolist()
 
-    for item_id, terms in items:
+    for item_id, terms, rare in items:
         begins, counts = postings.lists(terms)
         width = min(window, len(terms))
         for first in np.flatnonzero(sliding_window_view(counts, width).min(axis=1) > 0):
@@ -160,11 +206,10 @@ def items_in_segment(row: dict, items: list[tuple[str, np.ndarray]], window: int
             np.add.at(hit, found + width, -1)
             for place in documents_at(found):
                 exact[place].add(item_id)
-        _, once = np.unique(terms, return_index=True)
-        rare = once[np.argsort(counts[once], kind="stable")[:NEAR_TERMS]]
-        if len(rare) == NEAR_TERMS and counts[rare].min() > 0:
+        begins, counts = postings.lists(rare)
+        if len(rare) == NEAR_TERMS and np.count_nonzero(counts) >= NEAR_FOUND:
             reach = min(len(terms), NEAR_WORDS)
-            for place in documents_at(postings.near(begins[rare], counts[rare], reach)):
+            for place in documents_at(postings.near(begins, counts, reach, NEAR_FOUND)):
                 near[place].add(item_id)
     edges = np.flatnonzero(np.diff(np.concatenate([[False], np.cumsum(hit) > 0, [False]])))
     begin, end = edges[::2], edges[1::2]
@@ -211,13 +256,13 @@ def benchmark_passages(
 
     ``spans`` are the words of the document (from, to) inside an occurrence of ``window``
     consecutive words of an item; a shorter item counts as a whole. ``items`` are the ids of
-    items that occur so, ``near_items`` of those whose five rarest words only stand close
-    together, in any order. Items without words are ignored and a null id is an empty one.
+    items that occur so, ``near_items`` of those that don't but have four of their five rarest words
+    close together, in any order; rare is what all documents together seldom hold. Items without words are ignored and a null id is an empty one.
     Documents without words have no spans. Items are searched for in blocks, one pass over the
     index each, and the passes are then merged.
     """
 
-    def search(block: list[tuple[str, np.ndarray]]) -> DataFrame:
+    def search(block: list[Item]) -> DataFrame:
         def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for batch in batches:
                 for number in range(batch.num_rows):
@@ -229,7 +274,7 @@ def benchmark_passages(
             " items array<string>, near_items array<string>, segment string, place int",
         )
 
-    passes = [search(block) for block in item_blocks(items, block_words)]
+    passes = [search(with_rare_terms(index, block)) for block in item_blocks(items, block_words)]
     if len(passes) == 1:
         return passes[0].drop("segment", "place")
     lists = ("spans", "items", "near_items")

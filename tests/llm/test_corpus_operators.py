@@ -184,6 +184,20 @@ def test_benchmark_passages_in_one_or_many_passes(spark, documents, rows):
     assert 2 not in {r["doc_id"] for r in decontamination.clean_documents(documents, items).collect()}
 
 
+def test_benchmark_items_with_a_changed_word_are_near(spark):
+    """The changed word is in no document, or only in one of another segment."""
+    words = [f"item{k}" for k in range(15)]
+    changed = " ".join([*words[:7], "other", *words[8:]])
+    items = spark.createDataFrame([("a", " ".join(words))], "item_id string, text string")
+    for last in ("nothing", "item7"):
+        rows = [(1, changed), (2, "plain text " * 20), (3, " ".join(words[:3])), (4, last)]
+        for parts in (1, 4):
+            documents = spark.createDataFrame(rows, "doc_id long, text string").repartition(parts)
+            found = decontamination.benchmark_passages(decontamination.positional_index(documents), items)
+            near = {r["doc_id"]: r["near_items"] for r in found.collect()}
+            assert near == {1: ["a"], 2: [], 3: [], 4: []}
+
+
 def test_widespread_lines_are_cut_but_copies_stay_whole(spark):
     shared = "All rights are yours."
     rows = [(k, f"{shared}\nown text number {k} is long enough to stay", f"s{k}") for k in range(12)]
