@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from quarry.functions.columns import epoch_day, floor_bin, in_range, location_country, year_number
 from quarry.operators.joins import keyed_left_join, reference_flags
+from quarry.operators.near_keys import one_edit_apart
 from quarry.operators.quality import drop_exact_repeats, split_valid
 from quarry.operators.stats import histogram, summary
 from quarry.operators.ranking import rank_by_mean, rating_stats_by_title, top_k
@@ -525,3 +526,40 @@ def unique_books(spark: SparkSession, base_dir: str, out_dir: str | None = None)
     )
     chosen = unique.select("isbn", f"row.{title}", "row.details.*", "n_rows", "n_titles")
     return write_table(chosen, out_dir or output_dir(spark, "unique_books"))
+
+
+ISBN_REPAIRS_SQL = """
+WITH listed AS (SELECT DISTINCT isbn FROM books),
+missing AS (
+  SELECT isbn, count(*) AS n_ratings FROM book_ratings
+  WHERE isbn NOT IN (SELECT isbn FROM listed) GROUP BY isbn),
+near AS (
+  SELECT m.isbn, l.isbn AS candidate FROM missing m JOIN listed l
+  ON abs(length(m.isbn) - length(l.isbn)) <= 1 AND levenshtein(m.isbn, l.isbn) = 1)
+SELECT m.isbn, any_value(m.n_ratings) AS n_ratings, count(n.candidate) AS n_candidates,
+       CASE WHEN count(n.candidate) = 1 THEN min(n.candidate) END AS repaired_isbn
+FROM missing m LEFT JOIN near n ON n.isbn = m.isbn GROUP BY m.isbn
+"""
+
+
+def isbn_repairs(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Rated ISBNs that the book table lacks, with the listed one they were meant to be.
+
+    Candidates are the listed ISBNs one character away. With several, or none, ``repaired_isbn`` is
+    NULL, so that no rating is moved by a guess.
+    """
+    listed = read_table(spark, base_dir, "books").select("isbn").distinct()
+    rated = _ratings(spark, base_dir).groupBy("isbn").agg(F.count(F.lit(1)).alias("n_ratings"))
+    missing = rated.join(listed, "isbn", "left_anti")
+    missing = write_table(missing, output_dir(spark, "isbn_repairs/missing"))
+    near = (
+        one_edit_apart(missing, listed, "isbn", "candidate")
+        .groupBy("isbn")
+        .agg(F.count(F.lit(1)).alias("n"), F.min("candidate").alias("candidate"))
+    )
+    return missing.join(near, "isbn", "left").select(
+        "isbn",
+        "n_ratings",
+        F.coalesce("n", F.lit(0)).cast("long").alias("n_candidates"),
+        F.when(F.col("n") == 1, F.col("candidate")).alias("repaired_isbn"),
+    )

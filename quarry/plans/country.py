@@ -8,6 +8,11 @@ the Parquet scan.
 
 from __future__ import annotations
 
+from collections.abc import Iterator, Sequence
+from itertools import pairwise
+
+import numpy as np
+import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -29,6 +34,7 @@ from quarry.operators.panel import (
 )
 from quarry.operators.quality import drop_exact_repeats
 from quarry.operators.joins import join_bounded
+from quarry.operators.sequences import in_blocks, with_earlier
 from quarry.operators.stats import correlation, extremes, means, pearson, rounded_mean, summary, weighted_mean
 from quarry.sources import output_dir, read_table, write_table
 
@@ -519,3 +525,109 @@ def complete_country_panel(spark: SparkSession, base_dir: str) -> DataFrame:
     return complete.where(F.col("year").isin(list(PERIODS))).select(
         "country", "continent", "year", *MEASURES, n_filled.alias("n_filled")
     )
+
+
+BREAK_PENALTY = 25.0
+"""By how much another stretch must lower the squared errors."""
+
+MIN_STRETCH = 3
+
+
+def trend_breaks(years: Sequence[int], values: Sequence[float]) -> list[tuple[int, float, float]]:
+    """Where a series leaves its line: first year of each new stretch, slope before, slope after.
+
+    Dynamic programming over the ends of stretches finds the split into lines with the smallest sum of
+    squared errors and penalties.
+    """
+    x, y = np.array(years, float), np.array(values, float)
+    x, y = x - x.mean(), y - y.mean()
+    sums = np.cumsum([np.ones_like(x), x, y, x * x, x * y, y * y], axis=1)
+    sums = np.concatenate([np.zeros((6, 1)), sums], axis=1)
+
+    def line(start: np.ndarray | int, end: int) -> tuple[np.ndarray, np.ndarray]:
+        """Slope and squared error of the line through points ``start`` to ``end``."""
+        n, sx, sy, sxx, sxy, syy = sums[:, end, None] - sums[:, np.atleast_1d(start)]
+        slope = (sxy - sx * sy / n) / (sxx - sx * sx / n)
+        return slope, syy - sy * sy / n - slope * (sxy - sx * sy / n)
+
+    best, begins = np.full(len(x) + 1, np.inf), [0] * (len(x) + 1)
+    best[0] = -BREAK_PENALTY
+    for end in range(MIN_STRETCH, len(x) + 1):
+        starts = np.arange(end - MIN_STRETCH + 1)
+        total = best[starts] + line(starts, end)[1] + BREAK_PENALTY
+        begins[end] = int(total.argmin())
+        best[end] = total.min()
+    ends = [len(x)]
+    while begins[ends[-1]]:
+        ends.append(begins[ends[-1]])
+    bounds = [0, *reversed(ends)]
+    slopes = [float(line(a, b)[0][0]) for a, b in pairwise(bounds)]
+    return [(years[at], *pair) for at, pair in zip(bounds[1:-1], pairwise(slopes), strict=True)]
+
+
+def life_exp_breaks(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Years in which a country's life expectancy left its trend, as after a war or an epidemic.
+
+    A country's points are the means of the different finite values of each year. They are split into
+    stretches of three points or more, each with its own line.
+    """
+    points = (
+        _panel(spark, base_dir)
+        .select(F.trim("country").alias("country"), "year", _finite("lifeExp").alias("value"))
+        .where(F.col("year").isNotNull() & F.col("value").isNotNull())
+        .groupBy("country", "year")
+        .agg(F.expr("avg(DISTINCT value) AS value"))
+        .groupBy("country")
+        .agg(F.sort_array(F.collect_list(F.struct("year", "value"))).alias("points"))
+        .where(F.size("points") >= 2 * MIN_STRETCH)
+        .select("country", F.col("points.year").alias("years"), F.col("points.value").alias("values"))
+    )
+
+    def find(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            rows = [
+                (country, *found)
+                for country, years, values in batch.itertuples(index=False)
+                for found in trend_breaks(years, values)
+            ]
+            yield pd.DataFrame(rows, columns=["country", "break_year", "slope_before", "slope_after"])
+
+    return points.mapInPandas(find, "country string, break_year int, slope_before double, slope_after double")
+
+
+INCOME_MOBILITY_SQL = """
+WITH incomes AS (
+  SELECT trim(country, ' ') AS country, year, max(gdpPercap) AS income FROM country_stats
+  WHERE year IS NOT NULL AND isfinite(gdpPercap) GROUP BY ALL),
+placed AS (
+  SELECT country, year, CAST(ceil(5 * row_number() OVER (PARTITION BY year ORDER BY income, country)
+                                  / count(*) OVER (PARTITION BY year)) AS INTEGER) AS fifth
+  FROM incomes)
+SELECT a.year, a.fifth, b.fifth AS next_fifth, count(*) AS n_countries
+FROM placed a JOIN placed b ON b.country = a.country AND b.year = a.year + 5 GROUP BY ALL
+"""
+
+
+def income_mobility(spark: SparkSession, base_dir: str, blocks: int | None = None) -> DataFrame:
+    """How many countries moved from each fifth of incomes to each other one within five years.
+
+    A country's income is its largest known GDP per person of the year. Countries are ranked in blocks,
+    since a year holds a good part of all rows.
+    """
+    incomes = (
+        _panel(spark, base_dir)
+        .select(F.trim("country").alias("country"), "year", _finite("gdpPercap").alias("income"))
+        .where(F.col("year").isNotNull() & F.col("income").isNotNull())
+        .groupBy("country", "year")
+        .agg(F.max("income").alias("income"))
+        .select("country", "year", F.struct("income", "country").alias("order"))
+    )
+    blocked = in_blocks(incomes, "year", "order", blocks)
+    ranked = with_earlier(blocked, "year", "order", {"poorer": ("sum", F.lit(1).cast("long"))})
+    sizes = incomes.groupBy("year").agg(F.count(F.lit(1)).alias("n"))
+    fifth = F.expr("int((5 * (coalesce(poorer, 0) + 1) + n - 1) div n)")
+    placed = join_bounded(ranked, sizes, "year").select("country", "year", fifth.alias("fifth"))
+    later = placed.select("country", (F.col("year") - 5).alias("year"), F.col("fifth").alias("next_fifth"))
+    return placed.join(later, ["country", "year"]).groupBy("year", "fifth", "next_fifth").agg(
+        F.count(F.lit(1)).alias("n_countries")
+    )

@@ -1,5 +1,6 @@
 import pytest
 
+from quarry.operators.near_keys import one_edit_apart
 from quarry.plans import books
 from tests.oracle import assert_matches
 
@@ -17,6 +18,7 @@ UNORDERED = [
     (books.author_rating_stats, books.AUTHOR_RATING_STATS_SQL),
     (books.publication_decade_histogram, books.PUBLICATION_DECADE_HISTOGRAM_SQL),
     (books.rating_enrichment, books.RATING_ENRICHMENT_SQL),
+    (books.isbn_repairs, books.ISBN_REPAIRS_SQL),
 ]
 
 ORDERED = [
@@ -37,6 +39,20 @@ def test_matches_sql_in_order(spark, sf_dir, job, sql):
     assert_matches(job(spark, sf_dir), sql, sf_dir, ordered=True)
 
 
+def test_strings_one_edit_apart(spark):
+    """All pairs by hand: inserted, deleted and replaced characters at any place, none and two."""
+    listed = ["0123456789", "012345678X", "", "é", "aab", "ab", "ba"]
+    wanted = ["0123456780", "123456789", "01234567899", "a", "aé", "aaab", "abab", "éé", "xx"]
+    expected = {
+        ("0123456780", "0123456789"), ("0123456780", "012345678X"), ("123456789", "0123456789"),
+        ("01234567899", "0123456789"), ("a", ""), ("a", "é"), ("a", "ab"), ("a", "ba"), ("aé", "é"), ("aé", "ab"),
+        ("aaab", "aab"), ("abab", "aab"), ("éé", "é"),
+    }
+    left, right = (spark.createDataFrame([(x,) for x in side], "isbn string") for side in (wanted, listed))
+    found = one_edit_apart(left, right, "isbn", "near").collect()
+    assert len(found) == len(expected) and set(map(tuple, found)) == expected
+
+
 def test_ingest_books_matches_sql(spark, sf_dir):
     assert_matches(books.ingest_books(spark, sf_dir), books.INGEST_BOOKS_SQL, sf_dir)
 

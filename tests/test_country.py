@@ -1,8 +1,11 @@
 import math
+from itertools import combinations, pairwise
 
+import numpy as np
 import pytest
 
 from quarry.plans import country
+from quarry.sources.tables import COUNTRY_STATS
 from tests.oracle import assert_matches, duck_rows
 
 UNORDERED = [
@@ -25,6 +28,7 @@ UNORDERED = [
     (country.ingest_country_stats, country.INGEST_COUNTRY_STATS_SQL),
     (country.largest_increase_per_country, country.LARGEST_INCREASE_PER_COUNTRY_SQL),
     (country.life_exp_change_exact_step, country.LIFE_EXP_CHANGE_EXACT_STEP_SQL),
+    (country.income_mobility, country.INCOME_MOBILITY_SQL),
 ]
 
 # Sorted outputs whose order among equal sort keys is open: compared as multisets,
@@ -99,3 +103,40 @@ def test_approximate_summary_within_rank_tolerance(spark, sf_dir):
             hi = sum(1 for v in values if v <= r[f])
             assert r[f] in values
             assert lo - 0.01 * n <= target <= hi + 0.01 * n, (r["column_name"], f, lo, hi, target)
+
+
+def least_cost_breaks(years, values):
+    """The cheapest of all splits, tried one by one."""
+    costs = []
+    for k in range(len(years) // 3):
+        for cuts in combinations(range(3, len(years) - 2), k):
+            bounds = [0, *cuts, len(years)]
+            if min(b - a for a, b in pairwise(bounds)) >= 3:
+                fits = [np.polyfit(years[a:b] - years[0], values[a:b], 1, full=True)[:2] for a, b in pairwise(bounds)]
+                cost = 25 * k + sum(float(rest[0]) if len(rest) else 0.0 for _, rest in fits)
+                costs.append((cost, [int(years[c]) for c in cuts], [fit[0] for fit, _ in fits]))
+    _, first_years, slopes = min(costs, key=lambda x: x[0])
+    return list(zip(first_years, slopes, slopes[1:]))
+
+
+def test_trend_breaks_match_every_split():
+    rng = np.random.default_rng(2)
+    for _ in range(60):
+        years = np.sort(rng.choice(np.arange(1900, 1960), rng.integers(6, 13), replace=False))
+        values = 40 + rng.normal(0, rng.choice([0.5, 8]), len(years)).cumsum()
+        found = country.trend_breaks(years.tolist(), values.tolist())
+        expected = least_cost_breaks(years, values)
+        assert [x[0] for x in found] == [x[0] for x in expected]
+        assert np.allclose([x[1:] for x in found], [x[1:] for x in expected])
+
+
+def test_planted_breaks_are_found(spark, tmp_path):
+    """A straight series, a bent one with repeated and unknown rows, and one that is too short."""
+    straight = [("a", None, year, 1, 40 + 0.3 * (year - 1952), 1.0) for year in range(1952, 2008, 5)]
+    bent = [(" b", None, y, 1, 60.0 + (y - 1952 if y < 1982 else 2 * (1982 - y)), 1.0) for y in range(1952, 2008, 5)]
+    odd = [("b", None, 1952, 1, float("nan"), 1.0), ("b", None, None, 1, 9.0, 1.0), bent[3]]
+    short = [("c", None, 1952 + 5 * k, 1, 50.0 * (k % 2), 1.0) for k in range(5)]
+    rows = spark.createDataFrame(straight + bent + odd + short, COUNTRY_STATS)
+    rows.write.parquet(f"{tmp_path}/country_stats.parquet")
+    (found,) = country.life_exp_breaks(spark, str(tmp_path)).collect()
+    assert found[:2] == ("b", 1982) and np.allclose(found[2:], (1, -2))
