@@ -11,7 +11,8 @@ from __future__ import annotations
 
 import re
 from collections import Counter
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterable, Iterator, Sequence
+from random import Random
 
 import numpy as np
 import pyarrow as pa
@@ -19,9 +20,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quarry.llm.decision_tree import Split, decided, trained_tree
-from quarry.llm.page_blocks import Block, page_blocks
+from quarry.llm.page_blocks import Block, Named, page_blocks
 from quarry.llm.tables import corpus_table
 
+SENTENCE = 40
+"""Characters of a block that count as text in front of readers' comments."""
+
 LABELLED_PAGES = [
     "<nav><ul><li><a>{1}</a><li><a>{2}</a><li><a>{1}</a></ul></nav><div class=ad>{9}</div>"
     "<article data-main><h1>{8}</h1><p>{60}<p>{3}<p>{25}<p>{90}<p>{1}</article><footer>{12}</footer>",
@@ -47,43 +51,100 @@ LABELLED_PAGES = [
     "</article><div class=responses><h3>{2}</h3><p>{70}<p>{14}<p>{48}</div>",
     "<header><p>{9}</p><p>{31}</p></header><div data-main><h1>{6}</h1><p>{44}<p>{13}<p>{62}</div><aside>"
     "<p>{50}<p>{8}</aside><article><h3>{4}</h3><a>{9}</a></article><footer><p>{24}<p>{47}</footer>",
+    "<ul><li><a>{1}</a><li><a>{2}</a></ul><article data-main><h1>{6}</h1><p>{48}<p>{2}<ul><li><a>{3}</a><li>"
+    "<a>{7}</a><li><a>{2}</a></ul><p>{30}<h2>{1}</h2><ol><li><a>{9}</a><li><a>{14}</a><li><a>{4}</a></ol>"
+    "</article><p><a>{2}</a></p><ul><li><a>{3}</a><li><a>{8}</a></ul>",
+    "<article><div data-main><h1>{5}</h1><p>{36}<p>{51}<h2>{1}</h2><ul><li><a>{8}</a><li><a>{5}</a></ul></div>"
+    "<div class=share><a>{1}</a></div><section class=related><h2>{2}</h2><ul><li><a>{5}</a><li><a>{9}</a></ul>"
+    "</section></article><aside><ul><li><a>{4}</a></ul></aside>",
+    "<nav><a>{2}</a></nav><article data-main><h1>{7}</h1><p>{20}<p>{45}<h2>{1}</h2><ol><li><a>{6}</a><li><a>{11}"
+    "</a></ol></article><footer><p>{10}</footer>",
+    "<article data-main><h1>{7}</h1><p>{32}<ul><li><a>{2}</a><li><a>{5}</a></ul></article>",
 ]
 """Made-up pages for training: ``{n}`` stands for n words, ``data-main`` marks main text."""
 
+VARIANTS = 30
+
+
+def with_words(page: str, variant: int = 0) -> str:
+    """A labelled page with its placeholders filled in.
+
+    Every variant but 0 scales each number of words by chance, between a quarter and four times. So the
+    tree can't lean on the lengths that the few pages happen to have.
+    """
+    chance = Random(variant)
+
+    def words(found: re.Match[str]) -> str:
+        scale = 4 ** chance.uniform(-1, 1) if variant else 1
+        return " ".join(["word"] * max(1, round(int(found[1]) * scale)))
+
+    return re.sub(r"\{(\d+)\}", words, page)
+
 
-def with_words(page: str) -> str:
-    """A labelled page with its placeholders filled in."""
-    return re.sub(r"\{(\d+)\}", lambda found: " ".join(["word"] * int(found[1])), page)
+def labelled_tree() -> Split | bool:
+    """The tree trained on all variants of the labelled pages."""
+    return block_tree([with_words(page, variant) for page in LABELLED_PAGES for variant in range(VARIANTS)])
 
 
 def named_shares(blocks: Sequence[Block]) -> list[float]:
     """Share of the page's plain text in the innermost ``named`` element around each block.
 
     1 for a block without such elements. Text in furniture doesn't count. On pages with an article
-    or a main heading, elements that hold none of it stand beside the text, and their share is 0.
+    or a main heading, elements that hold none of it stand beside the text, and their share is 0. So
+    is that of readers' comments that follow other text and hold no main heading, however long.
     """
     plain = [0 if x.in_furniture else max(0, len(x.text) - x.linked) for x in blocks]
     sizes: Counter[int] = Counter()
+    elements: dict[int, Named] = {}
+    after_text: set[int] = set()
+    has_text = False
     for size, block in zip(plain, blocks, strict=True):
-        for element in block.named:
-            sizes[element] += size
-    total = max(1, sum(plain))
-    texts = [x for x in blocks if (x.in_article or x.title) and not x.in_furniture]
+        element = block.named
+        if element:
+            sizes[element.number] += size
+        while element and element.number not in elements:
+            elements[element.number] = element
+            if has_text:
+                after_text.add(element.number)
+            element = element.outer
+        has_text = has_text or not block.named and not block.heading and size >= SENTENCE
+    for number in sorted(elements, reverse=True):
+        outer = elements[number].outer
+        if outer:
+            sizes[outer.number] += sizes[number]
+
+    def around(inner: Iterable[Block]) -> set[int]:
+        found: set[int] = set()
+        for block in inner:
+            element = block.named
+            while element and element.number not in found:
+                found.add(element.number)
+                element = element.outer
+        return found
+
+    titles = [x for x in blocks if x.title and not x.in_furniture]
+    texts = [x for x in blocks if x.in_article and not x.in_furniture] + titles
+    beside = {number for number in after_text if elements[number].comments} - around(titles)
     if texts:
-        wrappers = {element for x in texts for element in x.named}
-        sizes = Counter({element: size for element, size in sizes.items() if element in wrappers})
-    return [sizes[x.named[-1]] / total if x.named else 1.0 for x in blocks]
+        beside |= elements.keys() - around(texts)
+    for number in sorted(elements):
+        outer = elements[number].outer
+        if number in beside or outer and outer.number in beside:
+            beside.add(number)
+            sizes[number] = 0
+    total = max(1, sum(plain))
+    return [sizes[x.named.number] / total if x.named else 1.0 for x in blocks]
 
 
 def block_features(blocks: Sequence[Block]) -> list[tuple[float, ...]]:
     """Features of each block: surroundings, then words and link density of three blocks.
 
-    A doubtful name only counts beside an article that holds most of the page's text: inside it, or
+    A doubtful name only counts beside an article that holds a good part of the page's text: inside it, or
     on a page without one, it may name a section of the text.
     """
     named = named_shares(blocks)
     plain = [(x.in_article, 0 if x.in_furniture else len(x.text) - x.linked) for x in blocks]
-    beside_article = 2 * sum(size for inside, size in plain if inside) > sum(size for _, size in plain)
+    beside_article = 4 * sum(size for inside, size in plain if inside) > sum(size for _, size in plain)
     own = [(float(len(x.text.split())), min(1.0, x.linked / len(x.text))) for x in blocks]
     own = [(0.0, 0.0), *own, (0.0, 0.0)]
     return [
@@ -91,6 +152,7 @@ def block_features(blocks: Sequence[Block]) -> list[tuple[float, ...]]:
             float(x.in_furniture),
             named[k - 1],
             float(x.doubtful and beside_article and not x.in_article),
+            float(x.doubtful),
             float(x.in_article),
             float(x.heading),
             *own[k],
@@ -120,7 +182,7 @@ def extracted_text(pages: DataFrame) -> DataFrame:
 
     A null or empty page, or one without main text, gives an empty text.
     """
-    tree = block_tree([with_words(page) for page in LABELLED_PAGES])
+    tree = labelled_tree()
 
     def extract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:

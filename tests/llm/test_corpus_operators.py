@@ -2,6 +2,7 @@
 
 import os
 import random
+import time
 import zlib
 from collections import defaultdict
 
@@ -315,7 +316,7 @@ def test_licences_across_line_breaks_and_within_prose():
 
 
 def test_main_text_without_page_furniture():
-    tree = main_text.block_tree([main_text.with_words(x) for x in main_text.LABELLED_PAGES])
+    tree = main_text.labelled_tree()
     page = """<body><header><h1>Site</h1></header><div id="cookie-banner">We use cookies.</div>
     <article><h1>Title</h1><p>One &amp; <b>two</b><br>three.<p>Short.<div class="ad">Buy</div></article>
     <div class="comments"><p>A long comment by a reader of this page, kind as ever.</p></div>"""
@@ -325,7 +326,7 @@ def test_main_text_without_page_furniture():
 
 
 def test_main_text_in_elements_named_like_furniture():
-    tree = main_text.block_tree([main_text.with_words(x) for x in main_text.LABELLED_PAGES])
+    tree = main_text.labelled_tree()
     long = "a paragraph of the article with some words to read " * 4
     section = f"<section id='discussion'><h2>Discussion</h2><p>C {long}</section>"
     article = f"<h1>Title</h1><p>A {long}<h2 id='related-work'>Related work</h2><p>B {long}{section}"
@@ -339,6 +340,53 @@ def test_main_text_in_elements_named_like_furniture():
         assert found == ["Title", "A", "Related", "B", "Discussion", "C"]
 
 
+LONG = "a paragraph with some words to read " * 5
+
+
+@pytest.mark.parametrize(
+    "page,expected",
+    [
+        (f"<article><h1>T</h1><p>A {LONG}<div class=comments><p>X {LONG}<p>Y {LONG}</div></article>", "TA"),
+        (f"<div><h1>T</h1><p>A {LONG}</div><div id=disqus><h2>Z</h2><p>X {LONG}<p>Y {LONG}</div>", "TA"),
+        (f"<div class=has-comments><h1>T</h1><p>A {LONG}</div><div id=comments><p>X {LONG * 2}</div>", "TA"),
+        (f"<div role=alert><p>X {LONG}</div><article><h1>T</h1><p>A {LONG}</article>", "TA"),
+        (f"<div class=notice><p>X {LONG}</div><article><h1>T</h1><p>A {LONG}</article>", "TA"),
+        (f"<article><h1>T</h1><p>A {LONG}<p>B<ul><li><a>C c</a><li><a>D</a></ul><p>E {LONG}</article>", "TABCDE"),
+        (f"<ul><li><a>X</a></ul><article><h1>T</h1><p>A {LONG}<ul><li><a>B b b</a><li><a>C</a></ul></article>", "TABC"),
+        (f"<article><h1>T</h1><p>A {LONG}<div class=related><ul><li><a>X x</a></ul></div></article>", "TA"),
+    ],
+)
+def test_main_text_of_pages_that_the_tree_has_not_seen(page, expected):
+    """Comments, notices and links to other pages go, however long; lists of references stay."""
+    found = main_text.main_text(page, main_text.labelled_tree())
+    assert "".join(block[0] for block in found.split("\n\n")) == expected
+
+
+@pytest.mark.parametrize(
+    "part", ["<a ", "<p>x<a>y</a>", "<a>x</a>", "<div class=ad>x", "<div></x>", '<a b="', "<!", "<script ", "<!--", "<"]
+)
+def test_broken_pages_take_linear_time(part):
+    """Eight times the page takes far less than 64 times as long."""
+    tree = main_text.labelled_tree()
+
+    def seconds(times):
+        start = time.perf_counter()
+        main_text.main_text(part * times, tree)
+        return time.perf_counter() - start
+
+    seconds(100)
+    assert seconds(40_000) < 0.05 + 25 * min(seconds(5_000) for _ in range(3))
+
+
+def test_pages_with_nulls_repeats_and_other_columns(spark):
+    rows = [(1, "u", "<p>" + LONG, "x"), (1, "u", "<p>" + LONG, "x"), (2, None, None, None), (None, "", "", "")]
+    pages = spark.createDataFrame(rows, "page_id long, url string, html string, text string")
+    found = sorted(map(tuple, main_text.extracted_text(pages).collect()), key=str)
+    text = LONG.strip()
+    assert found == sorted([(1, "u", text, len(text))] * 2 + [(2, None, "", 0), (None, "", "", 0)], key=str)
+    assert main_text.extracted_text(pages.limit(0)).count() == 0
+
+
 @pytest.mark.parametrize("columns", ["doc_id long, text string, source string, lang string"])
 def test_empty_tables(spark, columns):
     none = spark.createDataFrame([], columns)
