@@ -60,57 +60,73 @@ def widespread_lines(texts: DataFrame, min_sites: int = MIN_SITES) -> DataFrame:
     return estimates.filter(~is_close).select(*columns).union(exact.select(*columns))
 
 
+def without_places(values: Column, places: Column) -> Column:
+    """An array without the elements at ``places`` (ascending, from 0), in linear time.
+
+    The stretches between the places are taken out whole. A lambda binds both arrays, as Spark would
+    otherwise work them out again for each stretch.
+    """
+
+    def stretches(both: Column) -> Column:
+        edges = both["edges"]
+        return F.flatten(
+            F.transform(
+                F.sequence(F.lit(0), F.size(edges) - 2),
+                lambda k: F.slice(both["values"], edges[k] + 2, edges[k + 1] - edges[k] - 1),
+            )
+        )
+
+    edges = F.concat(F.array(F.lit(-1)), places, F.array(F.size(values)))
+    return F.transform(F.array(F.struct(values.alias("values"), edges.alias("edges"))), stretches)[0]
+
+
 def without_boilerplate(documents: DataFrame, min_sites: int = MIN_SITES) -> DataFrame:
     """``documents`` with widespread lines cut from ``text``, and two columns more at the end.
 
     They count the lines of the text and those cut (under names that ``documents`` doesn't
     have). ``source`` is the site. A text of widespread lines only stays whole. Two or more
     widespread lines that no text with a smaller ``doc_id`` holds stay too. Blank lines are never
-    cut, and a null text stays null. All rows and other columns stay as they are.
+    cut, and a null text or one without ``doc_id`` stays as it is. All rows and other columns stay too.
+    Time grows in proportion to a text's length.
     """
     split = F.split("text", "\n", -1)
-    key = F.col("doc_id").cast("long")
+    key, text_key = F.col("doc_id").cast("long"), F.xxhash64("text")
     hashed = stored(
         documents.select(
             key.alias("doc_id"),
+            text_key.alias("text_key"),
             F.col("source").cast("string").alias("site"),
             F.transform(split, line_hash).alias("lines"),
-        ),
+        ).withColumn("filled", F.size(F.filter("lines", lambda line: line.isNotNull()))),
         "line_dedup/lines",
     )
     spread = stored(widespread_lines(hashed, min_sites), "line_dedup/widespread")
     is_first = F.col("doc_id") == F.col("first_id")
+    new = F.when(is_first, F.col("line"))
     found = (
-        hashed.select("doc_id", F.explode("lines").alias("line"))
+        hashed.select("doc_id", "text_key", "filled", F.posexplode("lines").alias("place", "line"))
         .join(spread, "line")
-        .groupBy("doc_id")
+        .groupBy("doc_id", "text_key")
         .agg(
-            F.collect_set(F.when(~is_first, F.col("line"))).alias("known"),
-            F.collect_set(F.when(is_first, F.col("line"))).alias("new"),
+            F.max("filled").alias("filled"),
+            F.collect_set("place").alias("all"),
+            F.collect_set(F.when(~is_first, F.col("place"))).alias("known"),
+            (F.min(new) < F.max(new)).alias("several_new"),
         )
+        .filter(F.col("filled") > F.size("all"))
     )
-    cut, owner = unused(documents, "cut_lines"), unused(documents, "cut_owner")
+    unwanted = F.sort_array(F.when(F.col("several_new"), F.col("known")).otherwise(F.col("all")))
+    cut, owner, owned = (unused(documents, name) for name in ("cut_lines", "cut_owner", "cut_text"))
     total, removed = unused(documents, "n_lines"), unused(documents, "n_cut_lines")
-    joined = documents.join(
-        found.select(F.col("doc_id").alias(owner), F.struct("known", "new").alias(cut)),
-        key == F.col(owner),
-        "left",
-    )
-    known, new = F.col(cut)["known"], F.col(cut)["new"]
-    spread_lines = F.concat(known, new)
-    has_own = F.col(cut).isNotNull() & F.exists(
-        split, lambda line: ~F.coalesce(F.array_contains(spread_lines, line_hash(line)), F.lit(True))
-    )
-    unwanted = F.when(F.size(new) > 1, known).otherwise(spread_lines)
-    kept = F.filter(
-        split, lambda line: ~F.coalesce(F.array_contains(unwanted, line_hash(line)), F.lit(False))
-    )
-    text = F.when(has_own, F.array_join(kept, "\n")).otherwise(F.col("text"))
+    found = found.select(F.col("doc_id").alias(owner), F.col("text_key").alias(owned), unwanted.alias(cut))
+    joined = documents.join(found, (key == F.col(owner)) & (text_key == F.col(owned)), "left")
+    is_cut = F.size(cut) > 0
+    text = F.when(is_cut, F.array_join(without_places(split, F.col(cut)), "\n")).otherwise(F.col("text"))
     lines = F.when(F.col("text").isNull(), 0).otherwise(F.size(split)).cast("long")
     return joined.select(
         *(text.alias("text") if column == "text" else F.col(f"`{column}`") for column in documents.columns),
         lines.alias(total),
-        F.when(has_own, lines - F.size(kept)).otherwise(0).cast("long").alias(removed),
+        F.when(is_cut, F.size(cut)).otherwise(0).cast("long").alias(removed),
     )
 
 

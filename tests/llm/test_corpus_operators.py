@@ -228,6 +228,55 @@ def test_shared_lines_are_cut_whatever_their_share(spark):
     assert "edited 5" in found[105]["text"] and article[7] not in found[105]["text"]
 
 
+def plainly_trimmed(rows, min_sites):
+    """Each text without widespread lines, and how many were cut."""
+    sites, first = defaultdict(set), {}
+    for doc_id, text, site, *_ in rows:
+        for line in filter(str.strip, (text or "").split("\n")):
+            sites[line.strip()].add(site or "")
+            first[line.strip()] = min(first.get(line.strip(), doc_id), doc_id)
+    spread = {line for line in sites if len(sites[line]) >= min_sites}
+    for doc_id, text, *_ in rows:
+        lines = (text or "").split("\n")
+        filled = [line.strip() for line in lines if line.strip()]
+        new = {line for line in filled if line in spread and first[line] == doc_id}
+        unwanted = spread - new if len(new) > 1 else spread
+        if all(line in spread for line in filled):
+            unwanted = set()
+        kept = [line for line in lines if line.strip() not in unwanted]
+        yield doc_id, text if len(kept) == len(lines) else "\n".join(kept), len(lines) - len(kept)
+
+
+def test_widespread_lines_match_a_plain_count(spark):
+    rng = random.Random(9)
+    lines = [f"line {k}" for k in range(30)] + ["", "  ", " line 3\t"]
+    rows = [
+        (k, "\n".join(rng.choice(lines[: rng.choice([5, 33])]) for _ in range(rng.randrange(1, 9))), f"s{k % 9}", k, "x")
+        for k in range(150)
+    ]
+    rows += [(150, None, "s1", 0, None), (151, "", None, 0, None), rows[7], (152, "own\n" + "line 1\n" * 3000, None, 0, "")]
+    columns = "doc_id long, text string, source string, n_lines int, cut_owner string"
+    documents = spark.createDataFrame(rows, columns)
+    found = line_dedup.without_boilerplate(documents, min_sites=7)
+    assert found.columns == [*documents.columns, "n_lines_", "n_cut_lines"]
+    found = [(row["doc_id"], row["text"], row["n_cut_lines"]) for row in found.collect()]
+    assert sorted(found, key=str) == sorted(plainly_trimmed(rows, 7), key=str)
+    assert sum(cut > 0 for _, _, cut in found) > 20
+
+
+def test_texts_of_many_shared_lines_take_linear_time(spark):
+    def seconds(n_lines):
+        text = "\n".join(f"shared {k}" for k in range(n_lines))
+        rows = [(k, f"{text}\nown {k}", f"s{k}") for k in range(12)]
+        documents = spark.createDataFrame(rows, "doc_id long, text string, source string")
+        start = time.perf_counter()
+        assert line_dedup.without_boilerplate(documents).filter("n_cut_lines > 0").count() == 11
+        return time.perf_counter() - start
+
+    seconds(500)
+    assert seconds(24_000) < 8 * max(1.0, seconds(3_000))
+
+
 def test_quality_rules_on_held_out_rows(spark):
     """Made-up junk words carry symbols; the learned list must reject unseen junk only."""
     rng = random.Random(3)
