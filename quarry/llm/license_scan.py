@@ -32,7 +32,8 @@ MIN_WORDING = 0.6
 """Least share of a passage's words that must stand in the template in the same order."""
 
 CANDIDATE = re.compile(
-    r"licen[sc]|copyright|permission is hereby|redistribution and use|creativecommons|\bGPL\b|\bCC[ -]BY|SPDX",
+    r"licen[sc]|copyright|permission is hereby|redistribution and use|creativecommons|\b[AL]?GPL\b|\bCC[ -]BY|SPDX"
+    r"|\bCC0\b|public domain|\bEUPL\b",
     re.IGNORECASE,
 )
 WORD = re.compile(r"\w+(?:\.\d+)*")
@@ -40,6 +41,17 @@ BREAK = re.compile(r"[ \t]*\r?\n[\s#*/;%!>|-]*")
 """A line break with the marks of a comment around it."""
 
 
+NEGATED = re.compile(
+    r"\b(?:not|never|no longer)\s+(?:\w+\s+)?(?:released|licen[sc]ed|covered|available|distributed|under)\b"
+    r"(?:\W+\w+){0,6}\W*\Z",
+    re.IGNORECASE,
+)
+"""Words up to the name of a licence that say that it doesn't hold."""
+
+JOINED = re.compile(r"(?:\s*(?:,|/|\bor\b|\band\b)\s*[\w.-]+){0,9}", re.IGNORECASE)
+"""Further names behind that of a licence."""
+
+
 class Template(NamedTuple):
     """A licence, words that its passages must hold in this order, and its usual wordings."""
 
@@ -144,6 +156,61 @@ TEMPLATES = [
         "Licensed under CC BY 4.0.\nThis work is licensed under CC BY 4.0.\n"
         "This work is licensed under a Creative Commons Attribution 4.0 International License.",
     ),
+    Template(
+        "LGPL-3.0",
+        r"(?:Lesser General Public License|\bLGPL).*\b3\b",
+        "This work is licensed under the GNU Lesser General Public License, version 3.\n"
+        "Released under the GNU LGPL version 3.\nSPDX-License-Identifier: LGPL-3.0-only\n"
+        "This program is free software: you can redistribute it and/or modify it under the terms of"
+        " the GNU Lesser General Public License as published by the Free Software Foundation, either"
+        " version 3 of the License, or (at your option) any later version.",
+    ),
+    Template(
+        "LGPL-2.1",
+        r"(?:Lesser General Public License|\bLGPL).*\b2\.1\b",
+        "This work is licensed under the GNU Lesser General Public License, version 2.1.\n"
+        "Released under the GNU LGPL version 2.1.\nSPDX-License-Identifier: LGPL-2.1-only\n"
+        "This library is free software; you can redistribute it and/or modify it under the terms of"
+        " the GNU Lesser General Public License as published by the Free Software Foundation; either"
+        " version 2.1 of the License, or (at your option) any later version.",
+    ),
+    Template(
+        "AGPL-3.0",
+        r"(?:Affero General Public License|\bAGPL).*\b3\b",
+        "This work is licensed under the GNU Affero General Public License, version 3.\n"
+        "Released under the GNU AGPL version 3.\nSPDX-License-Identifier: AGPL-3.0-only\n"
+        "This program is free software: you can redistribute it and/or modify it under the terms of"
+        " the GNU Affero General Public License as published by the Free Software Foundation, either"
+        " version 3 of the License, or (at your option) any later version.",
+    ),
+    Template(
+        "ISC",
+        r"\bISC\b|with or without fee is hereby granted",
+        "Released under the ISC License.\nLicensed under the ISC license.\nSPDX-License-Identifier: ISC\n"
+        "Permission to use, copy, modify, and/or distribute this software for any purpose with or"
+        " without fee is hereby granted, provided that the above copyright notice and this permission"
+        " notice appear in all copies.",
+    ),
+    Template(
+        "CC0-1.0",
+        r"\bCC0\b|waived all copyright",
+        "Released under CC0 1.0.\nThis work is dedicated to the public domain under CC0 1.0 Universal.\n"
+        "SPDX-License-Identifier: CC0-1.0\n"
+        "To the extent possible under law, the author has waived all copyright and related or"
+        " neighboring rights to this work.",
+    ),
+    Template(
+        "Unlicense",
+        r"\bUnlicense\b|unencumbered software released into the public domain",
+        "Released under the Unlicense.\nSPDX-License-Identifier: Unlicense\n"
+        "This is free and unencumbered software released into the public domain.",
+    ),
+    Template(
+        "EUPL-1.2",
+        r"(?:\bEUPL|European Union Public Licen[cs]e)\b.*\b1\.2\b",
+        "Licensed under the EUPL, Version 1.2.\nReleased under the European Union Public Licence 1.2.\n"
+        "SPDX-License-Identifier: EUPL-1.2\nLicensed under the EUPL, Version 1.2 or later.",
+    ),
 ]
 """Public notices as their licences word them."""
 
@@ -177,6 +244,10 @@ class Scanner:
             )
             for template in templates
         ]
+        self.longest_line = max(len(line) for x in templates for line in x.wordings.split("\n"))
+        self.names = [
+            (x.license_id, re.compile(rf"(?<![\w-]){re.escape(x.license_id)}(?![\w-]|\.\d)")) for x in templates
+        ]
         self.reach = max(len(wording) for x in self.templates for wording in x[2])
         self.known: dict[str, tuple[str, float, float] | None] = {}
 
@@ -233,23 +304,36 @@ class Scanner:
                     best, most = Passage(start, end, license_id, saved, found[2] / len(wording)), found[2]
         return best
 
+    def line_around(self, text: str, start: int, end: int, free: int) -> tuple[int, int] | None:
+        """Where the line around a candidate begins and ends; None if no template is as long."""
+        low, high = max(free, start - self.longest_line), end + self.longest_line
+        begin, stop = text.rfind("\n", low, start) + 1, text.find("\n", end, high)
+        if not begin and low > free or stop < 0 and high < len(text):
+            return None
+        return begin or free, len(text) if stop < 0 else stop
+
     def passages(self, text: str) -> list[Passage]:
-        """All passages of a text that name a licence, in order and without overlap."""
+        """All passages of a text that name a licence, in order and without overlap.
+
+        A passage that names several by their identifiers, such as "MIT OR Apache-2.0", is given for
+        each. One that says that a licence doesn't hold is left out.
+        """
         found: list[Passage] = []
         done = free = 0
         while anchor := CANDIDATE.search(text, done):
-            begin = max(text.rfind("\n", 0, anchor.start()) + 1, free)
-            end = text.find("\n", anchor.end())
-            end = len(text) if end < 0 else end
-            line = self.line_license(text[begin:end])
             best = self.stretch(text, anchor.start(), free)
-            if line and (best is None or fills(text, best, begin, end)):
-                best = Passage(begin, end, *line)
+            line = self.line_around(text, *anchor.span(), free)
+            named = line and self.line_license(text[line[0] : line[1]])
+            if named and (best is None or fills(text, best, *line)):
+                best = Passage(*line, *named)
             done = anchor.end()
             if best:
-                found.append(best)
                 free = best.end
                 done = max(done, free)
+                if not NEGATED.search(text, max(0, best.start - 30), best.end):
+                    passage = text[best.start : JOINED.match(text, best.end).end()]
+                    others = [name for name, known in self.names if name != best.license_id and known.search(passage)]
+                    found += [best, *(best._replace(license_id=name) for name in others)]
         return found
 
 
@@ -268,7 +352,14 @@ def words_around(text: str, at: int, begin: int, count: int) -> tuple[list[tuple
     for _ in range(50):
         if at > begin and WORD.match(text[at - 1]):
             at -= 1
-    before = [x.span() for x in WORD.finditer(text, max(begin, at - 12 * count), at)][-count:]
+    width = 12 * count
+    while True:
+        low = max(begin, at - width)
+        before = [x.span() for x in WORD.finditer(text, low, at)]
+        if low == begin or len(before) > count:
+            break
+        width *= 2
+    before = before[-count:]
     return before + [x.span() for x in islice(WORD.finditer(text, at), count)], len(before)
 
 

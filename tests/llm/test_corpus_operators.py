@@ -353,7 +353,16 @@ def test_licences_across_line_breaks_and_within_prose():
     mpl = f"// This Source Code Form is {mpl[3:]}\n// distributed with this file, You can obtain one at x"
     for text, expected in [
         (head + gpl.format(""), ["GPL-3.0"]),
-        (head + gpl.format("Lesser "), []),
+        (head + gpl.format("Lesser "), ["LGPL-3.0"]),
+        (head + gpl.format("Affero "), ["AGPL-3.0"]),
+        ("SPDX-License-Identifier: MIT OR Apache-2.0", ["MIT", "Apache-2.0"]),
+        ("Not released under the MIT License.", []),
+        (f"{prose}It is no longer licensed under the GNU GPL version 2. {prose}", []),
+        ("Released under the ISC License.", ["ISC"]),
+        ("Released under CC0 1.0.", ["CC0-1.0"]),
+        ("This is free and unencumbered software released into the public domain.", ["Unlicense"]),
+        ("Licensed under the EUPL, Version 1.2.", ["EUPL-1.2"]),
+        ("the public domain of a text is not a licence", []),
         (mpl, ["MPL-2.0"]),
         ("Released under the GNU GPL version 3.", ["GPL-3.0"]),
         (f"{prose}Released under the MIT License. {prose}", ["MIT"]),
@@ -364,6 +373,25 @@ def test_licences_across_line_breaks_and_within_prose():
     assert scanner.passages("é\nReleased under the MIT License.\n")[0][:2] == (2, 33)
 
 
+def test_many_notices_in_one_line_take_linear_time():
+    scanner = license_scan.Scanner(license_scan.TEMPLATES)
+
+    def seconds(times):
+        start = time.perf_counter()
+        assert len(scanner.passages("Released under the MIT License. Some more words follow it. " * times)) == times
+        return time.perf_counter() - start
+
+    assert seconds(800) < 16 * seconds(100)
+
+
+def test_licences_of_odd_rows(spark):
+    notice = "é Released under the MIT License."
+    rows = [(1, notice, 1), (1, notice, 1), (2, None, None), (3, "", 0), (None, notice, 0), (4, "x" * 100_000, 0)]
+    documents = spark.createDataFrame(rows, "doc_id long, text string, passages int")
+    found = [(r["doc_id"], [x["license_id"] for x in r["passages"]]) for r in license_scan.licensed_passages(documents).collect()]
+    assert sorted(found, key=str) == sorted([(1, ["MIT"]), (1, ["MIT"]), (2, []), (3, []), (None, ["MIT"]), (4, [])], key=str)
+
+
 def test_main_text_without_page_furniture():
     tree = main_text.labelled_tree()
     page = """<body><header><h1>Site</h1></header><div id="cookie-banner">We use cookies.</div>
