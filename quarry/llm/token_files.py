@@ -63,13 +63,14 @@ def read_array(path: str, kind: str) -> np.ndarray:
 
 
 def write_token_files(
-    documents: DataFrame, definition: str, folder: str, end_id: int = END_ID
+    documents: DataFrame, definition: str, folder: str, end_id: int = END_ID, n_parts: int | None = None
 ) -> DataFrame:
     """Write the ids of all documents, in ascending ``doc_id`` order, to the new ``folder``.
 
     A null text counts as empty. Each document ends with ``end_id``. Rows that repeat a
-    ``doc_id`` stand next to each other, and rows without one come first. Returns the table of
-    parts with their bases.
+    ``doc_id`` stand next to each other, and rows without one come first. There are at most ``n_parts``
+    parts, by default as many as Spark makes of the input's size. Returns the table of parts with their
+    bases.
     """
     spark = documents.sparkSession
     largest = max(end_id, *json.loads(definition)["model"]["vocab"].values())
@@ -103,7 +104,7 @@ def write_token_files(
     columns = ", ".join(f"{name} {kind}" for name, kind in PART.items())
     ordered = (
         documents.select(F.col("doc_id").cast("long"), "text")
-        .repartitionByRange("doc_id")
+        .repartitionByRange(*([n_parts] if n_parts else []), "doc_id")
         .sortWithinPartitions("doc_id", F.xxhash64("text"))
     )
     written = write_table(ordered.mapInArrow(write, columns), f"{folder}/written")
@@ -144,7 +145,8 @@ def read_token_files(parts: DataFrame) -> DataFrame:
                 )
 
     columns = "doc_id long, start long, n_tokens long, ids_crc32 long"
-    return parts.repartition("part").mapInArrow(read, columns)
+    # Range partitions of a given number stay apart, though the table of parts is small.
+    return parts.repartitionByRange(max(1, parts.count()), "part").mapInArrow(read, columns)
 
 
 class TokenFiles:

@@ -169,6 +169,15 @@ def test_token_files_round_trip(spark, documents, rows):
         start += len(ids)
 
 
+def test_token_files_are_read_by_several_tasks(spark):
+    """Four parts of a store, each read by a task of its own."""
+    documents = spark.createDataFrame([(k, "some words " * 50) for k in range(400)], "doc_id long, text string")
+    parts = token_files.write_token_files(documents, read_definition(), output_dir(spark, "test"), n_parts=4)
+    assert parts.count() == 4
+    found = token_files.read_token_files(parts).groupBy(F.spark_partition_id()).count().collect()
+    assert len(found) == 4 and sum(row["count"] for row in found) == 400
+
+
 def test_benchmark_passages_in_one_or_many_passes(spark, documents, rows):
     passage = " ".join(rows[2][1].split()[20:45]).upper()
     items = [(1, passage), (2, "two words"), (3, None), (None, "..."), (4, "no such words here")]
