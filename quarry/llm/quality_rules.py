@@ -19,7 +19,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quarry.llm.tables import corpus_table, same_columns, unused
+from quarry.llm.tables import corpus_table, same_columns, stored, unused
 from quarry.llm.words import spaced_words
 
 MIN_WORDS = 50
@@ -226,10 +226,10 @@ def rules_from_labels(
         .orderBy(F.xxhash64("doc_id"), "doc_id")
         .limit(max_labelled)
     )
+    # Stored first, as Spark would otherwise work out the statistics of all texts before the join.
+    labelled = stored(documents.select("doc_id", "text").join(F.broadcast(sample), "doc_id"), "labelled_documents")
     judged = (
-        documents.select("doc_id", "text")
-        .join(F.broadcast(sample), "doc_id")
-        .select("doc_id", "quality", statistics_of("text").alias("s"))
+        labelled.select("doc_id", "quality", statistics_of("text").alias("s"))
         .filter(~fails_base(F.col("s")))
         .select("doc_id", "quality", features_of("s").alias("f"))
         .groupBy("doc_id")
