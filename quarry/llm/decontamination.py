@@ -25,11 +25,14 @@ from quarry.llm.words import LOWER, known_hashes
 
 WINDOW_WORDS = 10
 NEAR_WORDS = 100
-"""Positions left free between two documents, and the widest proximity search."""
+"""Positions left free between two documents, more than any proximity search reaches."""
 
 NEAR_TERMS = 5
 NEAR_FOUND = 4
-"""How many of an item's rarest terms a proximity search looks for, and must find."""
+"""How many of a stretch's rarest terms a proximity search looks for, and must find."""
+
+STRETCH_WORDS = 50
+"""Longer items are searched for in equal stretches of at most this length."""
 
 SEGMENT_WORDS = 2_000_000
 BLOCK_WORDS = 5_000_000
@@ -99,11 +102,14 @@ def positional_index(documents: DataFrame) -> DataFrame:
 
 
 class Item(NamedTuple):
-    """A benchmark item as term hashes, with those to look for when its words were changed."""
+    """A benchmark item as term hashes, with those to look for when its words were changed.
+
+    ``rare`` has them for each stretch that holds enough, with the stretch's length.
+    """
 
     item_id: str
     terms: np.ndarray
-    rare: np.ndarray
+    rare: list[tuple[int, np.ndarray]]
 
 
 class Postings:
@@ -171,16 +177,24 @@ def term_counts(index: DataFrame, terms: np.ndarray) -> np.ndarray:
 
 
 def with_rare_terms(index: DataFrame, block: list[tuple[str, np.ndarray]]) -> list[Item]:
-    """The items of a block with their terms that are rarest in all documents."""
+    """The items of a block with the terms of each stretch that are rarest in all documents.
+
+    Terms that no document holds can't be found, so they are passed over.
+    """
     if not block:
         return []
     known = np.unique(np.concatenate([terms for _, terms in block]))
     counts = term_counts(index, known)
     items = []
     for item_id, terms in block:
-        own = np.unique(terms)
-        order = np.argsort(counts[np.searchsorted(known, own)], kind="stable")
-        items.append(Item(item_id, terms, own[order[:NEAR_TERMS]]))
+        rare = []
+        for stretch in np.array_split(terms, -(-len(terms) // STRETCH_WORDS)):
+            own = np.unique(stretch)
+            held = counts[np.searchsorted(known, own)]
+            own, held = own[held > 0], held[held > 0]
+            if len(own) >= NEAR_TERMS:
+                rare.append((len(stretch), own[np.argsort(held, kind="stable")[:NEAR_TERMS]]))
+        items.append(Item(item_id, terms, rare))
     return items
 
 
@@ -206,11 +220,11 @@ def items_in_segment(row: dict, items: list[Item], window: int) -> pa.RecordBatc
             np.add.at(hit, found + width, -1)
             for place in documents_at(found):
                 exact[place].add(item_id)
-        begins, counts = postings.lists(rare)
-        if len(rare) == NEAR_TERMS and np.count_nonzero(counts) >= NEAR_FOUND:
-            reach = min(len(terms), NEAR_WORDS)
-            for place in documents_at(postings.near(begins, counts, reach, NEAR_FOUND)):
-                near[place].add(item_id)
+        for reach, sought in rare:
+            begins, counts = postings.lists(sought)
+            if np.count_nonzero(counts) >= NEAR_FOUND:
+                for place in documents_at(postings.near(begins, counts, reach, NEAR_FOUND)):
+                    near[place].add(item_id)
     edges = np.flatnonzero(np.diff(np.concatenate([[False], np.cumsum(hit) > 0, [False]])))
     begin, end = edges[::2], edges[1::2]
     owner = np.searchsorted(starts, begin, "right") - 1
@@ -256,10 +270,11 @@ def benchmark_passages(
 
     ``spans`` are the words of the document (from, to) inside an occurrence of ``window``
     consecutive words of an item; a shorter item counts as a whole. ``items`` are the ids of
-    items that occur so, ``near_items`` of those that don't but have four of their five rarest words
-    close together, in any order; rare is what all documents together seldom hold. Items without words are ignored and a null id is an empty one.
-    Documents without words have no spans. Items are searched for in blocks, one pass over the
-    index each, and the passes are then merged.
+    items that occur so, ``near_items`` of those that don't but have a stretch of which four of the five
+    rarest words stand close together, in any order; rare is what all documents together seldom hold.
+    Items without words are ignored and a null id is an empty one. Documents without words have no
+    spans. Items are searched for in blocks of a bounded number of words, so the driver never holds
+    more than two blocks. Each takes one pass over the index, which is stored, and the passes are merged.
     """
 
     def search(block: list[Item]) -> DataFrame:
@@ -274,7 +289,11 @@ def benchmark_passages(
             " items array<string>, near_items array<string>, segment string, place int",
         )
 
-    passes = [search(with_rare_terms(index, block)) for block in item_blocks(items, block_words)]
+    passes: list[DataFrame] = []
+    for block in item_blocks(items, block_words):
+        if passes:
+            passes[-1] = stored(passes[-1], "benchmark_pass")
+        passes.append(search(with_rare_terms(index, block)))
     if len(passes) == 1:
         return passes[0].drop("segment", "place")
     lists = ("spans", "items", "near_items")

@@ -1,7 +1,9 @@
 """Corpus operators against brute force, on small made-up rows with odd ones among them."""
 
+import hashlib
 import os
 import random
+import re
 import time
 import zlib
 from collections import defaultdict
@@ -208,6 +210,55 @@ def test_benchmark_items_with_a_changed_word_are_near(spark):
             assert near == {1: ["a"], 2: [], 3: [], 4: []}
 
 
+def test_long_and_much_changed_benchmark_items_are_near(spark):
+    """Two changed words of 25, and every ninth of 300; other documents hold some of the words."""
+    short, long = ([f"{name}{k}" for k in range(n)] for name, n in (("short", 25), ("long", 300)))
+    changed = ["new" if k in (8, 16) else word for k, word in enumerate(short)]
+    rows = [(1, " ".join(changed)), (2, " ".join("new" if k % 9 == 8 else word for k, word in enumerate(long)))]
+    rows += [(3, " and ".join(long[::40])), (4, " ".join(short[:3])), (5, None)]
+    documents = spark.createDataFrame(rows, "doc_id long, text string")
+    items = spark.createDataFrame([("s", " ".join(short)), ("l", " ".join(long))], "item_id string, text string")
+    index = decontamination.positional_index(documents)
+    for block_words in (10, 1000):
+        found = decontamination.benchmark_passages(index, items, block_words=block_words).collect()
+        assert {r["doc_id"]: r["near_items"] for r in found} == {1: ["s"], 2: ["l"], 3: [], 4: [], 5: []}
+        assert not any(r["items"] for r in found)
+
+
+def plainly_hit(texts, items, window=10):
+    """Words of each text inside an occurrence of an item's window, and the items, by comparing all."""
+    for words in texts:
+        hit, held = set(), set()
+        for item_id, item in items:
+            width = min(window, len(item))
+            windows = {tuple(item[k : k + width]) for k in range(len(item) - width + 1)} if item else set()
+            for k in range(len(words) - width + 1):
+                if tuple(words[k : k + width]) in windows:
+                    hit.update(range(k, k + width))
+                    held.add(item_id)
+        yield len(words), len(hit), sorted(held)
+
+
+def test_benchmark_passages_match_a_comparison_of_all_windows(spark, tmp_path):
+    rng = random.Random(12)
+    words = [rng.choice("ab") + rng.choice("xyz") for _ in range(400)]
+    texts = [" ".join(rng.choices(words[:4], k=rng.randrange(60))) for _ in range(60)]
+    passages = [" ".join(words[k : k + 25]) for k in range(0, 300, 50)]
+    texts += [f"{rng.choice(texts[:60])}, {p.upper()}! {rng.choice(texts[:60])}" for p in passages] + [None, "", "é ax"]
+    items = [(f"i{k}", p) for k, p in enumerate([*passages, "AX ay", "é", None, "", texts[3]])]
+    spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").write.parquet(f"{tmp_path}/documents.parquet")
+    spark.createDataFrame(items, "item_id string, text string").write.parquet(f"{tmp_path}/benchmark.parquet")
+
+    def split(text):
+        return re.findall(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+", (text or "").lower())
+
+    expected = plainly_hit(map(split, texts), [(key, split(text)) for key, text in items])
+    found = decontamination.document_contamination(spark, str(tmp_path)).orderBy("doc_id").collect()
+    for row, (n_words, n_hit, held) in zip(found, expected, strict=True):
+        assert (row["n_words"], row["n_hit"], row["n_items"], row["contaminated"]) == (n_words, n_hit, len(held), n_hit > 0)
+        assert row["items_sha256"] == hashlib.sha256(",".join(held).encode()).hexdigest()
+
+
 def test_widespread_lines_are_cut_but_copies_stay_whole(spark):
     shared = "All rights are yours."
     rows = [(k, f"{shared}\nown text number {k} is long enough to stay", f"s{k}") for k in range(12)]
