@@ -550,8 +550,9 @@ def isbn_repairs(spark: SparkSession, base_dir: str) -> DataFrame:
     """
     listed = read_table(spark, base_dir, "books").select("isbn").distinct()
     rated = _ratings(spark, base_dir).groupBy("isbn").agg(F.count(F.lit(1)).alias("n_ratings"))
+    # Stored, as Spark would otherwise compare every rating with the book table before counting.
+    rated = write_table(rated, output_dir(spark, "isbn_repairs/rated"))
     missing = rated.join(listed, "isbn", "left_anti")
-    missing = write_table(missing, output_dir(spark, "isbn_repairs/missing"))
     near = (
         one_edit_apart(missing, listed, "isbn", "candidate")
         .groupBy("isbn")
