@@ -97,14 +97,15 @@ def without_boilerplate(documents: DataFrame, min_sites: int = MIN_SITES) -> Dat
             text_key.alias("text_key"),
             F.col("source").cast("string").alias("site"),
             F.transform(split, line_hash).alias("lines"),
-        ).withColumn("filled", F.size(F.filter("lines", lambda line: line.isNotNull()))),
+        ),
         "line_dedup/lines",
     )
     spread = stored(widespread_lines(hashed, min_sites), "line_dedup/widespread")
     is_first = F.col("doc_id") == F.col("first_id")
     new = F.when(is_first, F.col("line"))
     found = (
-        hashed.select("doc_id", "text_key", "filled", F.posexplode("lines").alias("place", "line"))
+        hashed.withColumn("filled", F.size(F.filter("lines", lambda line: line.isNotNull())))
+        .select("doc_id", "text_key", "filled", F.posexplode("lines").alias("place", "line"))
         .join(spread, "line")
         .groupBy("doc_id", "text_key")
         .agg(
