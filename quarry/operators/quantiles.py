@@ -6,8 +6,8 @@ rank is narrowed instead. Each *target* (a column and a probability) keeps a sli
 its column, an open interval of values known to contain the wanted rank. One round is
 two aggregations shared by every target still open:
 
-1. ``percentile_approx`` over each target's slice proposes two cut points that bracket
-   the wanted rank within the sketch's rank error;
+1. ``percentile_approx`` over each target's slice proposes three cut points: the wanted
+   rank itself, and one on either side within the sketch's rank error;
 2. conditional counts give the number of slice values below and at each cut point.
 
 Either the rank falls on a cut point (done), or the slice shrinks to the part between,
@@ -55,49 +55,53 @@ def _rank(q: float, n: int) -> int:
 
 
 def _round(df: DataFrame, open_targets: list[_Target], accuracy: int) -> None:
-    """Narrow every open target once: shared sketch pass, then shared count pass."""
+    """Narrow every open target once: shared sketch pass, then shared count pass.
+
+    Targets in the same slice share one sketch and each other's cut points.
+    """
+    slices: dict[tuple, list[_Target]] = {}
+    for t in open_targets:
+        slices.setdefault((t.column, t.low, t.high), []).append(t)
+    groups = list(slices.values())
+
     sketches = []
-    for i, t in enumerate(open_targets):
-        slack = 2 * t.size / accuracy
-        lo = min(max((t.rank - slack) / t.size, 0.0), 1.0)
-        hi = min(max((t.rank + slack) / t.size, 0.0), 1.0)
-        value = F.when(t.inside(), F.col(t.column))
-        sketches.append(F.percentile_approx(value, [lo, hi], accuracy).alias(f"p{i}"))
-    cuts = df.agg(*sketches).first()
+    for i, group in enumerate(groups):
+        size = group[0].size
+        slack = 2 * size / accuracy
+        wanted = {rank for t in group for rank in (t.rank - slack, t.rank, t.rank + slack)}
+        shares = sorted({min(max(rank / size, 0.0), 1.0) for rank in wanted})
+        value = F.when(group[0].inside(), F.col(group[0].column))
+        sketches.append(F.percentile_approx(value, shares, accuracy).alias(f"p{i}"))
+    proposed = df.agg(*sketches).first()
+    cuts = [list(dict.fromkeys(proposed[f"p{i}"])) for i in range(len(groups))]
 
     counts = []
-    bounds = []
-    for i, t in enumerate(open_targets):
-        a, b = cuts[f"p{i}"]
-        bounds.append((a, b))
-        col, inside = F.col(t.column), t.inside()
-        counts += [
-            F.count(F.when(inside & (col < F.lit(a)), 1)).alias(f"lta{i}"),
-            F.count(F.when(inside & (col <= F.lit(a)), 1)).alias(f"lea{i}"),
-            F.count(F.when(inside & (col < F.lit(b)), 1)).alias(f"ltb{i}"),
-            F.count(F.when(inside & (col <= F.lit(b)), 1)).alias(f"leb{i}"),
-        ]
+    for i, group in enumerate(groups):
+        col, inside = F.col(group[0].column), group[0].inside()
+        for j, cut in enumerate(cuts[i]):
+            counts.append(F.count(F.when(inside & (col < F.lit(cut)), 1)).alias(f"below{i}_{j}"))
+            counts.append(F.count(F.when(inside & (col <= F.lit(cut)), 1)).alias(f"upto{i}_{j}"))
     row = df.agg(*counts).first()
 
-    for i, t in enumerate(open_targets):
-        a, b = bounds[i]
-        lta, lea, ltb, leb = (row[f"{k}{i}"] for k in ("lta", "lea", "ltb", "leb"))
-        if t.rank <= lta:
-            t.high, t.size = a, lta
-        elif t.rank <= lea:
-            t.value, t.done = a, True
-        elif t.rank <= ltb:
-            t.low, t.high, t.size, t.rank = a, b, ltb - lea, t.rank - lea
-        elif t.rank <= leb:
-            t.value, t.done = b, True
-        else:
-            t.low, t.size, t.rank = b, t.size - leb, t.rank - leb
+    for i, group in enumerate(groups):
+        for t in group:
+            passed = 0
+            for j, cut in enumerate(cuts[i]):
+                below, upto = row[f"below{i}_{j}"], row[f"upto{i}_{j}"]
+                if t.rank <= below:
+                    t.high, t.size = cut, below
+                    break
+                if t.rank <= upto:
+                    t.value, t.done = cut, True
+                    break
+                t.low, passed = cut, upto
+            t.size, t.rank = t.size - passed, t.rank - passed
 
 
 def exact_quantiles_of(
     df: DataFrame,
     probs_by_column: dict[str, list[float]],
-    accuracy: int = 20_000,
+    accuracy: int = 100_000,
 ) -> dict[str, list]:
     """Exact discrete quantiles of several columns at once (NULLs ignored).
 
@@ -126,7 +130,7 @@ def exact_quantiles_of(
 
 
 def exact_quantiles(
-    df: DataFrame, column: str, probs: list[float], accuracy: int = 20_000
+    df: DataFrame, column: str, probs: list[float], accuracy: int = 100_000
 ) -> list:
     """Exact discrete quantiles of one column; None when it has no value."""
     return exact_quantiles_of(df, {column: probs}, accuracy)[column]

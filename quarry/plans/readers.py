@@ -117,17 +117,21 @@ FROM counted QUALIFY rank <= 10
 """
 
 
-def book_turns(spark: SparkSession, base_dir: str, blocks: int | None = None) -> DataFrame:
-    """How many readers turned from one book to the next: ``isbn``, ``next_isbn``, ``n_readers``.
-
-    A reader's first book comes with a NULL ``isbn``.
-    """
-    firsts = (
+def first_ratings(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Each reader's books once: ``user_id`` and ``place``, the time and ISBN that order them."""
+    return (
         _ratings(spark, base_dir)
         .groupBy("user_id", "isbn")
         .agg(F.min("rating_time").alias("at"))
         .select("user_id", F.struct("at", "isbn").alias("place"))
     )
+
+
+def book_turns(firsts: DataFrame, blocks: int | None = None) -> DataFrame:
+    """How many readers turned from one book to the next: ``isbn``, ``next_isbn``, ``n_readers``.
+
+    ``firsts`` has the columns of ``first_ratings``. A reader's first book comes with a NULL ``isbn``.
+    """
     blocked = in_blocks(firsts, "user_id", "place", blocks)
     turns = with_earlier(blocked, "user_id", "place", {"before": ("max", F.col("place"))})
     return turns.groupBy(F.col("before.isbn").alias("isbn"), F.col("place.isbn").alias("next_isbn")).agg(
@@ -145,7 +149,7 @@ def read_next_books(
     """
     best_first = Window.partitionBy("isbn").orderBy(F.desc("n_readers"), "next_isbn")
     return (
-        book_turns(spark, base_dir, blocks)
+        book_turns(first_ratings(spark, base_dir), blocks)
         .where(F.col("isbn").isNotNull())
         .withColumn("rank", F.row_number().over(best_first))
         .where(F.col("rank") <= places)
@@ -166,7 +170,7 @@ def book_influence(
     Shares are worked out in rounds on the counted turns between books. Each round is stored, and the
     last one is that in which no share changed by more than ``tolerance`` of itself.
     """
-    turns = write_table(book_turns(spark, base_dir, blocks), output_dir(spark, "book_influence/turns"))
+    turns = write_table(book_turns(first_ratings(spark, base_dir), blocks), output_dir(spark, "book_influence/turns"))
     n = F.col("n_readers")
     onwards = F.sum(F.when(F.col("isbn").isNotNull(), n).otherwise(0))
     books = turns.groupBy(F.col("next_isbn").alias("isbn")).agg(

@@ -64,9 +64,13 @@ FROM book_ratings GROUP BY 1
 
 
 def daily_rating_counts_stream(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Ratings and explicit ratings per UTC day of rating time, late rows included."""
+    """Ratings and explicit ratings per UTC day of rating time, late rows included.
+
+    Each run also stores the days that are finished, as a new version under ``table_finished``.
+    """
     table, checkpoint = _folders(spark, "daily_rating_counts_stream", out_dir)
     streams.run_daily_rating_counts(spark, sink=table, checkpoint=checkpoint, **_source(base_dir))
+    publish(streams.read_finished_daily_rating_counts(spark, table), f"{table}_finished")
     return streams.read_daily_rating_counts(spark, table)
 
 
@@ -79,10 +83,13 @@ HAVING date_trunc('day', rating_time) + INTERVAL 21 DAY <= (SELECT max(ingest_ti
 
 
 def finished_daily_rating_counts(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Daily counts of the days that are final under the 20-day lateness bound."""
+    """Daily counts of the days that are final under the 20-day lateness bound.
+
+    Each run stores them as a new version under ``table_finished``.
+    """
     table, checkpoint = _folders(spark, "finished_daily_rating_counts", out_dir)
     streams.run_daily_rating_counts(spark, sink=table, checkpoint=checkpoint, **_source(base_dir))
-    return streams.read_finished_daily_rating_counts(spark, table)
+    return publish(streams.read_finished_daily_rating_counts(spark, table), f"{table}_finished")
 
 
 HIGHEST_RATED_BOOKS_STREAM_SQL = """
@@ -120,12 +127,12 @@ WHERE rn = 1
 def current_book_ratings(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
     """The latest rating of each reader for each book, merged in as ratings arrive.
 
-    Each run stores the merged table, one row per reader and book, as a new version under
-    ``table_merged``.
+    Each run merges what arrived since the last one into the stored table, one row per reader and
+    book, and keeps the result as a new version under ``table_merged``.
     """
     table, checkpoint = _folders(spark, "current_book_ratings", out_dir)
     streams.run_current_book_ratings(spark, sink=table, checkpoint=checkpoint, **_source(base_dir))
-    return publish(streams.read_current_book_ratings(spark, table), f"{table}_merged")
+    return streams.publish_current_book_ratings(spark, table, f"{table}_merged")
 
 
 RATINGS_STREAM_INGEST_SQL = "SELECT DISTINCT * FROM book_ratings"

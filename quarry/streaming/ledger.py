@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
 
 BATCH = "batch_id"
+VERSIONS = StructType([StructField("version", LongType()), StructField("upto", LongType())])
 
 
 def append_batch(df: DataFrame, path: str, batch_id: int) -> None:
@@ -34,18 +35,32 @@ def read_or_empty(spark: SparkSession, path: str, schema: StructType) -> DataFra
         return spark.createDataFrame([], schema)
 
 
-def publish(df: DataFrame, folder: str) -> DataFrame:
-    """Store ``df`` as the newest version of the table in ``folder`` and return it as stored."""
-    path = f"{folder}/version={time.time_ns()}"
+def publish(df: DataFrame, folder: str, upto: int | None = None) -> DataFrame:
+    """Store ``df`` as the newest version of the table in ``folder`` and return it as stored.
+
+    A version counts once its number stands in ``<folder>_versions``, which happens after all its
+    rows are written, so one that a lost run left half-written is never read. ``upto`` notes the
+    newest batch that the version holds.
+    """
+    spark = df.sparkSession
+    version = time.time_ns()
+    path = f"{folder}/version={version}"
     df.write.mode("errorifexists").parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
+    noted = spark.range(1).select(F.lit(version).alias("version"), F.lit(upto).cast("long").alias("upto"))
+    noted.write.mode("append").parquet(f"{folder}_versions")
+    return spark.read.schema(df.schema).parquet(path)
 
 
 def newest_version(spark: SparkSession, folder: str) -> DataFrame:
-    """The rows that were published last in ``folder``; fails if there is no such folder."""
-    versions = spark.read.parquet(folder)
-    newest = versions.agg(F.max("version")).first()[0]
-    return versions.where(F.col("version") == F.lit(newest)).drop("version")
+    """The rows that were published last in ``folder``; fails if nothing was."""
+    versions = spark.read.parquet(f"{folder}_versions")
+    return spark.read.parquet(f"{folder}/version={versions.agg(F.max('version')).first()[0]}")
+
+
+def newest_batch_published(spark: SparkSession, folder: str) -> int | None:
+    """The newest batch that the last version in ``folder`` holds; None before any version."""
+    versions = read_or_empty(spark, f"{folder}_versions", VERSIONS)
+    return versions.agg(F.max(F.struct("version", "upto")).alias("last")).select("last.upto").first()[0]
 
 
 def with_batch(schema: StructType) -> StructType:

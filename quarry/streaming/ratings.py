@@ -25,7 +25,17 @@ from pyspark.sql.types import (
 from quarry.functions.columns import epoch_day, in_range, utc_day
 from quarry.operators.ranking import rank_by_mean
 from quarry.sources.tables import BOOK_RATINGS
-from quarry.streaming.ledger import BATCH, append_batch, latest_per_key, ledger_rows, read_or_empty, settled_rows
+from quarry.streaming.ledger import (
+    BATCH,
+    append_batch,
+    latest_per_key,
+    ledger_rows,
+    newest_batch_published,
+    newest_version,
+    publish,
+    read_or_empty,
+    settled_rows,
+)
 
 RATING_COLUMNS = BOOK_RATINGS.fieldNames()
 # Days per storage partition of the de-duplicated copy: coarse enough that a table
@@ -275,6 +285,27 @@ def read_current_book_ratings(spark: SparkSession, sink: str, snapshot: str | No
     )
 
 
+def publish_current_book_ratings(spark: SparkSession, sink: str, folder: str) -> DataFrame:
+    """Merge the batches stored since the last version into it and publish the result in ``folder``.
+
+    For use between runs of the stream, when every stored batch is complete. Older batches are not
+    read again; without new ones the last version stays.
+    """
+    upto = newest_batch_published(spark, folder)
+    stored = ledger_rows(spark, sink, CURRENT_SCHEMA)
+    fresh = stored if upto is None else stored.where(F.col(BATCH) > upto)
+    newest = fresh.agg(F.max(BATCH)).first()[0]
+    if upto is not None and newest is None:
+        return newest_version(spark, folder)
+    rows = fresh.select("user_id", "isbn", "latest.*")
+    if upto is not None:
+        rows = rows.unionByName(newest_version(spark, folder))
+    merged = _latest(rows).select(
+        "user_id", "isbn", "latest.book_rating", "latest.rating_time", "latest.ingest_time"
+    )
+    return publish(merged, folder, newest)
+
+
 def compact_current_book_ratings(spark: SparkSession, sink: str, out: str, snapshot: str | None = None) -> str:
     """Store the newest rating per reader and book of the settled batches in ``out``.
 

@@ -6,7 +6,15 @@ from pyspark.sql.types import IntegerType, StringType, StructField, StructType
 from quarry.plans import streams as jobs
 from quarry.sources import read_table, table_path
 from quarry.streaming import ratings as streams
-from quarry.streaming.ledger import BATCH, append_batch, compact_latest, newest_version, settled_rows
+from quarry.streaming.ledger import (
+    BATCH,
+    append_batch,
+    compact_latest,
+    newest_batch_published,
+    newest_version,
+    publish,
+    settled_rows,
+)
 from tests.oracle import assert_matches
 
 JOBS = [
@@ -59,6 +67,35 @@ def test_stored_results_after_two_deliveries(spark, split_source, tmp_path):
     assert_matches(merged, jobs.CURRENT_BOOK_RATINGS_SQL, base)
 
 
+def test_merged_batches_are_not_read_again(spark, split_source, tmp_path):
+    base, first, second = split_source
+    folder, out = str(tmp_path / "tables"), str(tmp_path / "out")
+    spark.read.parquet(first).write.parquet(table_path(folder, "book_ratings"))
+    jobs.current_book_ratings(spark, folder, out)
+    # Made-up row in a batch that was merged: it would show if that batch were read once more.
+    late = "named_struct('rating_time', timestamp'2999-01-01', 'ingest_time', timestamp'2999-01-01', 'book_rating', 1)"
+    append_batch(spark.range(1).selectExpr("id AS user_id", "'unread' AS isbn", f"{late} AS latest"), f"{out}/table", 0)
+    unchanged = jobs.current_book_ratings(spark, folder, out)
+    assert unchanged.inputFiles() == newest_version(spark, f"{out}/table_merged").inputFiles()
+    spark.read.parquet(second).write.mode("append").parquet(table_path(folder, "book_ratings"))
+    assert_matches(jobs.current_book_ratings(spark, folder, out), jobs.CURRENT_BOOK_RATINGS_SQL, base)
+
+
+def test_half_written_versions_are_not_read(spark, tmp_path):
+    folder = str(tmp_path / "table")
+    publish(spark.range(3), folder, 7)
+    spark.range(1).write.parquet(f"{folder}/version=9999999999999999999")
+    assert newest_version(spark, folder).count() == 3
+    assert newest_batch_published(spark, folder) == 7
+
+
+def test_finished_days_are_stored(spark, data_root, tmp_path):
+    base = f"{data_root}/sf0.001"
+    jobs.daily_rating_counts_stream(spark, base, str(tmp_path))
+    stored = newest_version(spark, str(tmp_path / "table_finished"))
+    assert_matches(stored, jobs.FINISHED_DAILY_RATING_COUNTS_SQL, base)
+
+
 def test_wrong_path_fails(spark, tmp_path):
     with pytest.raises(AnalysisException):
         newest_version(spark, str(tmp_path / "mistyped"))
