@@ -44,8 +44,8 @@ def by_popularity(used: DataFrame) -> DataFrame:
 def neighbours(turns: DataFrame, books: DataFrame) -> tuple[DataFrame, float]:
     """What was read next to each book, and how much that says.
 
-    Returns ``isbn``, ``n_turns`` (all turns from or to the book) and ``near``, an array of up to
-    ``NEIGHBOURS`` books with their turns; and the variance of a pair's true frequency over the one
+    Returns ``isbn``, ``n_turns`` (all turns from or to the book) and ``near``, the
+    ``place``, ``share`` and turns of up to ``NEIGHBOURS`` books; and the variance of a pair's true frequency over the one
     expected from the books' shares. It comes from sums over the pairs seen and over single books, so
     pairs never seen count without being formed.
     """
@@ -58,7 +58,11 @@ def neighbours(turns: DataFrame, books: DataFrame) -> tuple[DataFrame, float]:
     known = write_table(known, output_dir(turns.sparkSession, "reader_recommendations/totals"))
 
     n, share = F.col("n_turns").cast("double"), F.col("share")
-    alone = known.agg(F.sum(n * n).alias("nn"), F.sum(share * share).alias("ss"), F.sum(n * n * share * share).alias("own")).first()
+    alone = known.agg(
+        F.sum(n * n).alias("nn"),
+        F.sum(share * share).alias("ss"),
+        F.sum(n * n * share * share).alias("own"),
+    ).first()
     expected = pairs.join(known.select("isbn", "n_turns"), "isbn").join(
         known.select(F.col("isbn").alias("next_isbn"), "share", "place"), "next_isbn"
     )
@@ -72,7 +76,7 @@ def neighbours(turns: DataFrame, books: DataFrame) -> tuple[DataFrame, float]:
         expected.withColumn("rank", F.row_number().over(best_first))
         .where(F.col("rank") <= NEIGHBOURS)
         .groupBy("isbn")
-        .agg(F.collect_list(F.struct(F.col("next_isbn").alias("isbn"), "place", "share", "turned")).alias("near"))
+        .agg(F.collect_list(F.struct("place", "share", "turned")).alias("near"))
     )
     return known.join(near, "isbn", "left"), spread
 
@@ -92,8 +96,9 @@ def recommended_books(firsts: DataFrame, places: int = 10) -> DataFrame:
     isbn = F.col("place.isbn")
     used = split.where(~isbn.eqNullSafe(F.col("last_isbn")))
     books = by_popularity(used.select(isbn.alias("isbn")))
-    n_used, n_books = used.count(), used.select(isbn).distinct().count()
+    n_used, n_books = used.count(), books.count()
     books = books.select("isbn", "place", (F.col("n_readers") / n_used).alias("share"))
+    books = write_table(books, output_dir(spark, "reader_recommendations/shares"))
     near, spread = neighbours(book_turns(used.select("user_id", "place")), books)
     own = used.select("user_id", "last_isbn", isbn.alias("isbn")).join(near, "isbn")
     own = write_table(own, output_dir(spark, "reader_recommendations/own"))
@@ -110,27 +115,29 @@ def recommended_books(firsts: DataFrame, places: int = 10) -> DataFrame:
     reach = F.least(F.coalesce(*enough, F.lit(n_books)), F.lit(n_books))
     readers = readers.select("user_id", "last_isbn", "n_turns", reach.alias("reach"))
     readers = write_table(readers, output_dir(spark, "reader_recommendations/readers"))
-    chunks = readers.select("user_id", "reach", F.explode(F.expr(f"sequence(0, (reach - 1) div {CHUNK})")).alias("chunk"))
+    chunks = readers.select("*", F.explode(F.expr(f"sequence(0, (reach - 1) div {CHUNK})")).alias("chunk"))
     numbers = F.expr(f"sequence(chunk * {CHUNK} + 1, least(reach, (chunk + 1) * {CHUNK}))")
-    popular = chunks.select("user_id", F.explode(numbers).alias("place")).join(books, "place")
+    popular = chunks.select("user_id", "n_turns", F.explode(numbers).alias("place")).join(books, "place")
 
+    # Books go by their place here, as numbers are cheaper to group than ISBNs.
     nothing = F.lit(0).cast("long").alias("turned")
+    by_reader = own.drop("n_turns").join(readers.select("user_id", "n_turns"), "user_id")
     candidates = (
-        own.select("user_id", F.explode("near").alias("book"))
-        .select("user_id", "book.*", F.lit(False).alias("is_own"))
-        .unionByName(popular.select("user_id", "isbn", "place", "share", nothing, F.lit(False).alias("is_own")))
-        .unionByName(own.select("user_id", "isbn", "place", "share", nothing, F.lit(True).alias("is_own")))
-        .groupBy("user_id", "isbn", "place", "share")
+        by_reader.select("user_id", "n_turns", F.explode("near").alias("book"))
+        .select("user_id", "n_turns", "book.*", F.lit(False).alias("is_own"))
+        .unionByName(popular.select("user_id", "n_turns", "place", "share", nothing, F.lit(False).alias("is_own")))
+        .unionByName(by_reader.select("user_id", "n_turns", "place", "share", nothing, F.lit(True).alias("is_own")))
+        .groupBy("user_id", "n_turns", "place", "share")
         .agg(F.sum("turned").alias("turned"), F.max("is_own").alias("is_own"))
         .where(~F.col("is_own"))
-        .join(readers, "user_id")
     )
     chance = likelihood(F.col("turned"), F.col("n_turns") * F.col("share"), F.col("share"), spread)
     best_first = Window.partitionBy("user_id").orderBy(F.desc("chance"), "place")
+    best = candidates.withColumn("chance", chance).withColumn("rank", F.row_number().over(best_first))
     return (
-        candidates.withColumn("chance", chance)
-        .withColumn("rank", F.row_number().over(best_first))
-        .where(F.col("rank") <= places)
+        best.where(F.col("rank") <= places)
+        .join(books.select("place", "isbn"), "place")
+        .join(readers, "user_id")
         .select("user_id", "rank", "isbn", F.col("last_isbn").alias("held_out_isbn"))
     )
 
