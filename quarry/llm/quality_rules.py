@@ -85,14 +85,18 @@ def text_statistics(text: str | None) -> tuple[int, int, int, int, int, int]:
 
 
 def statistics_of(text: str) -> Column:
-    """``text_statistics`` of the column of that name, as a struct."""
+    """``text_statistics`` of the column of that name, as a struct.
+
+    Declared nondeterministic, or Spark would work them out once for a filter on them and again for the
+    columns, with two Python workers for each task.
+    """
 
     def batches(texts: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
         for batch in texts:
             yield pd.DataFrame(map(text_statistics, batch), columns=STATISTICS, dtype="int64")
 
     kind = ", ".join(f"{name} long" for name in STATISTICS)
-    return F.pandas_udf(batches, kind)(text)
+    return F.pandas_udf(batches, kind).asNondeterministic()(text)
 
 
 def fails_base(statistics: Column) -> Column:

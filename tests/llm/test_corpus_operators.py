@@ -337,6 +337,14 @@ def test_texts_of_many_shared_lines_take_linear_time(spark):
     assert seconds(24_000) < 8 * max(1.0, seconds(3_000))
 
 
+def test_statistics_are_worked_out_once_for_filter_and_columns(spark):
+    texts = spark.range(9).select(F.col("id").cast("string").alias("text"))
+    known = texts.withColumn("s", quality_rules.statistics_of("text"))
+    judged = known.filter(~quality_rules.fails_base(F.col("s"))).select(quality_rules.features_of("s"))
+    plan = judged._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("ArrowEvalPython") == 1
+
+
 def test_quality_rules_on_held_out_rows(spark):
     """Made-up junk words carry symbols; the learned list must reject unseen junk only."""
     rng = random.Random(3)
