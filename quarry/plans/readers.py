@@ -7,6 +7,7 @@ blocks, so that neither a best-seller nor a reader with most of the ratings has
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -127,10 +128,32 @@ def first_ratings(spark: SparkSession, base_dir: str) -> DataFrame:
     )
 
 
+def numbered_first_ratings(spark: SparkSession, base_dir: str, job: str) -> tuple[DataFrame, DataFrame]:
+    """``first_ratings`` with numbers for ISBNs, and the table of both: ``number`` and ``isbn``.
+
+    Numbers ascend as the ISBNs do, so they order a reader's books alike, and take a fraction of the
+    room wherever rows are shuffled or stored.
+    """
+    ratings = _ratings(spark, base_dir)
+    isbns = ratings.select("isbn").distinct().orderBy("isbn")
+    numbers = write_table(
+        isbns.select(F.monotonically_increasing_id().alias("number"), "isbn"), output_dir(spark, f"{job}/numbers")
+    )
+    firsts = (
+        ratings.select("user_id", "isbn", "rating_time")
+        .join(numbers, "isbn")
+        .groupBy("user_id", "number")
+        .agg(F.min("rating_time").alias("at"))
+        .select("user_id", F.struct("at", F.col("number").alias("isbn")).alias("place"))
+    )
+    return firsts, numbers
+
+
 def book_turns(firsts: DataFrame, blocks: int | None = None) -> DataFrame:
     """How many readers turned from one book to the next: ``isbn``, ``next_isbn``, ``n_readers``.
 
-    ``firsts`` has the columns of ``first_ratings``. A reader's first book comes with a NULL ``isbn``.
+    ``firsts`` has the columns of ``first_ratings``, with ISBNs or their numbers. A reader's first book
+    comes with a NULL ``isbn``.
     """
     blocked = in_blocks(firsts, "user_id", "place", blocks)
     turns = with_earlier(blocked, "user_id", "place", {"before": ("max", F.col("place"))})
@@ -159,6 +182,9 @@ def read_next_books(
 
 STEPS_KEPT = 0.85
 
+STEPS_TOGETHER = 100_000
+"""Steps from one book that a task takes together, on average at most."""
+
 
 def book_influence(
     spark: SparkSession, base_dir: str, tolerance: float = 1e-4, blocks: int | None = None
@@ -168,42 +194,55 @@ def book_influence(
     From a book, the walk picks one of its readers and goes to the book that this reader had directly
     before. With probability 1 - ``STEPS_KEPT``, or from a reader's first book, it goes to any book.
     Shares are worked out in rounds on the counted turns between books. Each round is stored, and the
-    last one is that in which no share changed by more than ``tolerance`` of itself.
+    last one is that in which no share changed by more than ``tolerance`` of itself. The steps stay on
+    the executors' disks, dealt out by book, so that a round moves shares only. Steps from a best-seller
+    are dealt out in several parts.
     """
-    turns = write_table(book_turns(first_ratings(spark, base_dir), blocks), output_dir(spark, "book_influence/turns"))
+    firsts, numbers = numbered_first_ratings(spark, base_dir, "book_influence")
+    turns = write_table(book_turns(firsts, blocks), output_dir(spark, "book_influence/turns"))
     n = F.col("n_readers")
     onwards = F.sum(F.when(F.col("isbn").isNotNull(), n).otherwise(0))
-    books = turns.groupBy(F.col("next_isbn").alias("isbn")).agg(
-        F.sum(n).alias("n_readers"), (STEPS_KEPT * onwards / F.sum(n)).alias("stays")
+    books = turns.groupBy(F.col("next_isbn").alias("book")).agg(
+        F.sum(n).alias("n_readers"),
+        (STEPS_KEPT * onwards / F.sum(n)).alias("stays"),
+        F.ceil(F.count(F.lit(1)) / STEPS_TOGETHER).cast("int").alias("parts"),
     )
     books = write_table(books, output_dir(spark, "book_influence/books"))
     steps = (
         turns.where(F.col("isbn").isNotNull())
-        .select(F.col("isbn").alias("before"), F.col("next_isbn").alias("isbn"), n.alias("turned"))
-        .join(books, "isbn")
-        .select("isbn", "before", (STEPS_KEPT * F.col("turned") / n).alias("chance"))
+        .select(F.col("isbn").alias("before"), F.col("next_isbn").alias("book"), n.alias("turned"))
+        .join(books, "book")
+        .select(
+            "book",
+            F.pmod(F.hash("before"), "parts").alias("part"),
+            "before",
+            (STEPS_KEPT * F.col("turned") / n).alias("chance"),
+        )
+        .repartition(int(spark.conf.get("spark.sql.shuffle.partitions")), "book", "part")
+        .persist(StorageLevel.DISK_ONLY)
     )
-    steps = write_table(steps, output_dir(spark, "book_influence/steps"))
     n_books = books.count()
     shares = books.withColumn("influence", F.lit(1 / max(n_books, 1)))
     change = 1.0
     while n_books and change > tolerance:
         moved = shares.agg(F.sum(F.col("influence") * F.col("stays"))).first()[0]
+        parts = F.explode(F.expr("sequence(0, parts - 1)")).alias("part")
         arrived = (
-            steps.join(shares, "isbn")
-            .groupBy(F.col("before").alias("isbn"))
+            steps.join(shares.select("book", parts, "influence"), ["book", "part"])
+            .groupBy(F.col("before").alias("book"))
             .agg(F.sum(F.col("influence") * F.col("chance")).alias("arrived"))
         )
         share = F.coalesce("arrived", F.lit(0.0)) + (1 - moved) / n_books
         shares = write_table(
             shares.withColumnRenamed("influence", "earlier")
-            .join(arrived, "isbn", "left")
-            .select("isbn", "n_readers", "stays", "earlier", share.alias("influence")),
+            .join(arrived, "book", "left")
+            .select("book", "n_readers", "stays", "parts", "earlier", share.alias("influence")),
             output_dir(spark, "book_influence/shares"),
         )
         change = shares.agg(F.max(F.abs(F.col("influence") / F.col("earlier") - 1))).first()[0]
         shares = shares.drop("earlier")
-    return shares.select("isbn", "n_readers", "influence")
+    steps.unpersist()
+    return shares.join(numbers, F.col("book") == F.col("number")).select("isbn", "n_readers", "influence")
 
 
 READER_RETENTION_SQL = """

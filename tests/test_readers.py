@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from quarry.operators.sequences import BLOCK, in_blocks, with_earlier
 from quarry.plans import predictions, readers
+from quarry.sources import write_table
 from tests.oracle import assert_matches, duck_rows
 
 START = datetime(2004, 5, 1, 23, 0)
@@ -81,6 +82,22 @@ def test_influence_matches_an_exact_solution(spark, tmp_path):
     assert np.allclose([found[f"b{b:02}"] for b in range(12)], exact, rtol=1e-3)
 
 
+def test_influence_deals_out_steps_once(spark, tmp_path, monkeypatch):
+    plans = []
+
+    def noted(df, target):
+        if "/shares/" in target:
+            plans.append(df._jdf.queryExecution().executedPlan().toString())
+        return write_table(df, target)
+
+    monkeypatch.setattr(readers, "write_table", noted)
+    monkeypatch.setattr(readers, "STEPS_TOGETHER", 2)
+    rows = [(u, f"b{(u * k) % 7}", None, k) for u in range(1, 7) for k in range(1, 6)]
+    found = readers.book_influence(spark, stored_ratings(spark, tmp_path, rows)).collect()
+    assert abs(sum(row["influence"] for row in found) - 1) < 1e-9
+    assert plans and all("InMemoryTableScan" in plan for plan in plans)
+
+
 def test_influence_is_equal_where_nobody_went_on(spark, tmp_path):
     base = stored_ratings(spark, tmp_path, [(k, f"b{k % 4}", 3, k) for k in range(9)])
     assert {round(row["influence"], 9) for row in readers.book_influence(spark, base).collect()} == {0.25}
