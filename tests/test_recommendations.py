@@ -71,3 +71,11 @@ def test_repeats_and_ties_in_time(spark, tmp_path):
     found = reader_recommendations(spark, stored_ratings(spark, tmp_path, rows)).collect()
     assert {row["held_out_isbn"] for row in found if row["user_id"] == 1} == {"b"}
     assert {row["isbn"] for row in found if row["user_id"] == 1} == {"b", "c"}
+
+
+def test_lists_of_books_are_taken_apart_at_the_readers(spark, tmp_path):
+    """A row for each reader and possible book would be far more to shuffle than the lists they come from."""
+    rows = [(u, b, 5, h) for u in range(5) for h, b in enumerate("abcd"[: u + 1])]
+    found = reader_recommendations(spark, stored_ratings(spark, tmp_path, rows))
+    plan = found._jdf.queryExecution().optimizedPlan().toString()
+    assert 0 < plan.index("Generate explode(arrays_zip") < plan.index("RepartitionByExpression [user_id")
